@@ -62,3 +62,10 @@ def on_day(ts, day) -> Column:
     if isinstance(day, Column):
         return F.coalesce(F.to_date(ts) == day.cast("date"), F.lit(False))
     return F.coalesce((ts >= day_start(day)) & (ts < next_day_start(day)), F.lit(False))
+
+
+def seconds_between(start, end) -> Column:
+    """Seconds from ``start`` to ``end`` as double (wall clock, no time zone involved)."""
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1_000_000.0)

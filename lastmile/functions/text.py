@@ -6,14 +6,21 @@ pandas UDF; callers apply it to distinct names only, never to every row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+# Ship this module's functions with the task so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def normalize_name_text(value: str | None) -> str | None:
     """NFC form, case-folded, trimmed, inner white-space runs collapsed to one space."""
     if value is None:

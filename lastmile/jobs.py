@@ -10,9 +10,12 @@ with ``key_account`` set.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastmile import config
-from lastmile.plans import assignment, drivers, hubs, timeofday
+from lastmile.plans import assignment, drivers, hubs, quality, timeofday
+from lastmile.plans import history as history_plans
+from lastmile.sources.outputs import run_folder
 from lastmile.sources.tables import dashboard_hub, key_accounts, listed_hubs, read_table
 
 DAY = config.DEFAULT_REPORT_DAY
@@ -140,3 +143,92 @@ def peak_buckets(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
 
 def event_time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeofday.event_time_buckets(_shipments(spark, tables_dir), _slots(spark, tables_dir))
+
+
+# Daily histories ----------------------------------------------------------
+
+START = config.ACTIVITY_START
+END = config.ACTIVITY_END
+
+
+def hub_summary_by_day(
+    spark: SparkSession, tables_dir: str, start=START, end=END, write: bool = True, out_dir: str | None = None
+) -> DataFrame:
+    """Hub scorecards for every date of the span, written as a table partitioned by report_date.
+
+    Returns the written table (read back), so callers do not recompute it.
+    """
+    history = history_plans.hub_summary_by_day(_shipments(spark, tables_dir), start, end)
+    if not write:
+        return history
+    path = out_dir or run_folder(spark, "hub_summary_by_day")
+    history.write.mode("errorifexists").partitionBy("report_date").parquet(path)
+    return spark.read.parquet(path).select(*history.columns).orderBy(
+        "report_date", (F.col("hub") == config.GRAND_TOTAL).asc(), "hub"
+    )
+
+
+def hub_backlog_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return history_plans.hub_backlog_by_day(_shipments(spark, tables_dir), start, end)
+
+
+def vehicles_per_hub_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return history_plans.vehicles_per_hub_by_day(_shipments(spark, tables_dir), start, end)
+
+
+def vehicle_utilization_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return history_plans.vehicle_utilization_by_day(_shipments(spark, tables_dir), start, end)
+
+
+def dispatch_distribution_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    listed = listed_hubs(read_table(spark, tables_dir, "hubs"))
+    return history_plans.dispatch_distribution_by_day(
+        _shipments(spark, tables_dir), listed, _slots(spark, tables_dir), start, end
+    )
+
+
+def pickup_distribution_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    accounts = key_accounts(read_table(spark, tables_dir, "shippers"))
+    return history_plans.pickup_distribution_by_day(
+        _shipments(spark, tables_dir), accounts, _slots(spark, tables_dir), start, end
+    )
+
+
+def customer_share_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return history_plans.customer_share_by_day(pickup_distribution_by_day(spark, tables_dir, start, end))
+
+
+def peak_buckets_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return history_plans.peak_buckets_by_day(pickup_distribution_by_day(spark, tables_dir, start, end))
+
+
+# Data quality -------------------------------------------------------------
+
+def duplicate_shipment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_shipment_rows(_shipments(spark, tables_dir))
+
+
+def lifecycle_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.lifecycle_order_violations(_shipments(spark, tables_dir))
+
+
+def status_timestamp_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.status_timestamp_mismatch(_shipments(spark, tables_dir))
+
+
+def unlisted_hub_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unlisted_hub_activity(_shipments(spark, tables_dir), read_table(spark, tables_dir, "hubs"))
+
+
+def customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.customer_name_variants(_shipments(spark, tables_dir), read_table(spark, tables_dir, "shippers"))
+
+
+def delivery_turnaround_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.delivery_turnaround_by_hub(_shipments(spark, tables_dir))
+
+
+def run_request_audit(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return quality.run_request_audit(
+        read_table(spark, tables_dir, "run_requests"), read_table(spark, tables_dir, "hubs"), start, end
+    )
