@@ -9,13 +9,20 @@ with ``key_account`` set.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import config
 from lastmile.plans import assignment, drivers, hubs, quality, timeofday
+from lastmile.plans import changes as change_plans
+from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
-from lastmile.sources.outputs import run_folder
+from lastmile.sources.feed import decode_feed, quarantine_rows, typed_rows
+from lastmile.sources.outputs import run_folder, state_folder
+from lastmile.streaming import feed as feed_stream
+from lastmile.streaming import updates as update_stream
 from lastmile.sources.tables import dashboard_hub, key_accounts, listed_hubs, read_table
 
 DAY = config.DEFAULT_REPORT_DAY
@@ -232,3 +239,122 @@ def run_request_audit(spark: SparkSession, tables_dir: str, start=START, end=END
     return quality.run_request_audit(
         read_table(spark, tables_dir, "run_requests"), read_table(spark, tables_dir, "hubs"), start, end
     )
+
+
+# Raw feed -----------------------------------------------------------------
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "shipment_feed")
+
+
+def ingest_shipment_feed(spark: SparkSession, tables_dir: str, write: bool = True, out_dir: str | None = None) -> DataFrame:
+    """Decode the whole feed; write the typed table, the quarantine and the per-export checks.
+
+    Returns the typed table as written.
+    """
+    feed = _feed(spark, tables_dir)
+    if not write:
+        return feed_plans.ingest_shipment_feed(feed)
+    path = out_dir or run_folder(spark, "ingest_shipment_feed")
+    decoded = decode_feed(feed).persist()
+    try:
+        typed_rows(decoded).write.mode("errorifexists").parquet(f"{path}/typed")
+        quarantine_rows(decoded).write.mode("errorifexists").parquet(f"{path}/quarantine")
+        feed_plans.validate_shipment_feed(feed).write.mode("errorifexists").parquet(f"{path}/export_checks")
+    finally:
+        decoded.unpersist()
+    return spark.read.parquet(f"{path}/typed")
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.feed_quarantine(_feed(spark, tables_dir))
+
+
+def validate_shipment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.validate_shipment_feed(_feed(spark, tables_dir))
+
+
+def timestamp_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.timestamp_parse_audit(_feed(spark, tables_dir))
+
+
+def dedupe_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plans.dedupe_feed_records(_feed(spark, tables_dir))
+
+
+# Change stream ------------------------------------------------------------
+
+def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "shipment_updates")
+
+
+def snapshot_as_of(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Shipment states at ``as_of`` (default: the start of the report day)."""
+    instant = as_of if as_of is not None else f"{DAY.isoformat()} 00:00:00"
+    return change_plans.snapshot_as_of(_updates(spark, tables_dir), instant)
+
+
+def merge_shipment_updates(
+    spark: SparkSession, tables_dir: str, write: bool = True, out_dir: str | None = None
+) -> DataFrame:
+    """Upsert the change stream into the snapshot and write the merged table."""
+    merged = change_plans.merge_shipment_updates(_shipments(spark, tables_dir), _updates(spark, tables_dir))
+    if not write:
+        return merged
+    path = out_dir or run_folder(spark, "merge_shipment_updates")
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def hub_summary_point_in_time(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """The hub scorecard of ``day`` from shipment states as they stood at the end of that day."""
+    end_of_day = f"{(day + timedelta(days=1)).isoformat()} 00:00:00"
+    states = change_plans.snapshot_as_of(_updates(spark, tables_dir), end_of_day)
+    return hubs.hub_summary(states, day)
+
+
+def update_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_plans.update_lag_by_hub(_updates(spark, tables_dir))
+
+
+# Streaming ----------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, name: str, tables_dir: str, state_dir: str | None) -> str:
+    return state_dir or state_folder(spark, name, tables_dir)
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Catch the typed-feed and quarantine sinks up with the feed; returns the typed sink."""
+    typed, _ = feed_stream.stream_feed_ingest(spark, tables_dir, _stream_state(spark, "stream_feed_ingest", tables_dir, state_dir))
+    return typed
+
+
+def stream_latest_status(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return update_stream.stream_latest_status(
+        spark, tables_dir, _stream_state(spark, "stream_latest_status", tables_dir, state_dir)
+    )
+
+
+def stream_hub_outcome_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return update_stream.stream_hub_outcome_counts(
+        spark, tables_dir, _stream_state(spark, "stream_hub_outcome_counts", tables_dir, state_dir)
+    )
+
+
+def stream_dispatch_bucket_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return update_stream.stream_dispatch_bucket_counts(
+        spark,
+        tables_dir,
+        _slots(spark, tables_dir),
+        _stream_state(spark, "stream_dispatch_bucket_counts", tables_dir, state_dir),
+    )
+
+
+def stream_pickup_bucket_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return update_stream.stream_pickup_bucket_counts(
+        spark,
+        tables_dir,
+        key_accounts(read_table(spark, tables_dir, "shippers")),
+        _slots(spark, tables_dir),
+        _stream_state(spark, "stream_pickup_bucket_counts", tables_dir, state_dir),
+    )
