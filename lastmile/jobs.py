@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile import config
-from lastmile.plans import assignment, drivers, hubs, quality, timeofday
+from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models, quality, timeofday
 from lastmile.plans import changes as change_plans
 from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
@@ -358,3 +358,65 @@ def stream_pickup_bucket_counts(spark: SparkSession, tables_dir: str, state_dir:
         _slots(spark, tables_dir),
         _stream_state(spark, "stream_pickup_bucket_counts", tables_dir, state_dir),
     )
+
+
+# Approximate and predictive ----------------------------------------------
+
+def approx_drivers_per_hub_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_drivers_per_hub_day(_shipments(spark, tables_dir))
+
+
+def approx_turnaround_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_turnaround_quantiles(_shipments(spark, tables_dir))
+
+
+def approx_top_customers(spark: SparkSession, tables_dir: str, top_n: int = 20) -> DataFrame:
+    return approx.approx_top_customers(_shipments(spark, tables_dir), top_n)
+
+
+def failed_attempt_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on finished shipments and score those now out for delivery."""
+    return models.failed_attempt_scores(_shipments(spark, tables_dir))
+
+
+def dispatch_volume_forecast(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Forecast the day after ``day`` from the four weeks ending ``day``."""
+    return models.dispatch_volume_forecast(_shipments(spark, tables_dir), _slots(spark, tables_dir), day)
+
+
+# Dashboard runs and resumable ingest -------------------------------------
+
+def incremental_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ingest exports not yet processed into the typed and quarantine tables; returns the typed table."""
+    state = state_dir or state_folder(spark, "incremental_feed_ingest", tables_dir)
+    typed, _ = feed_plans.incremental_feed_ingest(spark, _feed(spark, tables_dir), state)
+    return typed
+
+
+def dashboard_backfill(spark: SparkSession, tables_dir: str, state_dir: str | None = None, start=START, end=END) -> DataFrame:
+    """Driver summaries for every runnable requested (date, hub), resuming after a stop."""
+    state = state_dir or state_folder(spark, "dashboard_backfill", tables_dir)
+    return dashboard.dashboard_backfill(
+        spark,
+        _shipments(spark, tables_dir),
+        read_table(spark, tables_dir, "run_requests"),
+        read_table(spark, tables_dir, "hubs"),
+        state,
+        start,
+        end,
+    )
+
+
+def daily_dashboard(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Build and write every report of one dashboard day; returns what was written."""
+    hubs_table = read_table(spark, tables_dir, "hubs")
+    return dashboard.daily_dashboard(
+        spark,
+        _shipments(spark, tables_dir),
+        listed_hubs(hubs_table),
+        key_accounts(read_table(spark, tables_dir, "shippers")),
+        _slots(spark, tables_dir),
+        day,
+        dashboard_hub(hubs_table, hub_rank),
+        out_dir or run_folder(spark, "daily_dashboard"),
+    )

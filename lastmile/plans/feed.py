@@ -104,3 +104,46 @@ __all__ = [
     "timestamp_parse_audit",
     "validate_shipment_feed",
 ]
+
+
+def incremental_feed_ingest(
+    spark,
+    feed: DataFrame,
+    state_dir: str,
+    exports_per_batch: int = 7,
+    max_batches: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest only exports not yet processed; returns the (typed, quarantine) tables so far.
+
+    Units of work are whole exports (copies of a feed row share its export,
+    so de-duplication stays exact within a batch).  The list of pending
+    export ids, one per daily export, is the only thing brought to the
+    driver.  ``max_batches`` bounds one run, so a caller can spread a large
+    backlog over several runs.
+    """
+    from lastmile.plans.ledger import Ledger, chunks, new_batch_id
+    from lastmile.sources.feed import decode_feed, quarantine_rows, typed_rows
+
+    ledger = Ledger(spark, state_dir, "export_id bigint")
+    pending = (
+        feed.select("export_id").distinct().join(ledger.done(), "export_id", "left_anti").orderBy("export_id")
+    )
+    pending_ids = [row.export_id for row in pending.collect()]
+    for n, batch in enumerate(chunks(pending_ids, exports_per_batch)):
+        if max_batches is not None and n >= max_batches:
+            break
+        batch_id = new_batch_id()
+        part = feed.where(F.col("export_id").isin(batch))
+        decoded = decode_feed(part).persist()
+        try:
+            typed_rows(decoded).write.mode("errorifexists").parquet(f"{state_dir}/typed/batch_id={batch_id}")
+            quarantine_rows(decoded).write.mode("errorifexists").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
+        finally:
+            decoded.unpersist()
+        ledger.commit(part.select("export_id"), batch_id)
+    typed_schema = typed_rows(decode_feed(feed)).schema
+    quarantine_schema = quarantine_rows(decode_feed(feed)).schema
+    return (
+        ledger.read_committed(f"{state_dir}/typed", typed_schema),
+        ledger.read_committed(f"{state_dir}/quarantine", quarantine_schema),
+    )

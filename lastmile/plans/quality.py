@@ -34,19 +34,21 @@ def duplicate_shipment_rows(shipments: DataFrame) -> DataFrame:
     )
 
 
+# Lifecycle rules: name -> (later event, earlier event); a rule fires when the
+# later event is strictly before the earlier one.
 LIFECYCLE_RULES = {
-    "ofd_before_pickup": F.col("first_ofd_at") < F.col("picked_at"),
-    "latest_before_first": F.col("latest_ofd_at") < F.col("first_ofd_at"),
-    "delivered_before_pickup": F.col("delivered_at") < F.col("picked_at"),
-    "returned_before_pickup": F.col("returned_at") < F.col("picked_at"),
-    "attempt_before_pickup": F.col("last_attempted_at") < F.col("picked_at"),
+    "ofd_before_pickup": ("first_ofd_at", "picked_at"),
+    "latest_before_first": ("latest_ofd_at", "first_ofd_at"),
+    "delivered_before_pickup": ("delivered_at", "picked_at"),
+    "returned_before_pickup": ("returned_at", "picked_at"),
+    "attempt_before_pickup": ("last_attempted_at", "picked_at"),
 }
 
 
 def lifecycle_order_violations(shipments: DataFrame) -> DataFrame:
     """(shipment_id, violations) for distinct rows whose lifecycle times run backwards."""
     fired = F.array_compact(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in LIFECYCLE_RULES.items()])
+        F.array(*[F.when(F.col(late) < F.col(early), F.lit(name)) for name, (late, early) in LIFECYCLE_RULES.items()])
     )
     return (
         shipments.dropDuplicates()
