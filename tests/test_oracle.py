@@ -1,0 +1,22 @@
+"""Every report with reference SQL gives the DuckDB answer, on sf0.01 and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from lastmile import jobs
+from lastmile.plans.oracle import oracle_queries
+
+from compare import assert_same
+
+REPORTS = sorted(oracle_queries())
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_matches_sql_sf001(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, oracle_queries()[name])
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_matches_sql_odd(spark, odd_dir, name):
+    assert_same(getattr(jobs, name)(spark, odd_dir), odd_dir, oracle_queries()[name])
