@@ -57,11 +57,15 @@ def day_cutoff(day, hours: int) -> Column:
 
 
 def on_day(ts, day) -> Column:
-    """True when the calendar date of ``ts`` is ``day``; NULL never matches."""
+    """True when the calendar date of ``ts`` is ``day``; NULL never matches.
+
+    A NULL time gives NULL, which a filter and ``count_if`` treat as false;
+    the bare range keeps the predicate pushable into the Parquet scan.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
     if isinstance(day, Column):
-        return F.coalesce(F.to_date(ts) == day.cast("date"), F.lit(False))
-    return F.coalesce((ts >= day_start(day)) & (ts < next_day_start(day)), F.lit(False))
+        return F.to_date(ts) == day.cast("date")
+    return (ts >= day_start(day)) & (ts < next_day_start(day))
 
 
 def seconds_between(start, end) -> Column:
