@@ -6,8 +6,11 @@ Accepted forms (offsets are dropped and the wall clock kept):
 * ``YYYY-MM-DDTHH:MM:SS`` with an optional fraction and optional ``+HH:MM``/``-HH:MM``
 * ``DD/MM/YYYY HH:MM``
 
-A value must also name a real calendar date and time of day.  Everything is
-evaluated by built-in expressions, so parsing stays inside whole-stage codegen.
+A value must also name a real calendar date and time of day.  Each form is
+recognised by one anchored regular expression; its fields sit at fixed
+positions, so they are cut out with ``substring`` and assembled with
+``try_make_timestamp_ntz``, which rejects impossible dates.  Everything is a
+built-in expression, so parsing stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -15,44 +18,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE_FORM = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_ISO_FORM = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(?:[+-]\d{2}:\d{2})?$"
-_DAY_FIRST_FORM = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})$"
+# Year-first forms: the space form, or the T form with optional fraction and offset.
+_YEAR_FIRST = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2})?)$"
+# Day-first form without seconds.
+_DAY_FIRST = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def _int(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
 
 
 def parse_feed_time(text) -> Column:
     """TIMESTAMP_NTZ of a valid time text; NULL for NULL, empty or invalid text."""
     text = F.col(text) if isinstance(text, str) else text
-    is_space = text.rlike(_SPACE_FORM)
-    is_iso = text.rlike(_ISO_FORM)
-    is_day_first = text.rlike(_DAY_FIRST_FORM)
-
-    def pick(space_idx, iso_idx, day_first_idx, default=None):
-        expr = F.when(is_space, _group(text, _SPACE_FORM, space_idx)).when(
-            is_iso, _group(text, _ISO_FORM, iso_idx)
-        )
-        if day_first_idx is not None:
-            expr = expr.when(is_day_first, _group(text, _DAY_FIRST_FORM, day_first_idx))
-        elif default is not None:
-            expr = expr.when(is_day_first, F.lit(default))
-        return expr
-
-    year = pick(1, 1, 3).cast("int")
-    month = pick(2, 2, 2).cast("int")
-    day = pick(3, 3, 1).cast("int")
-    hour = pick(4, 4, 4).cast("int")
-    minute = pick(5, 5, 5).cast("int")
-    second = pick(6, 6, None, "00")
-    fraction = F.when(is_iso, F.substring(_group(text, _ISO_FORM, 7), 1, 6))
-    fraction = F.when(F.coalesce(fraction, F.lit("")) == "", F.lit("0")).otherwise(fraction)
-    seconds = F.concat(second, F.lit("."), fraction).cast("decimal(8,6)")
-    in_range = (year >= 1) & (hour <= 23) & (minute <= 59) & (second.cast("int") <= 59)
-    built = F.call_function("try_make_timestamp_ntz", year, month, day, hour, minute, seconds)
-    return F.when(in_range, built)
+    year_first = text.rlike(_YEAR_FIRST)
+    day_first = text.rlike(_DAY_FIRST)
+    fraction = F.when(F.substring(text, 20, 1) == ".", F.regexp_extract(text, r"^.{19}\.(\d{1,6})", 1))
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), F.coalesce(fraction, F.lit("0"))).cast("decimal(8,6)")
+
+    def build(year, month, day, hour, minute, second_text, secs):
+        valid = (year >= 1) & (hour <= 23) & (minute <= 59) & (second_text.cast("int") <= 59)
+        return F.when(valid, F.call_function("try_make_timestamp_ntz", year, month, day, hour, minute, secs))
+
+    from_year_first = build(
+        _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2), _int(text, 12, 2), _int(text, 15, 2),
+        F.substring(text, 18, 2), seconds,
+    )
+    from_day_first = build(
+        _int(text, 7, 4), _int(text, 4, 2), _int(text, 1, 2), _int(text, 12, 2), _int(text, 15, 2),
+        F.lit("00"), F.lit(0).cast("decimal(8,6)"),
+    )
+    return F.when(year_first, from_year_first).when(day_first, from_day_first)
 
 
 def parse_timestamp_lenient(text) -> Column:
@@ -60,14 +56,20 @@ def parse_timestamp_lenient(text) -> Column:
     return parse_feed_time(text)
 
 
+def bad_time(text: Column, parsed: Column) -> Column:
+    """True for non-empty text whose parse (``parsed``) failed; NULL and '' are fine."""
+    return text.isNotNull() & (text != F.lit("")) & parsed.isNull()
+
+
 def is_bad_time(text) -> Column:
     """True for non-empty text that is not a valid time (NULL and '' are fine)."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(text != F.lit(""), F.lit(False)) & parse_feed_time(text).isNull()
+    return bad_time(text, parse_feed_time(text))
 
 
 def parse_timestamp_strict(text) -> Column:
     """Parse time text; NULL or empty text is NULL, any other bad text raises an error."""
     text = F.col(text) if isinstance(text, str) else text
     parsed = parse_feed_time(text)
-    return F.when(is_bad_time(text), F.raise_error(F.concat(F.lit("invalid time text: "), text)).cast("timestamp_ntz")).otherwise(parsed)
+    error = F.raise_error(F.concat(F.lit("invalid time text: "), text)).cast("timestamp_ntz")
+    return F.when(bad_time(text, parsed), error).otherwise(parsed)

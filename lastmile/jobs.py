@@ -19,7 +19,7 @@ from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models,
 from lastmile.plans import changes as change_plans
 from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
-from lastmile.sources.feed import decode_feed, quarantine_rows, typed_rows
+from lastmile.sources.feed import decode_parsed, parse_bodies, quarantine_rows, typed_rows
 from lastmile.sources.outputs import run_folder, state_folder
 from lastmile.streaming import feed as feed_stream
 from lastmile.streaming import updates as update_stream
@@ -256,13 +256,14 @@ def ingest_shipment_feed(spark: SparkSession, tables_dir: str, write: bool = Tru
     if not write:
         return feed_plans.ingest_shipment_feed(feed)
     path = out_dir or run_folder(spark, "ingest_shipment_feed")
-    decoded = decode_feed(feed).persist()
+    parsed = parse_bodies(feed).persist()
     try:
+        decoded = decode_parsed(parsed)
         typed_rows(decoded).write.mode("errorifexists").parquet(f"{path}/typed")
         quarantine_rows(decoded).write.mode("errorifexists").parquet(f"{path}/quarantine")
-        feed_plans.validate_shipment_feed(feed).write.mode("errorifexists").parquet(f"{path}/export_checks")
+        feed_plans.validate_parsed(parsed).write.mode("errorifexists").parquet(f"{path}/export_checks")
     finally:
-        decoded.unpersist()
+        parsed.unpersist()
     return spark.read.parquet(f"{path}/typed")
 
 

@@ -12,6 +12,7 @@ from lastmile.sources.feed import (
     TIME_KEYS,
     TYPED_COLUMNS,
     decode_feed,
+    decode_parsed,
     parse_bodies,
     quarantine_rows,
     typed_rows,
@@ -30,15 +31,19 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
 
 def validate_shipment_feed(feed: DataFrame) -> DataFrame:
     """Per export: records, unreadable and strict-time failures, and required keys it lacks."""
-    decoded = decode_feed(feed)
+    return validate_parsed(parse_bodies(feed))
+
+
+def validate_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`validate_shipment_feed` over already parsed feed rows."""
+    decoded = decode_parsed(parsed)
     counts = decoded.groupBy("export_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("outcome") == "bad_json").alias("bad_json"),
         F.count_if(F.col("outcome") == "bad_time").alias("bad_strict"),
     )
     present = (
-        parse_bodies(feed)
-        .where(F.col("is_object"))
+        parsed.where(F.col("is_object"))
         .select("export_id", F.explode(F.array_distinct("_keys")).alias("key"))
         .where(F.col("key").isin(list(REQUIRED_KEYS)))
         .distinct()

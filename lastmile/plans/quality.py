@@ -20,17 +20,23 @@ from lastmile.functions.text import normalize_name
 def duplicate_shipment_rows(shipments: DataFrame) -> DataFrame:
     """(shipment_id, copies, identical) for shipments carried on two or more rows.
 
-    ``identical`` compares whole rows with NULL equal to NULL: the group is
-    identical when it holds exactly one distinct row value.
+    Repeated ids are found first with a per-id count (one long per row is
+    shuffled); only their rows are then compared column by column, grouping
+    by the whole row (NULL equal to NULL), so the full-width shuffle covers
+    the repeated rows alone.
     """
-    per_version = shipments.groupBy("shipment_id", F.struct(*shipments.columns).alias("_row")).agg(
-        F.count(F.lit(1)).alias("_n")
+    repeated = (
+        shipments.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     )
-    return (
-        per_version.groupBy("shipment_id")
-        .agg(F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("_versions"))
-        .where(F.col("copies") >= 2)
-        .select("shipment_id", "copies", (F.col("_versions") == 1).alias("identical"))
+    candidates = shipments.join(repeated.select("shipment_id"), "shipment_id", "left_semi")
+    versions = (
+        candidates.groupBy("shipment_id", F.struct(*shipments.columns).alias("_row"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("shipment_id")
+        .agg(F.count(F.lit(1)).alias("_versions"))
+    )
+    return repeated.join(versions, "shipment_id").select(
+        "shipment_id", "copies", (F.col("_versions") == 1).alias("identical")
     )
 
 
@@ -50,8 +56,10 @@ def lifecycle_order_violations(shipments: DataFrame) -> DataFrame:
     fired = F.array_compact(
         F.array(*[F.when(F.col(late) < F.col(early), F.lit(name)) for name, (late, early) in LIFECYCLE_RULES.items()])
     )
+    times = ["picked_at", "first_ofd_at", "latest_ofd_at", "delivered_at", "returned_at", "last_attempted_at"]
     return (
-        shipments.dropDuplicates()
+        shipments.select("shipment_id", *times)
+        .distinct()
         .select("shipment_id", F.array_sort(fired).alias("violations"))
         .where(F.size("violations") > 0)
     )
@@ -69,7 +77,8 @@ def status_timestamp_mismatch(shipments: DataFrame) -> DataFrame:
         )
     )
     return (
-        shipments.dropDuplicates()
+        shipments.select("shipment_id", "status", "delivered_at", "latest_ofd_at")
+        .distinct()
         .select("shipment_id", "status", F.explode(issues).alias("issue"))
         .select("shipment_id", "issue", "status")
         .distinct()
@@ -127,8 +136,14 @@ def delivery_turnaround_by_hub(shipments: DataFrame) -> DataFrame:
 
 
 def turnaround_rows(shipments: DataFrame) -> DataFrame:
-    """Distinct delivered rows with a hub, pickup and delivery time in order."""
-    return shipments.dropDuplicates().where(
+    """Distinct delivered rows with a hub, pickup and delivery time in order.
+
+    Copies of a shipment repeat every column, so de-duplicating the few
+    columns used (with the id) equals de-duplicating whole rows, with a far
+    narrower shuffle.
+    """
+    cols = ["shipment_id", "status", "hub", "picked_at", "delivered_at"]
+    return shipments.select(*cols).distinct().where(
         (F.col("status") == config.DELIVERED)
         & F.col("hub").isNotNull()
         & F.col("picked_at").isNotNull()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lastmile.functions.timestamps import is_bad_time, parse_feed_time
+from lastmile.functions.timestamps import bad_time, parse_feed_time
 
 # Raw feed keys and the columns they become, in output order.
 ID_KEYS = {"Shipment Id": "shipment_id", "AWB No": "awb"}
@@ -79,13 +79,18 @@ def _raw(key: str) -> Column:
 
 
 def parse_bodies(feed: DataFrame) -> DataFrame:
-    """Distinct feed rows with the parsed record ``_r``, its keys ``_keys`` and ``is_object``."""
-    distinct = feed.dropDuplicates(["feed_row_id"])
-    return distinct.select(
-        *[c for c in distinct.columns if c != "body"],
+    """Distinct feed rows with the parsed record ``_r``, its keys ``_keys`` and ``is_object``.
+
+    Copies of a row repeat every column, so they parse identically; they are
+    dropped after parsing, which shuffles the parsed fields rather than the
+    raw bodies (some of which carry long free-text remarks).
+    """
+    parsed = feed.select(
+        *[c for c in feed.columns if c != "body"],
         F.json_object_keys("body").alias("_keys"),
         F.from_json("body", RECORD_SCHEMA).alias("_r"),
     ).withColumn("is_object", F.col("_keys").isNotNull())
+    return parsed.dropDuplicates(["feed_row_id"])
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:
@@ -94,22 +99,44 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     Rejected rows carry ``reason``, ``bad_key`` (first failing strict key)
     and ``raw_value`` (its text).
     """
-    parsed = parse_bodies(feed)
-    sid = _raw("Shipment Id")
-    typed = {
-        "shipment_id": F.when(sid.rlike(r"^[0-9]+$"), sid.try_cast("bigint")),
-        "awb": _raw("AWB No"),
-        **{col: _raw(key) for key, col in TEXT_KEYS.items()},
-        **{col: parse_feed_time(_raw(key)) for key, col in TIME_KEYS.items()},
-    }
-    bad_key = F.coalesce(*[F.when(is_bad_time(_raw(k)), F.lit(k)) for k in STRICT_TIME_KEYS])
-    raw_value = F.coalesce(*[F.when(is_bad_time(_raw(k)), _raw(k)) for k in STRICT_TIME_KEYS])
+    return decode_parsed(parse_bodies(feed))
+
+
+def decode_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`decode_feed` over the output of :func:`parse_bodies`.
+
+    Each time text is parsed once, in its own projection, and the strict
+    checks reuse the parsed column.
+    """
+    meta = [c for c in FEED_META if c in parsed.columns]
+    raw = parsed.select(
+        *meta,
+        "is_object",
+        *[_raw(k).alias(f"_raw_{i}") for i, k in enumerate((*ID_KEYS, *TEXT_KEYS, *TIME_KEYS))],
+    )
+    names = {k: f"_raw_{i}" for i, k in enumerate((*ID_KEYS, *TEXT_KEYS, *TIME_KEYS))}
+    sid = F.col(names["Shipment Id"])
+    typed = raw.select(
+        *meta,
+        "is_object",
+        F.when(sid.rlike(r"^[0-9]+$"), sid.try_cast("bigint")).alias("shipment_id"),
+        F.col(names["AWB No"]).alias("awb"),
+        *[F.col(names[k]).alias(c) for k, c in TEXT_KEYS.items()],
+        *[parse_feed_time(F.col(names[k])).alias(c) for k, c in TIME_KEYS.items()],
+        *[F.col(names[k]) for k in STRICT_TIME_KEYS],
+    )
+    failing = [(k, bad_time(F.col(names[k]), F.col(TIME_KEYS[k]))) for k in STRICT_TIME_KEYS]
+    bad_key = F.coalesce(*[F.when(cond, F.lit(k)) for k, cond in failing])
+    raw_value = F.coalesce(*[F.when(cond, F.col(names[k])) for k, cond in failing])
     outcome = F.when(~F.col("is_object"), F.lit("bad_json")).when(bad_key.isNotNull(), F.lit("bad_time")).otherwise(
         F.lit("ok")
     )
-    return parsed.select(
-        *[c for c in FEED_META if c in parsed.columns],
-        *[expr.alias(col) for col, expr in typed.items()],
+    return typed.select(
+        *meta,
+        "shipment_id",
+        "awb",
+        *TEXT_KEYS.values(),
+        *TIME_KEYS.values(),
         outcome.alias("outcome"),
         F.when(F.col("is_object"), bad_key).alias("bad_key"),
         F.when(F.col("is_object"), raw_value).alias("raw_value"),
