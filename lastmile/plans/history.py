@@ -130,18 +130,65 @@ def vehicles_per_hub_by_day(shipments: DataFrame, start: date, end: date) -> Dat
     )
 
 
+def daily_hub_facts(
+    shipments: DataFrame, start: date, end: date, cutoff_hour: int = config.BACKLOG_CUTOFF_HOUR
+) -> DataFrame:
+    """Per (hub, report_date): outcome counts, new backlog and hub presence, from one pass.
+
+    Each row emits up to six (date, kind) facts: one 'seen' fact so every
+    hub of the table appears, the four outcomes on their own dates, and the
+    first date on which it counts as backlog (clamped to the span start).
+    """
+    waiting = (
+        F.col("status").isin(list(config.BACKLOG_STATUSES))
+        & F.col("picked_at").isNotNull()
+        & F.col("last_attempted_at").isNotNull()
+    )
+    facts = F.array(
+        F.struct(F.lit(start).alias("d"), F.lit("seen").alias("k")),
+        F.struct(
+            F.when(F.col("status") == config.DELIVERED, F.to_date("delivered_at")).alias("d"),
+            F.lit("delivered").alias("k"),
+        ),
+        F.struct(F.to_date("unable_at").alias("d"), F.lit("unable").alias("k")),
+        F.struct(F.to_date("returned_at").alias("d"), F.lit("returned").alias("k")),
+        F.struct(
+            F.when(F.col("status") == config.OUT_FOR_DELIVERY, F.to_date("latest_ofd_at")).alias("d"),
+            F.lit("out_on_road").alias("k"),
+        ),
+        F.struct(
+            F.when(waiting, F.greatest(first_backlog_date(cutoff_hour), F.lit(start))).alias("d"),
+            F.lit("backlog_start").alias("k"),
+        ),
+    )
+    rows = (
+        shipments.where(F.col("hub").isNotNull())
+        .select("hub", F.inline(facts))
+        .where(_in_span(F.col("d"), start, end))
+    )
+    kinds = ("delivered", "unable", "returned", "out_on_road", "backlog_start")
+    return rows.groupBy("hub", F.col("d").alias("report_date")).agg(
+        *[F.count_if(F.col("k") == k).alias(k) for k in kinds]
+    )
+
+
 def hub_summary_by_day(shipments: DataFrame, start: date, end: date) -> DataFrame:
-    """The hub scorecard with its 'Grand Total' row for every date of the span."""
-    grid = with_dates(all_hubs(shipments), start, end)
-    outcomes = outcome_events(shipments, start, end)
-    backlog = backlog_by_day(shipments, start, end)
-    vehicles = vehicles_per_hub_by_day(shipments, start, end)
+    """The hub scorecard with its 'Grand Total' row for every date of the span.
+
+    Two passes over shipments: :func:`daily_hub_facts` and the daily
+    primary-hub assignment.  Everything after them is hubs x dates rows.
+    """
+    facts = daily_hub_facts(shipments, start, end)
+    grid = with_dates(facts.select("hub").distinct(), start, end)
     keys = ["hub", "report_date"]
+    running = Window.partitionBy("hub").orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    vehicles = vehicles_per_hub_by_day(shipments, start, end)
     rows = (
-        grid.join(outcomes, keys, "left")
-        .join(backlog, keys, "left")
+        grid.join(facts, keys, "left")
+        .fillna(0, subset=["delivered", "unable", "returned", "out_on_road", "backlog_start"])
+        .withColumn("backlog", F.sum("backlog_start").over(running))
         .join(vehicles, keys, "left")
-        .fillna(0, subset=["delivered", "unable", "returned", "out_on_road", "backlog", "vehicles"])
+        .fillna(0, subset=["vehicles"])
         .withColumn(
             "total_orders", F.col("delivered") + F.col("unable") + F.col("returned") + F.col("out_on_road")
         )
@@ -157,15 +204,26 @@ def hub_summary_by_day(shipments: DataFrame, start: date, end: date) -> DataFram
 
 
 def vehicle_utilization_by_day(shipments: DataFrame, start: date, end: date) -> DataFrame:
-    """Vehicle mix, shares and productivity per hub for every date of the span."""
-    grid = with_dates(all_hubs(shipments), start, end)
+    """Vehicle mix, shares and productivity per hub for every date of the span.
+
+    One pass gives every hub of the table and its daily delivered counts; a
+    second gives the daily hub-and-model assignment.
+    """
+    facts = F.array(
+        F.struct(F.lit(start).alias("d"), F.lit("seen").alias("k")),
+        F.struct(
+            F.when(F.col("status") == config.DELIVERED, F.to_date("delivered_at")).alias("d"),
+            F.lit("delivered").alias("k"),
+        ),
+    )
     delivered = (
-        shipments.where((F.col("status") == config.DELIVERED) & F.col("hub").isNotNull())
-        .withColumn("report_date", F.to_date("delivered_at"))
-        .where(_in_span(F.col("report_date"), start, end))
-        .groupBy("hub", "report_date")
-        .agg(F.count(F.lit(1)).alias("delivered"))
+        shipments.where(F.col("hub").isNotNull())
+        .select("hub", F.inline(facts))
+        .where(_in_span(F.col("d"), start, end))
+        .groupBy("hub", F.col("d").alias("report_date"))
+        .agg(F.count_if(F.col("k") == "delivered").alias("delivered"))
     )
+    grid = with_dates(delivered.select("hub").distinct(), start, end)
     kept = primary_by_day(shipments, start, end, HUB_MODEL_GRAIN).where(
         F.col("vehicle_model").isin(config.BIKE, config.AUTO_RICKSHAW)
     )
