@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lastmile import config
 from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models, quality, timeofday
@@ -170,9 +169,7 @@ def hub_summary_by_day(
         return history
     path = out_dir or run_folder(spark, "hub_summary_by_day")
     history.write.mode("errorifexists").partitionBy("report_date").parquet(path)
-    return spark.read.parquet(path).select(*history.columns).orderBy(
-        "report_date", (F.col("hub") == config.GRAND_TOTAL).asc(), "hub"
-    )
+    return spark.read.parquet(path).select(*history.columns)
 
 
 def hub_backlog_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:

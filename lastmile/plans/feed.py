@@ -57,7 +57,6 @@ def validate_parsed(parsed: DataFrame) -> DataFrame:
         .withColumn("missing_keys", missing)
         .withColumn("valid", (F.col("records") > F.col("bad_json")) & (F.size("missing_keys") == 0))
         .select("export_id", "records", "bad_json", "bad_strict", "missing_keys", "valid")
-        .orderBy("export_id")
     )
 
 

@@ -42,35 +42,6 @@ def with_dates(keys: DataFrame, start: date, end: date) -> DataFrame:
     return keys.select(*keys.columns, _span(start, end))
 
 
-def all_hubs(shipments: DataFrame) -> DataFrame:
-    """Distinct non-NULL hubs of the whole table."""
-    return shipments.where(F.col("hub").isNotNull()).select("hub").distinct()
-
-
-def outcome_events(shipments: DataFrame, start: date, end: date) -> DataFrame:
-    """Per (hub, report_date): delivered, unable, returned and still-out counts on that date."""
-    events = F.array(
-        F.struct(
-            F.when(F.col("status") == config.DELIVERED, F.to_date("delivered_at")).alias("d"),
-            F.lit("delivered").alias("k"),
-        ),
-        F.struct(F.to_date("unable_at").alias("d"), F.lit("unable").alias("k")),
-        F.struct(F.to_date("returned_at").alias("d"), F.lit("returned").alias("k")),
-        F.struct(
-            F.when(F.col("status") == config.OUT_FOR_DELIVERY, F.to_date("latest_ofd_at")).alias("d"),
-            F.lit("out_on_road").alias("k"),
-        ),
-    )
-    rows = (
-        shipments.where(F.col("hub").isNotNull())
-        .select("hub", F.inline(events))
-        .where(_in_span(F.col("d"), start, end))
-    )
-    return rows.groupBy("hub", F.col("d").alias("report_date")).agg(
-        *[F.count_if(F.col("k") == k).alias(k) for k in ("delivered", "unable", "returned", "out_on_road")]
-    )
-
-
 def first_backlog_date(cutoff_hour: int = config.BACKLOG_CUTOFF_HOUR) -> Column:
     """The first report day on which a waiting shipment counts as backlog."""
     picked_limit = F.date_add(
@@ -108,7 +79,6 @@ def hub_backlog_by_day(shipments: DataFrame, start: date, end: date) -> DataFram
         backlog_by_day(shipments, start, end)
         .where(F.col("backlog") > 0)
         .select("report_date", "hub", "backlog")
-        .orderBy("report_date", "hub")
     )
 
 
@@ -126,7 +96,6 @@ def vehicles_per_hub_by_day(shipments: DataFrame, start: date, end: date) -> Dat
     return (
         primary.groupBy("report_date", "hub")
         .agg(F.count(F.lit(1)).alias("vehicles"))
-        .orderBy("report_date", "hub")
     )
 
 
@@ -199,7 +168,6 @@ def hub_summary_by_day(shipments: DataFrame, start: date, end: date) -> DataFram
         with_rates(with_totals)
         .select("report_date", *HUB_SUMMARY_COLUMNS)
         .withColumns({c: F.col(c).cast("long") for c in HUB_SUMMARY_COUNTS})
-        .orderBy("report_date", (F.col("hub") == config.GRAND_TOTAL).asc(), "hub")
     )
 
 
@@ -236,7 +204,7 @@ def vehicle_utilization_by_day(shipments: DataFrame, start: date, end: date) ->
         .withColumn("delivered", F.coalesce(F.col("delivered"), F.lit(0)))
         .join(mix, ["report_date", "hub"], "left")
     )
-    return utilization_columns(joined).select("report_date", *UTILIZATION_COLUMNS).orderBy("report_date", "hub")
+    return utilization_columns(joined).select("report_date", *UTILIZATION_COLUMNS)
 
 
 def _slot_grid_by_day(keys: DataFrame, time_slots: DataFrame, start: date, end: date) -> DataFrame:
@@ -253,7 +221,7 @@ def distribution_by_day(
     out = densify(counts, grid, ["report_date", key, "bucket_order", "time_bucket"], "orders")
     return out.select(
         "report_date", key, "time_bucket", F.col("bucket_order").cast("int").alias("bucket_order"), "orders"
-    ).orderBy("report_date", key, "bucket_order")
+    )
 
 
 def dispatch_distribution_by_day(
@@ -278,7 +246,6 @@ def customer_share_by_day(dist: DataFrame) -> DataFrame:
     return (
         share_of_total(totals, "orders", ["report_date"])
         .select("report_date", "customer", "orders", "share")
-        .orderBy("report_date", F.col("orders").desc(), "customer")
     )
 
 
@@ -290,5 +257,4 @@ def peak_buckets_by_day(dist: DataFrame) -> DataFrame:
     return (
         share_of_total(totals, "orders", ["report_date"])
         .select("report_date", "time_bucket", F.col("bucket_order").cast("int").alias("bucket_order"), "orders", "share")
-        .orderBy("report_date", F.col("orders").desc(), "bucket_order")
     )

@@ -138,4 +138,4 @@ def dispatch_volume_forecast(
         "time_bucket",
         F.col("bucket_order").cast("int").alias("bucket_order"),
         "forecast_orders",
-    ).orderBy("hub", "bucket_order")
+    )

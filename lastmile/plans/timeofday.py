@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lastmile.config import TIME_BUCKETS, slot_column_name
 from lastmile.functions.dates import on_day
-from lastmile.functions.labels import share_one_decimal
 from lastmile.operators.aggregate import pivot_wide
 from lastmile.operators.grid import cross_grid, densify, slot_hours
 from lastmile.operators.ranking import share_of_total
@@ -55,14 +54,14 @@ def distribution(rows: DataFrame, key: str, ts: str, keys: DataFrame, time_slots
 def dispatch_distribution(shipments: DataFrame, day, hubs: DataFrame, time_slots: DataFrame) -> DataFrame:
     """(hub, time_bucket, bucket_order, orders): first dispatches on ``day`` per listed hub and slot."""
     rows = shipments.where(on_day("first_ofd_at", day)).join(hubs.select("hub"), "hub", "left_semi")
-    return distribution(rows, "hub", "first_ofd_at", hubs, time_slots).orderBy("hub", "bucket_order")
+    return distribution(rows, "hub", "first_ofd_at", hubs, time_slots)
 
 
 def dispatch_distribution_all_hubs(shipments: DataFrame, day, time_slots: DataFrame) -> DataFrame:
     """As dispatch_distribution, over every non-NULL hub of the table."""
     hubs = shipments.where(F.col("hub").isNotNull()).select("hub").distinct()
     rows = shipments.where(on_day("first_ofd_at", day))
-    return distribution(rows, "hub", "first_ofd_at", hubs, time_slots).orderBy("hub", "bucket_order")
+    return distribution(rows, "hub", "first_ofd_at", hubs, time_slots)
 
 
 def pickup_distribution(shipments: DataFrame, day, customers: DataFrame, time_slots: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def pickup_distribution(shipments: DataFrame, day, customers: DataFrame, time_sl
     do not count for the listed customer.
     """
     rows = shipments.where(on_day("picked_at", day)).join(customers.select("customer"), "customer", "left_semi")
-    return distribution(rows, "customer", "picked_at", customers, time_slots).orderBy("customer", "bucket_order")
+    return distribution(rows, "customer", "picked_at", customers, time_slots)
 
 
 def pickup_distribution_all_customers(shipments: DataFrame, day, time_slots: DataFrame) -> DataFrame:
@@ -166,5 +165,4 @@ __all__ = [
     "pickup_distribution",
     "pickup_distribution_all_customers",
     "pickup_pivot",
-    "share_one_decimal",
 ]
