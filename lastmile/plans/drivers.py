@@ -90,12 +90,17 @@ def driver_summary_for_requests(shipments: DataFrame, requests: DataFrame) -> Da
     any number of requests.
     """
     pairs = requests.select(F.col("report_date").cast("date").alias("report_date"), "hub").distinct()
-    delivered_rows = shipments.withColumn("report_date", F.to_date("delivered_at")).join(
-        pairs, ["report_date", "hub"], "left_semi"
-    )
-    dispatched = shipments.withColumn("report_date", F.to_date("latest_ofd_at")).join(
-        pairs, ["report_date", "hub"], "left_semi"
-    )
+    first = pairs.select(F.min("report_date")).scalar()
+    last = pairs.select(F.max("report_date")).scalar()
+
+    def requested(ts: str) -> DataFrame:
+        # The date bounds are scalar subqueries, pushed into the scan as a range.
+        in_range = (F.col(ts) >= first.cast("timestamp_ntz")) & (F.col(ts) < F.date_add(last, 1).cast("timestamp_ntz"))
+        keyed = shipments.where(in_range).withColumn("report_date", F.to_date(ts))
+        return keyed.join(pairs, ["report_date", "hub"], "left_semi")
+
+    delivered_rows = requested("delivered_at")
+    dispatched = requested("latest_ofd_at")
     keys = ["report_date", "hub"]
     rows = driver_rows(delivered_rows, out_on_road_counts(dispatched, keys), keys)
     with_totals = append_group_totals(

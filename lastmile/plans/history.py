@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile import config
+from lastmile.functions.dates import day_start, next_day_start
 from lastmile.operators.grid import cross_grid, densify
 from lastmile.operators.ranking import share_of_total
 from lastmile.operators.totals import append_group_totals
@@ -33,6 +34,11 @@ def _span(start: date, end: date) -> Column:
     return F.explode(F.sequence(F.lit(start), F.lit(end))).alias("report_date")
 
 
+def ts_in_span(ts: str, start: date, end: date) -> Column:
+    """``ts`` falls on a date of the span, as a timestamp range the scan can prune with."""
+    return (F.col(ts) >= day_start(start)) & (F.col(ts) < next_day_start(end))
+
+
 def _in_span(d: Column, start: date, end: date) -> Column:
     return d.between(F.lit(start), F.lit(end))
 
@@ -84,8 +90,8 @@ def hub_backlog_by_day(shipments: DataFrame, start: date, end: date) -> DataFram
 
 def primary_by_day(shipments: DataFrame, start: date, end: date, grain) -> DataFrame:
     """Primary assignment of every driver active on each date of the span."""
-    rows = shipments.withColumn("report_date", F.to_date("latest_ofd_at")).where(
-        _in_span(F.col("report_date"), start, end)
+    rows = shipments.where(ts_in_span("latest_ofd_at", start, end)).withColumn(
+        "report_date", F.to_date("latest_ofd_at")
     )
     return assign_primary(rows, grain, ["report_date"])
 
@@ -215,7 +221,7 @@ def distribution_by_day(
     rows: DataFrame, key: str, ts: str, keys: DataFrame, time_slots: DataFrame, start: date, end: date
 ) -> DataFrame:
     """(report_date, key, time_bucket, bucket_order, orders) zero-filled over keys x slots x dates."""
-    dated = rows.withColumn("report_date", F.to_date(ts)).where(_in_span(F.col("report_date"), start, end))
+    dated = rows.where(ts_in_span(ts, start, end)).withColumn("report_date", F.to_date(ts))
     counts = count_by_slot(dated, ["report_date", key], ts, time_slots)
     grid = _slot_grid_by_day(keys.select(key), time_slots, start, end)
     out = densify(counts, grid, ["report_date", key, "bucket_order", "time_bucket"], "orders")

@@ -33,14 +33,19 @@ LIFECYCLE_EVENTS = (
 
 
 def count_by_slot(rows: DataFrame, keys: Sequence[str], ts: str, time_slots: DataFrame, name: str = "orders") -> DataFrame:
-    """Rows per keys + slot of ``ts`` (NULL keys and times dropped)."""
+    """Rows per keys + slot of ``ts`` (NULL keys and times dropped).
+
+    Facts meet the hour -> slot table (at most 24 rows per slot, broadcast by
+    Spark's size check) in the scan stage, so one aggregation with map-side
+    combine does all the counting.
+    """
     cond = F.col(ts).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    hourly = rows.where(cond).groupBy(*keys, F.hour(ts).alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
+    facts = rows.where(cond).select(*keys, F.hour(ts).alias("_hour"))
     hours = slot_hours(time_slots)
-    matched = hourly.join(hours, hourly["_hour"] == hours["hour"], "inner")
-    return matched.groupBy(*keys, "bucket_order", "time_bucket").agg(F.sum("_n").cast("long").alias(name))
+    matched = facts.join(hours, facts["_hour"] == hours["hour"], "inner")
+    return matched.groupBy(*keys, "bucket_order", "time_bucket").agg(F.count(F.lit(1)).alias(name))
 
 
 def distribution(rows: DataFrame, key: str, ts: str, keys: DataFrame, time_slots: DataFrame) -> DataFrame:
