@@ -90,13 +90,14 @@ def driver_summary_for_requests(shipments: DataFrame, requests: DataFrame) -> Da
     any number of requests.
     """
     pairs = requests.select(F.col("report_date").cast("date").alias("report_date"), "hub").distinct()
-    first = pairs.select(F.min("report_date")).scalar()
-    last = pairs.select(F.max("report_date")).scalar()
+    # The earliest requested day, as one scalar subquery that the scan can
+    # push down: history before it is skipped at the source.  (A second bound
+    # would be merged with this one into a single struct-valued subquery,
+    # which is no longer pushable.)
+    first = pairs.select(F.min("report_date").cast("timestamp_ntz")).scalar()
 
     def requested(ts: str) -> DataFrame:
-        # The date bounds are scalar subqueries, pushed into the scan as a range.
-        in_range = (F.col(ts) >= first.cast("timestamp_ntz")) & (F.col(ts) < F.date_add(last, 1).cast("timestamp_ntz"))
-        keyed = shipments.where(in_range).withColumn("report_date", F.to_date(ts))
+        keyed = shipments.where(F.col(ts) >= first).withColumn("report_date", F.to_date(ts))
         return keyed.join(pairs, ["report_date", "hub"], "left_semi")
 
     delivered_rows = requested("delivered_at")
