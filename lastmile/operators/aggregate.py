@@ -44,7 +44,7 @@ def count_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str) -> D
 
 def sum_by(df: DataFrame, keys: Sequence[str], measure: str, name: str | None = None) -> DataFrame:
     """Sum of a measure per group."""
-    return df.groupBy(*keys).agg(F.sum(measure).cast("long").alias(name or measure))
+    return _non_null_keys(df, keys).groupBy(*keys).agg(F.sum(measure).cast("long").alias(name or measure))
 
 
 def column_totals(df: DataFrame, measures: Sequence[str]) -> DataFrame:

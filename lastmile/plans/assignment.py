@@ -43,6 +43,11 @@ def assign_primary(rows: DataFrame, grain: Sequence[str], extra_keys: Sequence[s
     return argmax_per_group(counts, [*extra_keys, "driver"], "deliveries", list(grain))
 
 
+def primary_assignment(shipments: DataFrame, day, grain: Sequence[str] = HUB_GRAIN) -> DataFrame:
+    """Each active driver's primary group at ``grain`` (("hub",) or ("hub", "vehicle_model"))."""
+    return assign_primary(dispatched_on(shipments, day), tuple(grain)).select("driver", *grain, "deliveries")
+
+
 def primary_hub_assignment(shipments: DataFrame, day) -> DataFrame:
     """(driver, hub, deliveries): each active driver's primary hub on ``day``."""
     return assign_primary(dispatched_on(shipments, day), HUB_GRAIN).select("driver", "hub", "deliveries")
