@@ -418,3 +418,21 @@ def daily_dashboard(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int
         dashboard_hub(hubs_table, hub_rank),
         out_dir or run_folder(spark, "daily_dashboard"),
     )
+
+
+# Added operational views -------------------------------------------------
+
+def hub_backlog_aging(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    return hubs.hub_backlog_aging(_shipments(spark, tables_dir), day)
+
+
+def cod_outstanding_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hubs.cod_outstanding_by_hub(_shipments(spark, tables_dir))
+
+
+def driver_first_attempt_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.driver_first_attempt_rate(_shipments(spark, tables_dir))
+
+
+def pickup_to_dispatch_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.pickup_to_dispatch_lag_by_hub(_shipments(spark, tables_dir))

@@ -173,3 +173,21 @@ def multi_model_drivers(shipments: DataFrame, day) -> DataFrame:
         .agg(F.array_sort(F.collect_list("vehicle_model")).alias("models"), F.sum("n").cast("long").alias("rows"))
         .where(F.size("models") >= 2)
     )
+
+
+def driver_first_attempt_rate(shipments: DataFrame) -> DataFrame:
+    """Per driver and date of first dispatch: first attempts made, delivered, and the rate label.
+
+    A first attempt is made when the shipment was delivered or failed; it
+    succeeded when the shipment was delivered with no failed attempt (a
+    failure cannot follow a delivery, so any failure means the first attempt
+    failed).
+    """
+    attempted = F.col("delivered_at").isNotNull() | F.col("unable_at").isNotNull()
+    succeeded = F.col("delivered_at").isNotNull() & F.col("unable_at").isNull()
+    rows = shipments.where(F.col("driver").isNotNull() & F.col("first_ofd_at").isNotNull() & attempted)
+    return (
+        rows.groupBy("driver", F.to_date("first_ofd_at").alias("activity_date"))
+        .agg(F.count(F.lit(1)).alias("first_attempts"), F.count_if(succeeded).alias("delivered_first"))
+        .withColumn("first_attempt_pct", percent_truncated(F.col("delivered_first"), F.col("first_attempts")))
+    )

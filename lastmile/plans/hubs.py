@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import config
-from lastmile.functions.dates import day_cutoff, day_start, on_day
+from lastmile.functions.dates import as_day, day_cutoff, day_start, on_day
 from lastmile.functions.labels import percent_rounded, percent_truncated, round_two_places
 from lastmile.operators.aggregate import count_rows, count_where
 from lastmile.operators.totals import append_grand_total
@@ -172,3 +172,55 @@ def unattempted_waiting_shipments(shipments: DataFrame, day, cutoff_hour: int =
         .groupBy("hub")
         .agg(F.count(F.lit(1)).alias("waiting_rows"), F.count_distinct("shipment_id").alias("shipments"))
     )
+
+
+# Age bands of waiting shipments, in whole days since pickup: (label, lowest age, highest age).
+BACKLOG_AGE_BANDS = (
+    ("same day", 0, 0),
+    ("1 day", 1, 1),
+    ("2-3 days", 2, 3),
+    ("4-7 days", 4, 7),
+    ("8+ days", 8, None),
+)
+
+
+def hub_backlog_aging(shipments: DataFrame, day, cutoff_hour: int = config.BACKLOG_CUTOFF_HOUR) -> DataFrame:
+    """(hub, age_band, band_order, backlog): the day's backlog split by days since pickup.
+
+    Uses the backlog rule of :func:`hub_backlog`; the age is the number of
+    calendar days from the pickup date to the report day.  Bands without
+    shipments are absent.
+    """
+    age = F.datediff(as_day(day), F.to_date("picked_at"))
+    band_label, band_order = None, None
+    for i, (label, low, high) in enumerate(BACKLOG_AGE_BANDS, start=1):
+        cond = age >= low if high is None else age.between(low, high)
+        band_label = F.when(cond, label) if band_label is None else band_label.when(cond, label)
+        band_order = F.when(cond, i) if band_order is None else band_order.when(cond, i)
+    rows = shipments.where(backlog_condition(day, cutoff_hour) & F.col("hub").isNotNull())
+    return (
+        rows.groupBy("hub", band_label.alias("age_band"), band_order.alias("band_order"))
+        .agg(F.count(F.lit(1)).alias("backlog"))
+        .select("hub", "age_band", F.col("band_order").cast("int").alias("band_order"), "backlog")
+    )
+
+
+def cod_outstanding_by_hub(shipments: DataFrame) -> DataFrame:
+    """Per hub: cash-on-delivery shipments not yet delivered and the cash they carry.
+
+    Distinct shipments with a positive COD amount, grouped as 'out_for_delivery'
+    (status Out-For-Delivery) or 'waiting' (a backlog status).
+    """
+    group = F.when(F.col("status") == config.OUT_FOR_DELIVERY, "out_for_delivery").when(
+        F.col("status").isin(list(config.BACKLOG_STATUSES)), "waiting"
+    )
+    rows = (
+        shipments.select("shipment_id", "hub", "status", "cod_amount")
+        .distinct()
+        .where(F.col("hub").isNotNull() & (F.col("cod_amount") > 0))
+        .withColumn("status_group", group)
+        .where(F.col("status_group").isNotNull())
+    )
+    return rows.groupBy("hub", "status_group").agg(
+        F.count(F.lit(1)).alias("cod_shipments"), F.sum("cod_amount").alias("cod_amount")
+    )

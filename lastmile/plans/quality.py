@@ -176,3 +176,28 @@ def run_request_audit(requests: DataFrame, hubs: DataFrame, start: date, end: da
         .otherwise("run")
     )
     return ranked.select("request_id", "report_date", "hub", outcome.alias("outcome"))
+
+
+def pickup_to_dispatch_lag_by_hub(shipments: DataFrame) -> DataFrame:
+    """Per hub: hours from pickup to first out-for-delivery, exact mean, median and 90th percentile.
+
+    Distinct shipments with both times and dispatch not before pickup.
+    """
+    cols = ["shipment_id", "hub", "picked_at", "first_ofd_at"]
+    rows = (
+        shipments.select(*cols)
+        .distinct()
+        .where(
+            F.col("hub").isNotNull()
+            & F.col("picked_at").isNotNull()
+            & F.col("first_ofd_at").isNotNull()
+            & (F.col("first_ofd_at") >= F.col("picked_at"))
+        )
+        .withColumn("hours", seconds_between("picked_at", "first_ofd_at") / F.lit(3600.0))
+    )
+    return rows.groupBy("hub").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.avg("hours").alias("mean_hours"),
+        F.percentile("hours", F.lit(0.5)).alias("median_hours"),
+        F.percentile("hours", F.lit(0.9)).alias("p90_hours"),
+    )

@@ -15,7 +15,7 @@ def normalize(value):
     if value is None:
         return None
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else round(value, 9)
     if isinstance(value, Decimal):
         return round(float(value), 6)
     if isinstance(value, datetime):
@@ -46,11 +46,20 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, tables_dir: str, sql: str) -> None:
+    """Same columns and the same multiset of rows; doubles equal up to summation-order noise."""
     cols, expected = duckdb_rows(tables_dir, sql)
     assert spark_df.columns == cols, f"columns differ: {spark_df.columns} vs {cols}"
     got = canonical(tuple(r) for r in spark_df.collect())
     want = canonical(expected)
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
