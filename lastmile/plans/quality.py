@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lastmile import config
 from lastmile.functions.dates import seconds_between
 from lastmile.functions.text import normalize_name
+from lastmile.operators.quantiles import exact_percentiles
 
 
 def duplicate_shipment_rows(shipments: DataFrame) -> DataFrame:
@@ -124,14 +125,14 @@ def delivery_turnaround_by_hub(shipments: DataFrame) -> DataFrame:
     """Per hub: exact mean, median and 90th percentile of pickup-to-delivery hours.
 
     Percentiles interpolate linearly at position p x (n - 1) of the sorted
-    hours (Spark's exact ``percentile``).
+    hours; they are computed by distributed ranking, so a hub holding most
+    of the rows is still spread over many tasks.
     """
     rows = turnaround_hours(shipments)
-    return rows.groupBy("hub").agg(
-        F.count(F.lit(1)).alias("shipments"),
-        F.avg("hours").alias("mean_hours"),
-        F.percentile("hours", F.lit(0.5)).alias("median_hours"),
-        F.percentile("hours", F.lit(0.9)).alias("p90_hours"),
+    means = rows.groupBy("hub").agg(F.avg("hours").alias("mean_hours"))
+    quantiles = exact_percentiles(rows, "hub", "hours", [0.5, 0.9], ["median_hours", "p90_hours"])
+    return quantiles.join(means, "hub").select(
+        "hub", F.col("n").alias("shipments"), "mean_hours", "median_hours", "p90_hours"
     )
 
 
@@ -181,7 +182,8 @@ def run_request_audit(requests: DataFrame, hubs: DataFrame, start: date, end: da
 def pickup_to_dispatch_lag_by_hub(shipments: DataFrame) -> DataFrame:
     """Per hub: hours from pickup to first out-for-delivery, exact mean, median and 90th percentile.
 
-    Distinct shipments with both times and dispatch not before pickup.
+    Distinct shipments with both times and dispatch not before pickup;
+    percentiles by distributed ranking as in :func:`delivery_turnaround_by_hub`.
     """
     cols = ["shipment_id", "hub", "picked_at", "first_ofd_at"]
     rows = (
@@ -195,9 +197,8 @@ def pickup_to_dispatch_lag_by_hub(shipments: DataFrame) -> DataFrame:
         )
         .withColumn("hours", seconds_between("picked_at", "first_ofd_at") / F.lit(3600.0))
     )
-    return rows.groupBy("hub").agg(
-        F.count(F.lit(1)).alias("shipments"),
-        F.avg("hours").alias("mean_hours"),
-        F.percentile("hours", F.lit(0.5)).alias("median_hours"),
-        F.percentile("hours", F.lit(0.9)).alias("p90_hours"),
+    means = rows.groupBy("hub").agg(F.avg("hours").alias("mean_hours"))
+    quantiles = exact_percentiles(rows, "hub", "hours", [0.5, 0.9], ["median_hours", "p90_hours"])
+    return quantiles.join(means, "hub").select(
+        "hub", F.col("n").alias("shipments"), "mean_hours", "median_hours", "p90_hours"
     )

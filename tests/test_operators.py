@@ -136,3 +136,24 @@ def test_json_scan_validation_and_csv_round_trip(spark, scratch_dir):
     write_csv(records.select(F.col("Status").alias("status_col"), "Delivery Hub"), out, {"status_col": "Status Label"})
     back = spark.read.option("header", True).csv(out)
     assert back.columns == ["Status Label", "Delivery Hub"] and back.count() == 2
+
+
+def test_exact_percentiles_split_a_hot_key(spark):
+    import random
+
+    import numpy as np
+
+    from lastmile.operators.quantiles import exact_percentiles
+
+    rng = random.Random(5)
+    rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)]  # one key with most rows, many ties
+    rows += [("cold", 2.5), ("cold", None), (None, 1.0), ("one", 7.0)]
+    rows += [("mid", rng.random() * 10) for _ in range(40)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r for r in exact_percentiles(df, "k", "v", [0.5, 0.9, 0.0, 1.0], ["p50", "p90", "p0", "p100"], partitions=7).collect()}
+    assert set(got) == {"hot", "cold", "one", "mid"}
+    for key in got:
+        values = np.array([v for k, v in rows if k == key and v is not None])
+        assert got[key].n == len(values)
+        for name, p in (("p50", 50), ("p90", 90), ("p0", 0), ("p100", 100)):
+            assert abs(getattr(got[key], name) - np.percentile(values, p)) < 1e-9
