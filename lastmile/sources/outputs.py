@@ -33,7 +33,13 @@ def run_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
     return f"{(base or output_root(spark)).rstrip('/')}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+# Version of the stored layout of resumable and streaming jobs.  Raise it when
+# a job's output rules or query shape change, so runs start fresh state rather
+# than resuming from progress written under the old rules.
+STATE_LAYOUT = "v1"
+
+
 def state_folder(spark: SparkSession, name: str, key: str, base: str | None = None) -> str:
     """A stable folder for the progress of a resumable job over one input."""
     safe = "".join(ch if ch.isalnum() else "_" for ch in key).strip("_")[-80:]
-    return f"{(base or output_root(spark)).rstrip('/')}/{name}/state-{safe}"
+    return f"{(base or output_root(spark)).rstrip('/')}/{name}/{STATE_LAYOUT}/state-{safe}"
