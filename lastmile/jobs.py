@@ -123,7 +123,8 @@ def dispatch_distribution_all_hubs(spark: SparkSession, tables_dir: str, day=DAY
 
 
 def dispatch_pivot(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
-    return timeofday.dispatch_pivot(dispatch_distribution(spark, tables_dir, day))
+    listed = listed_hubs(read_table(spark, tables_dir, "hubs"))
+    return timeofday.dispatch_pivot_for_day(_shipments(spark, tables_dir), day, listed, _slots(spark, tables_dir))
 
 
 def pickup_distribution(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
@@ -136,7 +137,8 @@ def pickup_distribution_all_customers(spark: SparkSession, tables_dir: str, day=
 
 
 def pickup_pivot(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
-    return timeofday.pickup_pivot(pickup_distribution(spark, tables_dir, day))
+    accounts = key_accounts(read_table(spark, tables_dir, "shippers"))
+    return timeofday.pickup_pivot_for_day(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
 
 
 def customer_share(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:

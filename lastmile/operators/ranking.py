@@ -45,7 +45,18 @@ def share_of_total(df: DataFrame, measure: str, partition_by: Sequence[str] = ()
 
 def sort_by_measure(df: DataFrame, measure: str, tie_break: Sequence) -> DataFrame:
     """Descending by ``measure``, ties by ``tie_break`` ascending."""
-    return df.orderBy(F.col(measure).desc(), *tie_break)
+    return sorted_report(df, F.col(measure).desc(), *tie_break)
+
+
+def sorted_report(df: DataFrame, *order) -> DataFrame:
+    """A small report in display order.
+
+    Report outputs are bounded by dimension sizes (hubs, key accounts, the
+    drivers of one hub), so they are gathered into one partition by a plain
+    shuffle and sorted there, which spares the sampling job of a global
+    range-partitioned sort.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
 
 
 def order_by_domain(df: DataFrame, col: str, labels: Sequence[str], name: str = "label_order") -> DataFrame:

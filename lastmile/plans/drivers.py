@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lastmile import config
 from lastmile.functions.dates import on_day
 from lastmile.functions.labels import percent_truncated
-from lastmile.operators.ranking import top_n_per_group
+from lastmile.operators.ranking import sorted_report, top_n_per_group
 from lastmile.operators.totals import append_grand_total, append_group_totals
 
 DRIVER_COUNTS = ["total_orders", "delivered", "unable", "returned", "out_on_road"]
@@ -67,7 +67,8 @@ def driver_rows(delivered_rows: DataFrame, out_counts: DataFrame, keys: Sequence
 def _labelled(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     out = df.withColumn("delivered_pct", percent_truncated(F.col("delivered"), F.col("total_orders")))
     is_total = (F.col("driver") == config.GRAND_TOTAL) & (F.col("vehicle_model") == "")
-    return out.orderBy(*keys, is_total.asc(), "driver", "vehicle_model").select(*keys, *DRIVER_SUMMARY_COLUMNS)
+    ordered = sorted_report(out, *keys, is_total.asc(), "driver", "vehicle_model")
+    return ordered.select(*keys, *DRIVER_SUMMARY_COLUMNS)
 
 
 def driver_summary(shipments: DataFrame, day, hub) -> DataFrame:

@@ -14,6 +14,7 @@ from lastmile import config
 from lastmile.functions.dates import as_day, day_cutoff, day_start, on_day
 from lastmile.functions.labels import percent_rounded, percent_truncated, round_two_places
 from lastmile.operators.aggregate import count_rows, count_where
+from lastmile.operators.ranking import sorted_report
 from lastmile.operators.totals import append_grand_total
 from lastmile.plans.assignment import primary_hub_assignment, primary_hub_model_assignment
 
@@ -99,11 +100,8 @@ def hub_summary(shipments: DataFrame, day, cutoff_hour: int = config.BACKLOG_CUT
         "backlog",
     )
     with_total = append_grand_total(rows, {"hub": config.GRAND_TOTAL}, HUB_SUMMARY_COUNTS)
-    return (
-        with_rates(with_total)
-        .orderBy((F.col("hub") == config.GRAND_TOTAL).asc(), F.col("hub"))
-        .select(*HUB_SUMMARY_COLUMNS)
-    )
+    ordered = sorted_report(with_rates(with_total), (F.col("hub") == config.GRAND_TOTAL).asc(), F.col("hub"))
+    return ordered.select(*HUB_SUMMARY_COLUMNS)
 
 
 def vehicle_mix(shipments: DataFrame, day) -> DataFrame:
@@ -146,7 +144,7 @@ def vehicle_utilization(shipments: DataFrame, day) -> DataFrame:
     """
     delivered = count_where(shipments, ["hub"], {"delivered": outcome_conditions(day)["delivered"]})
     joined = delivered.join(vehicle_mix(shipments, day), "hub", "left")
-    return utilization_columns(joined).orderBy("hub").select(*UTILIZATION_COLUMNS)
+    return sorted_report(utilization_columns(joined), "hub").select(*UTILIZATION_COLUMNS)
 
 
 def multi_outcome_shipments(shipments: DataFrame, day) -> DataFrame:

@@ -17,7 +17,7 @@ from lastmile.config import TIME_BUCKETS, slot_column_name
 from lastmile.functions.dates import on_day
 from lastmile.operators.aggregate import pivot_wide
 from lastmile.operators.grid import cross_grid, densify, slot_hours
-from lastmile.operators.ranking import share_of_total
+from lastmile.operators.ranking import share_of_total, sorted_report
 
 SLOT_LABELS = [label for label, _, _ in TIME_BUCKETS]
 SLOT_COLUMNS = [slot_column_name(label) for label in SLOT_LABELS]
@@ -95,15 +95,44 @@ def to_wide(dist: DataFrame, key: str) -> DataFrame:
 
 
 def dispatch_pivot(dist: DataFrame) -> DataFrame:
-    """Wide dispatch table: one row per listed hub, sorted by hub."""
-    return to_wide(dist, "hub").orderBy("hub").select("hub", *SLOT_COLUMNS)
+    """Wide dispatch table from the long distribution: one row per listed hub, sorted by hub."""
+    return sorted_report(to_wide(dist, "hub"), "hub").select("hub", *SLOT_COLUMNS)
 
 
-def pickup_pivot(dist: DataFrame) -> DataFrame:
-    """Wide pickup table with a row total, largest total first (ties by customer)."""
+def _with_total(wide: DataFrame) -> DataFrame:
     total = sum((F.col(c) for c in SLOT_COLUMNS[1:]), F.col(SLOT_COLUMNS[0]))
-    wide = to_wide(dist, "customer").withColumn("total", total.cast("long"))
-    return wide.orderBy(F.col("total").desc(), F.col("customer")).select("customer", *SLOT_COLUMNS, "total")
+    return wide.withColumn("total", total.cast("long"))
+
+
+def pickup_pivot(dist: DataFrame) -> DataFrame:
+    """Wide pickup table from the long distribution, with a row total, largest first (ties by customer)."""
+    wide = _with_total(to_wide(dist, "customer"))
+    return sorted_report(wide, F.col("total").desc(), F.col("customer")).select("customer", *SLOT_COLUMNS, "total")
+
+
+def wide_counts(rows: DataFrame, key: str, ts: str, keys: DataFrame, time_slots: DataFrame) -> DataFrame:
+    """One row per key of ``keys`` and one column per configured slot, 0 where empty.
+
+    Counts are pivoted directly and joined to the key list, without building
+    the long key x slot grid first.
+    """
+    wide = pivot_wide(count_by_slot(rows, [key], ts, time_slots), key, "time_bucket", "orders", SLOT_LABELS, SLOT_COLUMNS)
+    joined = keys.select(key).join(wide, key, "left")
+    return joined.fillna(0, subset=SLOT_COLUMNS)
+
+
+def dispatch_pivot_for_day(shipments: DataFrame, day, hubs: DataFrame, time_slots: DataFrame) -> DataFrame:
+    """Wide first-dispatch table of ``day`` for the listed hubs, sorted by hub."""
+    rows = shipments.where(on_day("first_ofd_at", day)).join(hubs.select("hub"), "hub", "left_semi")
+    wide = wide_counts(rows, "hub", "first_ofd_at", hubs, time_slots)
+    return sorted_report(wide, "hub").select("hub", *SLOT_COLUMNS)
+
+
+def pickup_pivot_for_day(shipments: DataFrame, day, customers: DataFrame, time_slots: DataFrame) -> DataFrame:
+    """Wide pickup table of ``day`` for the listed customers, with totals, largest first."""
+    rows = shipments.where(on_day("picked_at", day)).join(customers.select("customer"), "customer", "left_semi")
+    wide = _with_total(wide_counts(rows, "customer", "picked_at", customers, time_slots))
+    return sorted_report(wide, F.col("total").desc(), F.col("customer")).select("customer", *SLOT_COLUMNS, "total")
 
 
 def csv_header_names() -> dict[str, str]:
@@ -114,20 +143,16 @@ def csv_header_names() -> dict[str, str]:
 def customer_share(dist: DataFrame) -> DataFrame:
     """(customer, orders, share): pickups per listed customer and share of all listed pickups."""
     totals = dist.groupBy("customer").agg(F.sum("orders").cast("long").alias("orders"))
-    return (
-        share_of_total(totals, "orders")
-        .orderBy(F.col("orders").desc(), F.col("customer"))
-        .select("customer", "orders", "share")
+    return sorted_report(share_of_total(totals, "orders"), F.col("orders").desc(), F.col("customer")).select(
+        "customer", "orders", "share"
     )
 
 
 def peak_buckets(dist: DataFrame) -> DataFrame:
     """(time_bucket, bucket_order, orders, share): slots by listed-customer pickups, busiest first."""
     totals = dist.groupBy("time_bucket", "bucket_order").agg(F.sum("orders").cast("long").alias("orders"))
-    return (
-        share_of_total(totals, "orders")
-        .orderBy(F.col("orders").desc(), F.col("bucket_order"))
-        .select("time_bucket", F.col("bucket_order").cast("int").alias("bucket_order"), "orders", "share")
+    return sorted_report(share_of_total(totals, "orders"), F.col("orders").desc(), F.col("bucket_order")).select(
+        "time_bucket", F.col("bucket_order").cast("int").alias("bucket_order"), "orders", "share"
     )
 
 
