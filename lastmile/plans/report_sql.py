@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, as plain DuckDB-compatible queries.
+"""Each report stated as one SQL statement, in DuckDB-compatible SQL.
 
 Each ``sql/<report>.sql`` file states what a report returns, directly from
 its definition, over views named after the tables (shipments, hubs,
@@ -34,6 +34,6 @@ def report_sql(name: str, **params) -> str:
     return Template((SQL_DIR / f"{name}.sql").read_text()).substitute(values)
 
 
-def oracle_queries(**params) -> dict[str, str]:
-    """All reports that have reference SQL, by name."""
+def report_statements(**params) -> dict[str, str]:
+    """The SQL statement of every report that has one, by report name."""
     return {p.stem: report_sql(p.stem, **params) for p in sorted(SQL_DIR.glob("*.sql"))}
