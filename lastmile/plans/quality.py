@@ -100,16 +100,21 @@ def unlisted_hub_activity(shipments: DataFrame, hubs: DataFrame) -> DataFrame:
 def customer_name_variants(shipments: DataFrame, shippers: DataFrame) -> DataFrame:
     """Customer texts matching a shipper name only after normalising Unicode, case and spaces.
 
-    Rows are first counted per distinct customer text, so the Python
-    normalisation runs once per distinct name rather than once per row.
+    A customer qualifies when it equals no shipper name exactly and its
+    normalised form equals that of exactly one shipper.  Rows are first
+    counted per distinct customer text, so the Python normalisation runs once
+    per distinct name rather than once per row.
     """
-    names = shippers.where(F.col("shipper_name").isNotNull()).select("shipper_name").distinct()
-    norm_names = names.withColumn("_norm", normalize_name(F.col("shipper_name")))
-    unique_norm = (
-        norm_names.groupBy("_norm")
-        .agg(F.count(F.lit(1)).alias("_matches"), F.min("shipper_name").alias("shipper_name"))
-        .where(F.col("_matches") == 1)
-        .drop("_matches")
+    named = shippers.where(F.col("shipper_name").isNotNull()).select("shipper_name")
+    names = named.distinct()
+    per_norm = (
+        named.groupBy("shipper_name")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_norm", normalize_name(F.col("shipper_name")))
+        .groupBy("_norm")
+        .agg(F.sum("_rows").alias("_shippers"), F.min("shipper_name").alias("shipper_name"))
+        .where(F.col("_shippers") == 1)
+        .drop("_shippers")
     )
     customers = (
         shipments.where(F.col("customer").isNotNull())
@@ -118,7 +123,7 @@ def customer_name_variants(shipments: DataFrame, shippers: DataFrame) -> DataFra
         .join(names.withColumnRenamed("shipper_name", "customer"), "customer", "left_anti")
         .withColumn("_norm", normalize_name(F.col("customer")))
     )
-    return customers.join(unique_norm, "_norm").select("customer", "shipper_name", "rows")
+    return customers.join(per_norm, "_norm").select("customer", "shipper_name", "rows")
 
 
 def delivery_turnaround_by_hub(shipments: DataFrame) -> DataFrame:
