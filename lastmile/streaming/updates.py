@@ -42,9 +42,12 @@ def latest_status_stream(updates: DataFrame) -> DataFrame:
     return updates.groupBy("shipment_id").agg(F.max_by(payload, winner_order()).alias("_w"))
 
 
-def stream_latest_status(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+def stream_latest_status(
+    spark: SparkSession, tables_dir: str, state_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep each shipment's latest state current; returns the current table (deletes applied)."""
-    query = _run(latest_status_stream(stream_table(spark, tables_dir, "shipment_updates")), state_dir)
+    updates = stream_table(spark, tables_dir, "shipment_updates", files_per_trigger)
+    query = _run(latest_status_stream(updates), state_dir)
     run_until_caught_up(query)
     log = spark.read.parquet(f"{state_dir}/log")
     current = log.groupBy("shipment_id").agg(
@@ -81,9 +84,11 @@ def count_distinct_shipments(facts: DataFrame, keys: Sequence[str], measures: di
     return unique.groupBy(*keys).agg(F.count(F.lit(1)).alias("shipments"))
 
 
-def stream_hub_outcome_counts(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+def stream_hub_outcome_counts(
+    spark: SparkSession, tables_dir: str, state_dir: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Per hub and date: distinct shipments dispatched, delivered and failed."""
-    facts = hub_outcome_facts(stream_table(spark, tables_dir, "shipment_updates"))
+    facts = hub_outcome_facts(stream_table(spark, tables_dir, "shipment_updates", files_per_trigger))
     counts = count_distinct_shipments(
         facts, ["hub", "activity_date"], {"dispatched": "dispatched", "delivered": "delivered", "unable": "unable"}
     )

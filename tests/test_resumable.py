@@ -91,3 +91,33 @@ def test_streaming_ingest_restarts_without_duplicates(spark, sf0001, scratch_dir
     quarantine = spark.read.parquet(os.path.join(state, "quarantine"))
     assert canonical(typed.collect()) == canonical(typed_rows(decode_feed(feed)).collect())
     assert quarantine.count() == feed_plans.feed_quarantine(feed).count()
+
+
+def test_change_stream_jobs_over_many_batches_and_a_restart(spark, sf0001, scratch_dir):
+    from lastmile.plans.report_sql import report_statements
+    from lastmile.streaming.updates import stream_hub_outcome_counts, stream_latest_status
+
+    from compare import assert_same
+
+    updates = read_table(spark, sf0001, "shipment_updates")
+    tables = os.path.join(scratch_dir, "tables")
+    target = os.path.join(tables, "shipment_updates.parquet")
+    # Arrival order: the earliest-received half first, in several files, then the rest.
+    cut = updates.approxQuantile("update_id", [0.5], 0.0)[0]
+    updates.where(F.col("update_id") <= cut).repartition(4).write.parquet(target)
+
+    status_state = os.path.join(scratch_dir, "latest")
+    counts_state = os.path.join(scratch_dir, "counts")
+    stream_latest_status(spark, tables, status_state, files_per_trigger=1)
+    stream_hub_outcome_counts(spark, tables, counts_state, files_per_trigger=1)
+
+    later = updates.where(F.col("update_id") > cut)
+    later.repartition(3).write.mode("append").parquet(target)
+    updates.limit(50).write.mode("append").parquet(target)  # a repeated delivery of old records
+    latest = stream_latest_status(spark, tables, status_state, files_per_trigger=2)
+    counts = stream_hub_outcome_counts(spark, tables, counts_state, files_per_trigger=2)
+
+    # The SQL statements of the final results, over the original table.
+    sql = report_statements()
+    assert_same(latest, sf0001, sql["stream_latest_status"])
+    assert_same(counts, sf0001, sql["stream_hub_outcome_counts"])
