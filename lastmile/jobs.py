@@ -18,6 +18,7 @@ from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models,
 from lastmile.plans import changes as change_plans
 from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
+from lastmile.sources.files import write_csv
 from lastmile.sources.feed import decode_parsed, parse_bodies, quarantine_rows, typed_rows
 from lastmile.sources.outputs import run_folder, state_folder
 from lastmile.streaming import feed as feed_stream
@@ -122,9 +123,15 @@ def dispatch_distribution_all_hubs(spark: SparkSession, tables_dir: str, day=DAY
     return timeofday.dispatch_distribution_all_hubs(_shipments(spark, tables_dir), day, _slots(spark, tables_dir))
 
 
-def dispatch_pivot(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+def dispatch_pivot(
+    spark: SparkSession, tables_dir: str, day=DAY, write: bool = True, csv_dir: str | None = None
+) -> DataFrame:
+    """Wide first-dispatch table of the listed hubs, also exported as CSV with clock-label headers."""
     listed = listed_hubs(read_table(spark, tables_dir, "hubs"))
-    return timeofday.dispatch_pivot_for_day(_shipments(spark, tables_dir), day, listed, _slots(spark, tables_dir))
+    table = timeofday.dispatch_pivot_for_day(_shipments(spark, tables_dir), day, listed, _slots(spark, tables_dir))
+    if write:
+        write_csv(table, csv_dir or run_folder(spark, "dispatch_pivot"), timeofday.csv_header_names())
+    return table
 
 
 def pickup_distribution(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
@@ -136,9 +143,15 @@ def pickup_distribution_all_customers(spark: SparkSession, tables_dir: str, day=
     return timeofday.pickup_distribution_all_customers(_shipments(spark, tables_dir), day, _slots(spark, tables_dir))
 
 
-def pickup_pivot(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+def pickup_pivot(
+    spark: SparkSession, tables_dir: str, day=DAY, write: bool = True, csv_dir: str | None = None
+) -> DataFrame:
+    """Wide pickup table of the key accounts, also exported as CSV with clock-label headers."""
     accounts = key_accounts(read_table(spark, tables_dir, "shippers"))
-    return timeofday.pickup_pivot_for_day(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
+    table = timeofday.pickup_pivot_for_day(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
+    if write:
+        write_csv(table, csv_dir or run_folder(spark, "pickup_pivot"), timeofday.csv_header_names())
+    return table
 
 
 def customer_share(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:

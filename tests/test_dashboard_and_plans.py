@@ -73,3 +73,15 @@ def test_history_scorecard_reads_shipments_in_two_passes(spark, sf0001):
     ships = read_table(spark, sf0001, "shipments")
     plan = _plan(history.hub_summary_by_day(ships, config.ACTIVITY_START, config.ACTIVITY_END))
     assert len(_shipment_scans(plan)) == 2
+
+
+def test_pivot_jobs_export_csv_in_report_order(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, "pickup_csv")
+    table = jobs.pickup_pivot(spark, sf0001, csv_dir=out)
+    with open(glob.glob(os.path.join(out, "*.csv"))[0], newline="", encoding="utf-8") as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == ["customer", *SLOT_LABELS, "total"]
+    expected = [tuple(str(v) for v in r) for r in table.collect()]
+    assert [tuple(line) for line in lines[1:]] == expected
+    totals = [int(line[-1]) for line in lines[1:]]
+    assert totals == sorted(totals, reverse=True)
