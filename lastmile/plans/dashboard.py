@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.plans import drivers, hubs, timeofday
-from lastmile.plans.ledger import Ledger, chunks, new_batch_id
+from lastmile.plans.ledger import Ledger, new_batch_id
 from lastmile.plans.quality import run_request_audit
 from lastmile.sources.files import write_csv
 
@@ -66,28 +66,36 @@ def dashboard_backfill(
     state_dir: str,
     start: date,
     end: date,
-    pairs_per_batch: int = 40,
+    days_per_batch: int = 7,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Driver summaries for every runnable (report_date, hub) request, resumable.
 
     Requests are classified as in the request audit; each distinct runnable
-    pair is computed once, in batches (one Spark job per batch covers all its
-    pairs), and recorded in the ledger.  Rejected requests are written to
-    ``<state_dir>/rejected``.  Returns every committed summary row.
+    pair is computed once and recorded in the ledger.  Pending pairs are
+    batched by windows of ``days_per_batch`` consecutive report dates, so one
+    Spark job covers all pairs of its window and its scan is limited to those
+    days.  Rejected requests are written to ``<state_dir>/rejected``.
+    Returns every committed summary row.
     """
     audit = run_request_audit(requests, hub_list, start, end)
     ledger = Ledger(spark, state_dir, "report_date date, hub string")
     runnable = audit.where(F.col("outcome") == "run").select("report_date", "hub").distinct()
     pending = runnable.join(ledger.done(), ["report_date", "hub"], "left_anti").orderBy("report_date", "hub")
+    # Only the pending request keys (bounded by the request table) reach the driver.
     pending_pairs = [(row.report_date, row.hub) for row in pending.collect()]
+    windows: dict[int, list] = {}
+    for report_date, hub in pending_pairs:
+        windows.setdefault((report_date - start).days // days_per_batch, []).append((report_date, hub))
     ran_any = False
-    for n, batch in enumerate(chunks(pending_pairs, pairs_per_batch)):
+    for n, window in enumerate(sorted(windows)):
         if max_batches is not None and n >= max_batches:
             break
+        batch = windows[window]
         batch_id = new_batch_id()
         pairs = spark.createDataFrame(batch, "report_date date, hub string")
-        summary = drivers.driver_summary_for_requests(shipments, pairs)
+        bounds = (min(d for d, _ in batch), max(d for d, _ in batch))
+        summary = drivers.driver_summary_for_requests(shipments, pairs, bounds)
         summary.write.mode("errorifexists").parquet(f"{state_dir}/summaries/batch_id={batch_id}")
         ledger.commit(pairs, batch_id)
         ran_any = True

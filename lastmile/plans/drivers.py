@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import config
-from lastmile.functions.dates import on_day
+from lastmile.functions.dates import day_start, next_day_start, on_day
 from lastmile.functions.labels import percent_truncated
 from lastmile.operators.ranking import sorted_report, top_n_per_group
 from lastmile.operators.totals import append_grand_total, append_group_totals
@@ -81,24 +81,31 @@ def driver_summary(shipments: DataFrame, day, hub) -> DataFrame:
     return _labelled(with_total, [])
 
 
-def driver_summary_for_requests(shipments: DataFrame, requests: DataFrame) -> DataFrame:
+def driver_summary_for_requests(shipments: DataFrame, requests: DataFrame, date_bounds=None) -> DataFrame:
     """Driver summaries for many (report_date, hub) pairs in one job.
 
     ``requests`` holds distinct (report_date, hub) pairs.  Each pair gets its
     driver rows and its own 'Grand Total' (zeros when nothing was delivered),
     computed together: shipments are keyed by the date of the relevant event
     and semi-joined to the requested pairs, so the table is scanned once for
-    any number of requests.
+    any number of requests.  ``date_bounds`` (first, last report date), when
+    the caller knows them, are pushed into the scan as a literal range;
+    otherwise the earliest requested day is pushed as a scalar subquery.
     """
     pairs = requests.select(F.col("report_date").cast("date").alias("report_date"), "hub").distinct()
-    # The earliest requested day, as one scalar subquery that the scan can
-    # push down: history before it is skipped at the source.  (A second bound
-    # would be merged with this one into a single struct-valued subquery,
-    # which is no longer pushable.)
-    first = pairs.select(F.min("report_date").cast("timestamp_ntz")).scalar()
+    if date_bounds is not None:
+        first, last = date_bounds
+        lower, upper = day_start(first), next_day_start(last)
+    else:
+        # One scalar subquery, which the scan can push down.  (A second bound
+        # would be merged with it into one struct-valued subquery, which is no
+        # longer pushable.)
+        lower = pairs.select(F.min("report_date").cast("timestamp_ntz")).scalar()
+        upper = None
 
     def requested(ts: str) -> DataFrame:
-        keyed = shipments.where(F.col(ts) >= first).withColumn("report_date", F.to_date(ts))
+        cond = F.col(ts) >= lower if upper is None else (F.col(ts) >= lower) & (F.col(ts) < upper)
+        keyed = shipments.where(cond).withColumn("report_date", F.to_date(ts))
         return keyed.join(pairs, ["report_date", "hub"], "left_semi")
 
     delivered_rows = requested("delivered_at")

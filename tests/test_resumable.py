@@ -53,17 +53,17 @@ def test_backfill_resumes_without_redoing(spark, sf0001, scratch_dir):
     state = os.path.join(scratch_dir, "backfill")
     args = (spark, shipments, requests, hubs, state, config.ACTIVITY_START, config.ACTIVITY_END)
 
-    partial = dashboard_backfill(*args, pairs_per_batch=10, max_batches=1)
-    done_pairs = partial.select("report_date", "hub").distinct().count()
-    assert done_pairs == 10
+    partial = dashboard_backfill(*args, days_per_batch=5, max_batches=1)
+    done_dates = [r[0] for r in partial.select("report_date").distinct().collect()]
+    assert done_dates and max(done_dates) < config.ACTIVITY_START.replace(day=6)
 
-    complete = dashboard_backfill(*args, pairs_per_batch=10)
+    complete = dashboard_backfill(*args, days_per_batch=5)
     ledger = Ledger(spark, state, "report_date date, hub string").done()
     assert ledger.count() == ledger.select("report_date", "hub").distinct().count()
     totals = complete.where(F.col("driver") == "Grand Total")
     assert totals.count() == totals.select("report_date", "hub").distinct().count() == ledger.count()
 
-    rerun = dashboard_backfill(*args, pairs_per_batch=10)
+    rerun = dashboard_backfill(*args, days_per_batch=5)
     assert canonical(rerun.collect()) == canonical(complete.collect())
 
 
