@@ -63,3 +63,11 @@ def assert_same(spark_df, tables_dir: str, sql: str) -> None:
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     diff = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def assert_rows_close(got_rows, want_rows) -> None:
+    """Same multiset of rows; doubles equal up to summation-order noise."""
+    got, want = canonical(got_rows), canonical(want_rows)
+    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
+    diff = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
