@@ -68,8 +68,23 @@ def on_day(ts, day) -> Column:
     return (ts >= day_start(day)) & (ts < next_day_start(day))
 
 
+def _second_of_day(ts: Column) -> Column:
+    return (
+        F.hour(ts).cast("decimal(18,6)") * 3600
+        + F.minute(ts).cast("decimal(18,6)") * 60
+        + F.date_part(F.lit("SECOND"), ts).cast("decimal(18,6)")
+    )
+
+
 def seconds_between(start, end) -> Column:
-    """Seconds from ``start`` to ``end`` as double (wall clock, no time zone involved)."""
+    """Seconds from ``start`` to ``end`` as double, on the wall clock.
+
+    Built from calendar fields (whole days between the dates plus the change
+    in second of day, in exact decimals), so no time zone is consulted:
+    timestamp arithmetic on TIMESTAMP_NTZ would otherwise pass through the
+    session zone and shift wall-clock times that fall in a daylight-saving gap.
+    """
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1_000_000.0)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("decimal(18,6)")
+    return (days * 86400 + _second_of_day(end) - _second_of_day(start)).cast("double")

@@ -17,6 +17,17 @@ REPORTS = [
     "update_lag_by_hub",
     "snapshot_as_of",
     "feed_quarantine",
+    "ingest_shipment_feed",
+    "hub_backlog_by_day",
+    "vehicle_utilization_by_day",
+    "driver_daily_activity",
+    "merge_shipment_updates",
+    "pickup_to_dispatch_lag_by_hub",
+    "approx_turnaround_quantiles",
+    "dispatch_volume_forecast",
+    "event_time_buckets",
+    "driver_first_attempt_rate",
+    "hub_backlog_aging",
 ]
 
 
