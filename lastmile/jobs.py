@@ -268,7 +268,7 @@ def ingest_shipment_feed(spark: SparkSession, tables_dir: str, write: bool = Tru
     if not write:
         return feed_plans.ingest_shipment_feed(feed)
     path = out_dir or run_folder(spark, "ingest_shipment_feed")
-    parsed = parse_bodies(feed).persist()
+    parsed = parse_bodies(feed, with_keys=True).persist()
     try:
         decoded = decode_parsed(parsed)
         typed_rows(decoded).write.mode("errorifexists").parquet(f"{path}/typed")

@@ -31,7 +31,7 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
 
 def validate_shipment_feed(feed: DataFrame) -> DataFrame:
     """Per export: records, unreadable and strict-time failures, and required keys it lacks."""
-    return validate_parsed(parse_bodies(feed))
+    return validate_parsed(parse_bodies(feed, with_keys=True))
 
 
 def validate_parsed(parsed: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def validate_parsed(parsed: DataFrame) -> DataFrame:
 
 def timestamp_parse_audit(feed: DataFrame) -> DataFrame:
     """Per time key: absent, JSON null, empty, valid and unparseable values over JSON records."""
-    parsed = parse_bodies(feed).where(F.col("is_object"))
+    parsed = parse_bodies(feed, with_keys=True).where(F.col("is_object"))
     cells = F.array(
         *[
             F.struct(

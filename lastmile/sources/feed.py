@@ -61,6 +61,8 @@ REQUIRED_KEYS = (
 RECORD_SCHEMA = StructType(
     [StructField(k, StringType(), True) for k in (*ID_KEYS, *TEXT_KEYS, *TIME_KEYS)]
 )
+# The same record with a field that receives the text of a body that is not a JSON object.
+_PARSE_SCHEMA = StructType([*RECORD_SCHEMA.fields, StructField("_unreadable", StringType(), True)])
 
 FEED_META = ["feed_row_id", "export_id", "record_no", "exported_at", "source_file"]
 TYPED_COLUMNS = [
@@ -78,19 +80,22 @@ def _raw(key: str) -> Column:
     return F.col("_r").getField(key)
 
 
-def parse_bodies(feed: DataFrame) -> DataFrame:
-    """Distinct feed rows with the parsed record ``_r``, its keys ``_keys`` and ``is_object``.
+def parse_bodies(feed: DataFrame, with_keys: bool = False) -> DataFrame:
+    """Distinct feed rows with the parsed record ``_r`` and ``is_object``.
 
-    Copies of a row repeat every column, so they parse identically; they are
-    dropped after parsing, which shuffles the parsed fields rather than the
-    raw bodies (some of which carry long free-text remarks).
+    Each body is parsed once; a body that is not a JSON object comes back
+    with its text in the record's ``_unreadable`` field.  ``with_keys`` adds
+    ``_keys``, the keys present in the object (telling an absent key from a
+    JSON null), which costs a second pass over the text and is needed only
+    by the key checks.  Copies of a row repeat every column, so they parse
+    identically; they are dropped after parsing, which shuffles the parsed
+    fields rather than the raw bodies (some carry long free-text remarks).
     """
-    parsed = feed.select(
-        *[c for c in feed.columns if c != "body"],
-        F.json_object_keys("body").alias("_keys"),
-        F.from_json("body", RECORD_SCHEMA).alias("_r"),
-    ).withColumn("is_object", F.col("_keys").isNotNull())
-    return parsed.dropDuplicates(["feed_row_id"])
+    record = F.from_json("body", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_unreadable"})
+    extra = [F.json_object_keys("body").alias("_keys")] if with_keys else []
+    parsed = feed.select(*[c for c in feed.columns if c != "body"], record.alias("_r"), *extra)
+    is_object = F.col("_r").isNotNull() & F.col("_r._unreadable").isNull()
+    return parsed.withColumn("is_object", is_object).dropDuplicates(["feed_row_id"])
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:
