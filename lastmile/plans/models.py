@@ -81,13 +81,34 @@ def train_failure_model(features: DataFrame) -> PipelineModel:
     return failure_pipeline().fit(features.where(F.col("finished")))
 
 
-def held_out_auc(features: DataFrame, test_fraction: float = 0.3, seed: int = 7) -> float:
-    """Area under ROC on a held-out split of finished shipments."""
+def held_out_metrics(features: DataFrame, test_fraction: float = 0.3, seed: int = 7) -> dict[str, float]:
+    """Fit on a split of finished shipments and measure the held-out part.
+
+    Returns the area under ROC, the model's log-loss, the log-loss of the
+    constant base-rate predictor, the mean predicted risk and the observed
+    failure rate, all on the held-out rows (a handful of scalars).
+    """
     finished = features.where(F.col("finished"))
     train, test = finished.randomSplit([1 - test_fraction, test_fraction], seed)
     model = failure_pipeline().fit(train)
+    scored = model.transform(test).withColumn("_p", vector_to_array("probability")[1])
+    base_rate = train.agg(F.avg("failed_first")).first()[0]
+    eps = F.lit(1e-12)
+
+    def log_loss(p):
+        return -F.avg(
+            F.col("failed_first") * F.log(F.greatest(p, eps))
+            + (F.lit(1.0) - F.col("failed_first")) * F.log(F.greatest(F.lit(1.0) - p, eps))
+        )
+
+    row = scored.agg(
+        log_loss(F.col("_p")).alias("model_log_loss"),
+        log_loss(F.lit(base_rate)).alias("base_log_loss"),
+        F.avg("_p").alias("mean_predicted"),
+        F.avg("failed_first").alias("observed_rate"),
+    ).first()
     evaluator = BinaryClassificationEvaluator(labelCol="failed_first", rawPredictionCol="rawPrediction")
-    return evaluator.evaluate(model.transform(test))
+    return {"auc": evaluator.evaluate(scored), **row.asDict()}
 
 
 def failed_attempt_scores(shipments: DataFrame) -> DataFrame:
