@@ -25,6 +25,11 @@ def as_day(day) -> Column:
     return F.lit(day)
 
 
+def as_day_value(day) -> date:
+    """A literal report day (``date`` or ISO text) as a ``date``."""
+    return date.fromisoformat(day) if isinstance(day, str) else day
+
+
 def _ntz_literal(day: date, hour: int = 0) -> Column:
     return F.expr(f"TIMESTAMP_NTZ'{day.isoformat()} {hour:02d}:00:00'")
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import config
-from lastmile.functions.dates import day_start, next_day_start, on_day
+from lastmile.functions.dates import as_day, as_day_value, day_start, next_day_start, on_day
 from lastmile.functions.labels import percent_truncated
 from lastmile.operators.ranking import sorted_report, top_n_per_group
 from lastmile.operators.totals import append_grand_total, append_group_totals
@@ -121,8 +121,9 @@ def driver_summary_for_requests(shipments: DataFrame, requests: DataFrame, date_
 def driver_summary_all_hubs(shipments: DataFrame, day) -> DataFrame:
     """The driver summary of every non-NULL hub of the table for ``day``, each with its total."""
     hubs = shipments.where(F.col("hub").isNotNull()).select("hub").distinct()
-    pairs = hubs.select(F.lit(day).cast("date").alias("report_date"), "hub") if not isinstance(day, Column) else hubs.select(day.cast("date").alias("report_date"), "hub")
-    return driver_summary_for_requests(shipments, pairs).drop("report_date")
+    pairs = hubs.select(as_day(day).alias("report_date"), "hub")
+    bounds = None if isinstance(day, Column) else (as_day_value(day), as_day_value(day))
+    return driver_summary_for_requests(shipments, pairs, bounds).drop("report_date")
 
 
 def driver_leaderboard(shipments: DataFrame, day, top_n: int = 10) -> DataFrame:
