@@ -31,6 +31,16 @@ def test_daily_dashboard_writes_all_reports(spark, sf0001, scratch_dir):
     with open(part[0], newline="", encoding="utf-8") as fh:
         header = next(csv.reader(fh))
     assert header == ["hub", *SLOT_LABELS]
+    # Round trip: every written table equals the report computed on its own.
+    from compare import assert_rows_close
+
+    for name in ("driver_summary", "hub_summary", "vehicle_utilization", "dispatch_distribution", "dispatch_pivot",
+                 "pickup_distribution", "pickup_pivot", "customer_share", "peak_buckets"):
+        kwargs = {"write": False} if name.endswith("_pivot") else {}
+        direct = getattr(jobs, name)(spark, sf0001, **kwargs)
+        stored = spark.read.parquet(written[name].path)
+        assert stored.columns == direct.columns
+        assert_rows_close(stored.collect(), direct.collect())
 
 
 @pytest.mark.parametrize(
