@@ -27,15 +27,25 @@ def daily_dashboard(
 ) -> DataFrame:
     """Build and write every report of one dashboard day under ``out_dir``.
 
-    Tables are Parquet; the two wide time-of-day tables are also exported as
-    CSV with clock labels in the header.  Returns (report, path, rows).
+    The shipments table is scanned once: the rows any report of the day can
+    count (an event on the day, or waiting as backlog) and the list of hubs
+    are written to ``out_dir/_day_slice`` and ``out_dir/_hubs``, and every
+    report is computed from them.  Tables are Parquet; the two wide
+    time-of-day tables are also exported as CSV with clock labels in the
+    header.  Returns (report, path, rows).
     """
-    dispatch = timeofday.dispatch_distribution(shipments, day, listed_hubs, time_slots)
-    pickups = timeofday.pickup_distribution(shipments, day, customers, time_slots)
+    shipments.where(hubs.day_touch(day)).write.mode("errorifexists").parquet(f"{out_dir}/_day_slice")
+    shipments.where(F.col("hub").isNotNull()).select("hub").distinct().write.mode("errorifexists").parquet(
+        f"{out_dir}/_hubs"
+    )
+    day_rows = spark.read.parquet(f"{out_dir}/_day_slice")
+    hub_list = spark.read.parquet(f"{out_dir}/_hubs")
+    dispatch = timeofday.dispatch_distribution(day_rows, day, listed_hubs, time_slots)
+    pickups = timeofday.pickup_distribution(day_rows, day, customers, time_slots)
     reports = {
-        "driver_summary": drivers.driver_summary(shipments, day, hub),
-        "hub_summary": hubs.hub_summary(shipments, day),
-        "vehicle_utilization": hubs.vehicle_utilization(shipments, day),
+        "driver_summary": drivers.driver_summary(day_rows, day, hub),
+        "hub_summary": hubs.hub_summary(day_rows, day, hub_list=hub_list),
+        "vehicle_utilization": hubs.vehicle_utilization(day_rows, day, hub_list=hub_list),
         "dispatch_distribution": dispatch,
         "dispatch_pivot": timeofday.dispatch_pivot(dispatch),
         "pickup_distribution": pickups,

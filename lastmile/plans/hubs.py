@@ -77,17 +77,35 @@ def with_rates(df: DataFrame) -> DataFrame:
     )
 
 
-def hub_summary(shipments: DataFrame, day, cutoff_hour: int = config.BACKLOG_CUTOFF_HOUR) -> DataFrame:
+def day_touch(day, cutoff_hour: int = config.BACKLOG_CUTOFF_HOUR) -> Column:
+    """Rows any report of ``day`` can count: an event on the day, or waiting as backlog."""
+    touched = None
+    for ts in ("picked_at", "first_ofd_at", "latest_ofd_at", "delivered_at", "unable_at", "returned_at"):
+        touched = on_day(ts, day) if touched is None else touched | on_day(ts, day)
+    return touched | backlog_condition(day, cutoff_hour)
+
+
+def _over_hubs(counts: DataFrame, hub_list: DataFrame | None, zero: list[str]) -> DataFrame:
+    """Counts keyed by hub, extended to every hub of ``hub_list`` (zeros) when one is given."""
+    if hub_list is None:
+        return counts
+    return hub_list.select("hub").join(counts, "hub", "left").fillna(0, subset=zero)
+
+
+def hub_summary(
+    shipments: DataFrame, day, cutoff_hour: int = config.BACKLOG_CUTOFF_HOUR, hub_list: DataFrame | None = None
+) -> DataFrame:
     """Per-hub scorecard for ``day`` plus a 'Grand Total' row.
 
-    One row for every non-NULL hub in the input, active or not.  The four
-    outcomes and the backlog come from one pass with conditional counts; the
-    vehicles come from the primary-hub assignment.  A shipment can count in
-    several outcomes, and total_orders adds them up.
+    One row for every non-NULL hub in the input, active or not (or in
+    ``hub_list`` when the input is only the day's slice).  The four outcomes
+    and the backlog come from one pass with conditional counts; the vehicles
+    come from the primary-hub assignment.  A shipment can count in several
+    outcomes, and total_orders adds them up.
     """
     conds = outcome_conditions(day)
     conds["backlog"] = backlog_condition(day, cutoff_hour)
-    counts = count_where(shipments, ["hub"], conds)
+    counts = _over_hubs(count_where(shipments, ["hub"], conds), hub_list, list(conds))
     vehicles = vehicles_per_hub(shipments, day)
     rows = counts.join(vehicles, "hub", "left").select(
         "hub",
@@ -134,7 +152,7 @@ def utilization_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_utilization(shipments: DataFrame, day) -> DataFrame:
+def vehicle_utilization(shipments: DataFrame, day, hub_list: DataFrame | None = None) -> DataFrame:
     """Per hub: bikes, autos, their shares and deliveries per vehicle; no total row.
 
     Every non-NULL hub of the input appears.  A hub with neither bikes nor
@@ -143,6 +161,7 @@ def vehicle_utilization(shipments: DataFrame, day) -> DataFrame:
     vehicles, so deliveries of drivers that are neither kind still count.
     """
     delivered = count_where(shipments, ["hub"], {"delivered": outcome_conditions(day)["delivered"]})
+    delivered = _over_hubs(delivered, hub_list, ["delivered"])
     joined = delivered.join(vehicle_mix(shipments, day), "hub", "left")
     return sorted_report(utilization_columns(joined), "hub").select(*UTILIZATION_COLUMNS)
 
