@@ -18,7 +18,7 @@ from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models,
 from lastmile.plans import changes as change_plans
 from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
-from lastmile.sources.files import write_csv
+from lastmile.sources.files import validate_input, write_csv
 from lastmile.sources.feed import decode_parsed, parse_bodies, quarantine_rows, typed_rows
 from lastmile.sources.outputs import run_folder, state_folder
 from lastmile.streaming import feed as feed_stream
@@ -27,20 +27,39 @@ from lastmile.sources.tables import dashboard_hub, key_accounts, listed_hubs, re
 
 DAY = config.DEFAULT_REPORT_DAY
 
+# Columns each input table must have for the reports that read it.
+REQUIRED_COLUMNS = {
+    "shipments": [
+        "shipment_id", "status", "hub", "driver", "vehicle_model", "customer", "picked_at", "first_ofd_at",
+        "latest_ofd_at", "delivered_at", "unable_at", "returned_at", "last_attempted_at",
+    ],
+    "hubs": ["hub_name", "on_dashboard", "dashboard_rank"],
+    "shippers": ["shipper_name", "key_account"],
+    "time_slots": ["bucket_order", "time_bucket", "start_hour", "end_hour"],
+    "run_requests": ["request_id", "report_date", "hub", "requested_at"],
+    "shipment_updates": ["update_id", "shipment_id", "change_type", "updated_at", "received_at", "status", "hub"],
+    "shipment_feed": ["feed_row_id", "export_id", "record_no", "exported_at", "body"],
+}
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one input table and check its columns (schema only, no Spark job)."""
+    return validate_input(read_table(spark, tables_dir, name), REQUIRED_COLUMNS.get(name, []))
+
 
 def _shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "shipments")
+    return _table(spark, tables_dir, "shipments")
 
 
 # Driver reports -----------------------------------------------------------
 
 def out_on_road_by_driver(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int = 1) -> DataFrame:
-    hub = dashboard_hub(read_table(spark, tables_dir, "hubs"), hub_rank)
+    hub = dashboard_hub(_table(spark, tables_dir, "hubs"), hub_rank)
     return drivers.out_on_road_by_driver(_shipments(spark, tables_dir), day, hub)
 
 
 def driver_summary(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int = 1) -> DataFrame:
-    hub = dashboard_hub(read_table(spark, tables_dir, "hubs"), hub_rank)
+    hub = dashboard_hub(_table(spark, tables_dir, "hubs"), hub_rank)
     return drivers.driver_summary(_shipments(spark, tables_dir), day, hub)
 
 
@@ -111,11 +130,11 @@ def unattempted_waiting_shipments(spark: SparkSession, tables_dir: str, day=DAY)
 # Time of day --------------------------------------------------------------
 
 def _slots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "time_slots")
+    return _table(spark, tables_dir, "time_slots")
 
 
 def dispatch_distribution(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
-    listed = listed_hubs(read_table(spark, tables_dir, "hubs"))
+    listed = listed_hubs(_table(spark, tables_dir, "hubs"))
     return timeofday.dispatch_distribution(_shipments(spark, tables_dir), day, listed, _slots(spark, tables_dir))
 
 
@@ -127,7 +146,7 @@ def dispatch_pivot(
     spark: SparkSession, tables_dir: str, day=DAY, write: bool = True, csv_dir: str | None = None
 ) -> DataFrame:
     """Wide first-dispatch table of the listed hubs, also exported as CSV with clock-label headers."""
-    listed = listed_hubs(read_table(spark, tables_dir, "hubs"))
+    listed = listed_hubs(_table(spark, tables_dir, "hubs"))
     table = timeofday.dispatch_pivot_for_day(_shipments(spark, tables_dir), day, listed, _slots(spark, tables_dir))
     if write:
         write_csv(table, csv_dir or run_folder(spark, "dispatch_pivot"), timeofday.csv_header_names())
@@ -135,7 +154,7 @@ def dispatch_pivot(
 
 
 def pickup_distribution(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
-    accounts = key_accounts(read_table(spark, tables_dir, "shippers"))
+    accounts = key_accounts(_table(spark, tables_dir, "shippers"))
     return timeofday.pickup_distribution(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
 
 
@@ -147,7 +166,7 @@ def pickup_pivot(
     spark: SparkSession, tables_dir: str, day=DAY, write: bool = True, csv_dir: str | None = None
 ) -> DataFrame:
     """Wide pickup table of the key accounts, also exported as CSV with clock-label headers."""
-    accounts = key_accounts(read_table(spark, tables_dir, "shippers"))
+    accounts = key_accounts(_table(spark, tables_dir, "shippers"))
     table = timeofday.pickup_pivot_for_day(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
     if write:
         write_csv(table, csv_dir or run_folder(spark, "pickup_pivot"), timeofday.csv_header_names())
@@ -200,14 +219,14 @@ def vehicle_utilization_by_day(spark: SparkSession, tables_dir: str, start=START
 
 
 def dispatch_distribution_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
-    listed = listed_hubs(read_table(spark, tables_dir, "hubs"))
+    listed = listed_hubs(_table(spark, tables_dir, "hubs"))
     return history_plans.dispatch_distribution_by_day(
         _shipments(spark, tables_dir), listed, _slots(spark, tables_dir), start, end
     )
 
 
 def pickup_distribution_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
-    accounts = key_accounts(read_table(spark, tables_dir, "shippers"))
+    accounts = key_accounts(_table(spark, tables_dir, "shippers"))
     return history_plans.pickup_distribution_by_day(
         _shipments(spark, tables_dir), accounts, _slots(spark, tables_dir), start, end
     )
@@ -236,11 +255,11 @@ def status_timestamp_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def unlisted_hub_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.unlisted_hub_activity(_shipments(spark, tables_dir), read_table(spark, tables_dir, "hubs"))
+    return quality.unlisted_hub_activity(_shipments(spark, tables_dir), _table(spark, tables_dir, "hubs"))
 
 
 def customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.customer_name_variants(_shipments(spark, tables_dir), read_table(spark, tables_dir, "shippers"))
+    return quality.customer_name_variants(_shipments(spark, tables_dir), _table(spark, tables_dir, "shippers"))
 
 
 def delivery_turnaround_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,14 +268,14 @@ def delivery_turnaround_by_hub(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_request_audit(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return quality.run_request_audit(
-        read_table(spark, tables_dir, "run_requests"), read_table(spark, tables_dir, "hubs"), start, end
+        _table(spark, tables_dir, "run_requests"), _table(spark, tables_dir, "hubs"), start, end
     )
 
 
 # Raw feed -----------------------------------------------------------------
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "shipment_feed")
+    return _table(spark, tables_dir, "shipment_feed")
 
 
 def ingest_shipment_feed(spark: SparkSession, tables_dir: str, write: bool = True, out_dir: str | None = None) -> DataFrame:
@@ -298,7 +317,7 @@ def dedupe_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Change stream ------------------------------------------------------------
 
 def _updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "shipment_updates")
+    return _table(spark, tables_dir, "shipment_updates")
 
 
 def snapshot_as_of(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -367,7 +386,7 @@ def stream_pickup_bucket_counts(spark: SparkSession, tables_dir: str, state_dir:
     return update_stream.stream_pickup_bucket_counts(
         spark,
         tables_dir,
-        key_accounts(read_table(spark, tables_dir, "shippers")),
+        key_accounts(_table(spark, tables_dir, "shippers")),
         _slots(spark, tables_dir),
         _stream_state(spark, "stream_pickup_bucket_counts", tables_dir, state_dir),
     )
@@ -412,8 +431,8 @@ def dashboard_backfill(spark: SparkSession, tables_dir: str, state_dir: str | No
     return dashboard.dashboard_backfill(
         spark,
         _shipments(spark, tables_dir),
-        read_table(spark, tables_dir, "run_requests"),
-        read_table(spark, tables_dir, "hubs"),
+        _table(spark, tables_dir, "run_requests"),
+        _table(spark, tables_dir, "hubs"),
         state,
         start,
         end,
@@ -422,12 +441,12 @@ def dashboard_backfill(spark: SparkSession, tables_dir: str, state_dir: str | No
 
 def daily_dashboard(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int = 1, out_dir: str | None = None) -> DataFrame:
     """Build and write every report of one dashboard day; returns what was written."""
-    hubs_table = read_table(spark, tables_dir, "hubs")
+    hubs_table = _table(spark, tables_dir, "hubs")
     return dashboard.daily_dashboard(
         spark,
         _shipments(spark, tables_dir),
         listed_hubs(hubs_table),
-        key_accounts(read_table(spark, tables_dir, "shippers")),
+        key_accounts(_table(spark, tables_dir, "shippers")),
         _slots(spark, tables_dir),
         day,
         dashboard_hub(hubs_table, hub_rank),

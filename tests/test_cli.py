@@ -19,3 +19,15 @@ def test_cli_writes_the_report(spark, sf0001, scratch_dir):
     assert main(["hub_summary", sf0001, "--day", "2026-03-16", "--out", out]) == 0
     written = spark.read.parquet(out)
     assert written.columns[0] == "hub" and written.where("hub = 'Grand Total'").count() == 1
+
+
+def test_jobs_name_missing_columns(spark, sf0001, scratch_dir):
+    import pytest
+
+    from lastmile import jobs
+    from lastmile.sources.files import InputError
+
+    tables = os.path.join(scratch_dir, "tables")
+    spark.read.parquet(f"{sf0001}/shipments.parquet").drop("status").write.parquet(f"{tables}/shipments.parquet")
+    with pytest.raises(InputError, match="status"):
+        jobs.hub_summary(spark, tables)
