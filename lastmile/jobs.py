@@ -470,3 +470,7 @@ def driver_first_attempt_rate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def pickup_to_dispatch_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.pickup_to_dispatch_lag_by_hub(_shipments(spark, tables_dir))
+
+
+def hub_backlog_aging_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return history_plans.hub_backlog_aging_by_day(_shipments(spark, tables_dir), start, end)

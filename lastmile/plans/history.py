@@ -264,3 +264,49 @@ def peak_buckets_by_day(dist: DataFrame) -> DataFrame:
         share_of_total(totals, "orders", ["report_date"])
         .select("report_date", "time_bucket", F.col("bucket_order").cast("int").alias("bucket_order"), "orders", "share")
     )
+
+
+def hub_backlog_aging_by_day(
+    shipments: DataFrame, start: date, end: date, cutoff_hour: int = config.BACKLOG_CUTOFF_HOUR
+) -> DataFrame:
+    """(report_date, hub, age_band, band_order, backlog) for every date of the span.
+
+    A waiting shipment is backlog on every day from its first backlog date
+    on, and on day D its age is D minus its pickup date, so it sits in each
+    age band over one run of consecutive days.  Each shipment therefore
+    emits, per band, a +1 on the day it enters the band and a -1 on the day
+    it leaves; a running sum per (hub, band) over the span gives every day's
+    count.  The work per shipment is fixed (two events per band), whatever
+    the length of the span.
+    """
+    from lastmile.plans.hubs import BACKLOG_AGE_BANDS
+
+    waiting = shipments.where(
+        F.col("status").isin(list(config.BACKLOG_STATUSES))
+        & F.col("hub").isNotNull()
+        & F.col("picked_at").isNotNull()
+        & F.col("last_attempted_at").isNotNull()
+    ).select("hub", first_backlog_date(cutoff_hour).alias("_first"), F.to_date("picked_at").alias("_picked"))
+    events = []
+    for order, (label, low, high) in enumerate(BACKLOG_AGE_BANDS, start=1):
+        enters = F.greatest(F.col("_first"), F.date_add("_picked", low))
+        leaves = None if high is None else F.date_add("_picked", high + 1)
+        valid = F.lit(True) if leaves is None else enters < leaves
+        events.append(F.struct(F.when(valid, enters).alias("d"), F.lit(order).alias("o"), F.lit(1).alias("delta")))
+        if leaves is not None:
+            events.append(F.struct(F.when(valid, leaves).alias("d"), F.lit(order).alias("o"), F.lit(-1).alias("delta")))
+    changes = (
+        waiting.select("hub", F.inline(F.array(*events)))
+        .where(F.col("d").isNotNull() & (F.col("d") <= F.lit(end)))
+        .groupBy("hub", F.col("o").alias("band_order"), F.greatest(F.col("d"), F.lit(start)).alias("report_date"))
+        .agg(F.sum("delta").alias("_delta"))
+    )
+    grid = with_dates(changes.select("hub", "band_order").distinct(), start, end)
+    running = Window.partitionBy("hub", "band_order").orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    labels = F.element_at(F.array(*[F.lit(label) for label, _, _ in BACKLOG_AGE_BANDS]), F.col("band_order"))
+    return (
+        grid.join(changes, ["hub", "band_order", "report_date"], "left")
+        .withColumn("backlog", F.sum(F.coalesce(F.col("_delta"), F.lit(0))).over(running).cast("long"))
+        .where(F.col("backlog") > 0)
+        .select("report_date", "hub", labels.alias("age_band"), F.col("band_order").cast("int"), "backlog")
+    )

@@ -91,3 +91,15 @@ JOB_NAMES = sorted(
 @pytest.mark.parametrize("name", JOB_NAMES)
 def test_every_job_runs_on_odd_tables(spark, odd_dir, name):
     getattr(jobs, name)(spark, odd_dir).collect()
+
+
+def test_backlog_age_bands_sum_to_backlog(tables):
+    s = tables["shipments"]
+    start, end = config.ACTIVITY_START, config.ACTIVITY_END
+    bands = history.hub_backlog_aging_by_day(s, start, end).groupBy("report_date", "hub").agg(
+        F.sum("backlog").cast("long").alias("backlog")
+    )
+    assert canonical(bands.collect()) == canonical(history.hub_backlog_by_day(s, start, end).collect())
+    day = config.DEFAULT_REPORT_DAY
+    one_day = history.hub_backlog_aging_by_day(s, start, end).where(F.col("report_date") == F.lit(day)).drop("report_date")
+    assert canonical(one_day.collect()) == canonical(hubs.hub_backlog_aging(s, day).collect())
