@@ -474,3 +474,10 @@ def pickup_to_dispatch_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataF
 
 def hub_backlog_aging_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return history_plans.hub_backlog_aging_by_day(_shipments(spark, tables_dir), start, end)
+
+
+def stream_hub_hourly_changes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Live view: distinct shipments changed per hub and hour, final once three days late data have passed."""
+    return update_stream.stream_hub_hourly_changes(
+        spark, tables_dir, _stream_state(spark, "stream_hub_hourly_changes", tables_dir, state_dir)
+    )
