@@ -464,6 +464,10 @@ def cod_outstanding_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hubs.cod_outstanding_by_hub(_shipments(spark, tables_dir))
 
 
+def driver_shift_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.driver_shift_span(_shipments(spark, tables_dir))
+
+
 def driver_first_attempt_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drivers.driver_first_attempt_rate(_shipments(spark, tables_dir))
 

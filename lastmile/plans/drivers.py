@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import config
-from lastmile.functions.dates import as_day, as_day_value, day_start, next_day_start, on_day
+from lastmile.functions.dates import as_day, as_day_value, day_start, next_day_start, on_day, seconds_between
 from lastmile.functions.labels import percent_truncated
 from lastmile.operators.ranking import sorted_report, top_n_per_group
 from lastmile.operators.totals import append_grand_total, append_group_totals
@@ -200,3 +200,30 @@ def driver_first_attempt_rate(shipments: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("first_attempts"), F.count_if(succeeded).alias("delivered_first"))
         .withColumn("first_attempt_pct", percent_truncated(F.col("delivered_first"), F.col("first_attempts")))
     )
+
+
+def driver_shift_span(shipments: DataFrame) -> DataFrame:
+    """Per driver and day: first dispatch, last delivery attempt, hours between, and attempts.
+
+    Dispatches are first and latest out-for-delivery times, attempts are
+    delivery and failure times, each counted on its own calendar day.  Days
+    with dispatches but no attempt (or the reverse) keep the missing end NULL.
+    """
+    events = F.array(
+        F.struct(F.col("first_ofd_at").alias("t"), F.lit(True).alias("dispatch")),
+        F.struct(F.col("latest_ofd_at").alias("t"), F.lit(True).alias("dispatch")),
+        F.struct(F.col("delivered_at").alias("t"), F.lit(False).alias("dispatch")),
+        F.struct(F.col("unable_at").alias("t"), F.lit(False).alias("dispatch")),
+    )
+    rows = (
+        shipments.where(F.col("driver").isNotNull())
+        .select("driver", F.inline(events))
+        .where(F.col("t").isNotNull())
+    )
+    spans = rows.groupBy("driver", F.to_date("t").alias("activity_date")).agg(
+        F.min(F.when(F.col("dispatch"), F.col("t"))).alias("first_dispatch_at"),
+        F.max(F.when(~F.col("dispatch"), F.col("t"))).alias("last_attempt_at"),
+        F.count_if(~F.col("dispatch")).alias("attempts"),
+    )
+    hours = seconds_between("first_dispatch_at", "last_attempt_at") / F.lit(3600.0)
+    return spans.withColumn("shift_hours", F.when(hours >= 0, hours))
