@@ -174,11 +174,13 @@ def pickup_pivot(
 
 
 def customer_share(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
-    return timeofday.customer_share(pickup_distribution(spark, tables_dir, day))
+    accounts = key_accounts(_table(spark, tables_dir, "shippers"))
+    return timeofday.customer_share_for_day(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
 
 
 def peak_buckets(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
-    return timeofday.peak_buckets(pickup_distribution(spark, tables_dir, day))
+    accounts = key_accounts(_table(spark, tables_dir, "shippers"))
+    return timeofday.peak_buckets_for_day(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
 
 
 def event_time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,6 +148,43 @@ def customer_share(dist: DataFrame) -> DataFrame:
     )
 
 
+def _day_pickups(shipments: DataFrame, day, customers: DataFrame, time_slots: DataFrame) -> DataFrame:
+    """Key-account pickups of ``day`` with their slot (rows whose hour is in no slot drop out)."""
+    rows = (
+        shipments.where(on_day("picked_at", day) & F.col("customer").isNotNull())
+        .join(customers.select("customer"), "customer", "left_semi")
+        .select("customer", F.hour("picked_at").alias("_hour"))
+    )
+    hours = slot_hours(time_slots)
+    return rows.join(hours, rows["_hour"] == hours["hour"], "inner")
+
+
+def customer_share_for_day(shipments: DataFrame, day, customers: DataFrame, time_slots: DataFrame) -> DataFrame:
+    """:func:`customer_share` of ``day`` straight from the pickups, without the long form."""
+    counts = _day_pickups(shipments, day, customers, time_slots).groupBy("customer").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    totals = customers.select("customer").join(counts, "customer", "left").fillna(0, subset=["orders"])
+    return sorted_report(share_of_total(totals, "orders"), F.col("orders").desc(), F.col("customer")).select(
+        "customer", "orders", "share"
+    )
+
+
+def peak_buckets_for_day(shipments: DataFrame, day, customers: DataFrame, time_slots: DataFrame) -> DataFrame:
+    """:func:`peak_buckets` of ``day`` straight from the pickups, without the long form."""
+    counts = _day_pickups(shipments, day, customers, time_slots).groupBy("bucket_order").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    totals = (
+        time_slots.select("time_bucket", "bucket_order")
+        .join(counts, "bucket_order", "left")
+        .fillna(0, subset=["orders"])
+    )
+    return sorted_report(share_of_total(totals, "orders"), F.col("orders").desc(), F.col("bucket_order")).select(
+        "time_bucket", F.col("bucket_order").cast("int").alias("bucket_order"), "orders", "share"
+    )
+
+
 def peak_buckets(dist: DataFrame) -> DataFrame:
     """(time_bucket, bucket_order, orders, share): slots by listed-customer pickups, busiest first."""
     totals = dist.groupBy("time_bucket", "bucket_order").agg(F.sum("orders").cast("long").alias("orders"))

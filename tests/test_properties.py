@@ -103,3 +103,19 @@ def test_backlog_age_bands_sum_to_backlog(tables):
     day = config.DEFAULT_REPORT_DAY
     one_day = history.hub_backlog_aging_by_day(s, start, end).where(F.col("report_date") == F.lit(day)).drop("report_date")
     assert canonical(one_day.collect()) == canonical(hubs.hub_backlog_aging(s, day).collect())
+
+
+def test_direct_and_long_form_pickup_reports_agree(tables):
+    s, slots = tables["shipments"], tables["time_slots"]
+    accounts = key_accounts(tables["shippers"])
+    for day in DAYS:
+        dist = timeofday.pickup_distribution(s, day, accounts, slots)
+        assert canonical(timeofday.customer_share_for_day(s, day, accounts, slots).collect()) == canonical(
+            timeofday.customer_share(dist).collect()
+        )
+        assert canonical(timeofday.peak_buckets_for_day(s, day, accounts, slots).collect()) == canonical(
+            timeofday.peak_buckets(dist).collect()
+        )
+        assert canonical(timeofday.pickup_pivot_for_day(s, day, accounts, slots).collect()) == canonical(
+            timeofday.pickup_pivot(dist).collect()
+        )
