@@ -95,3 +95,18 @@ def test_pivot_jobs_export_csv_in_report_order(spark, sf0001, scratch_dir):
     assert [tuple(line) for line in lines[1:]] == expected
     totals = [int(line[-1]) for line in lines[1:]]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_merge_is_repeatable_and_history_is_partitioned(spark, sf0001, scratch_dir):
+    from compare import assert_rows_close
+
+    first = jobs.merge_shipment_updates(spark, sf0001, out_dir=os.path.join(scratch_dir, "merge1"))
+    second = jobs.merge_shipment_updates(spark, sf0001, out_dir=os.path.join(scratch_dir, "merge2"))
+    assert_rows_close(first.collect(), second.collect())
+    assert first.count() == first.select("shipment_id").distinct().count()
+
+    out = os.path.join(scratch_dir, "history")
+    history = jobs.hub_summary_by_day(spark, sf0001, out_dir=out)
+    folders = sorted(name for name in os.listdir(out) if name.startswith("report_date="))
+    assert folders[0] == "report_date=2026-03-01" and len(folders) == 31
+    assert history.where("hub = 'Grand Total'").count() == 31
