@@ -1,6 +1,6 @@
 """Column-level (scalar) functions: date tests, labels, slots, parsing."""
 
-from lastmile.functions.dates import day_cutoff, day_start, next_day_start, on_day, as_day
+from lastmile.functions.dates import as_day, as_day_value, day_cutoff, day_start, next_day_start, on_day, seconds_between
 from lastmile.functions.labels import (
     percent_rounded,
     percent_truncated,
@@ -14,6 +14,8 @@ from lastmile.functions.timestamps import parse_feed_time, parse_timestamp_lenie
 
 __all__ = [
     "as_day",
+    "as_day_value",
+    "seconds_between",
     "day_cutoff",
     "day_start",
     "next_day_start",
