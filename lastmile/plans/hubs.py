@@ -14,7 +14,7 @@ from lastmile import config
 from lastmile.functions.dates import as_day, day_cutoff, day_start, on_day
 from lastmile.functions.labels import percent_rounded, percent_truncated, round_two_places
 from lastmile.operators.aggregate import count_rows, count_where
-from lastmile.operators.ranking import sorted_report
+from lastmile.operators.ranking import argmax_per_group, sorted_report
 from lastmile.operators.totals import append_grand_total
 from lastmile.plans.assignment import primary_hub_assignment, primary_hub_model_assignment
 
@@ -105,8 +105,32 @@ def hub_summary(
     """
     conds = outcome_conditions(day)
     conds["backlog"] = backlog_condition(day, cutoff_hour)
-    counts = _over_hubs(count_where(shipments, ["hub"], conds), hub_list, list(conds))
-    vehicles = vehicles_per_hub(shipments, day)
+    # One pass: per (hub, driver), the outcome counts plus the driver's
+    # deliveries among the day's dispatched shipments and whether it was
+    # active; the per-hub counts and the primary-hub choice are then small
+    # aggregations over these rows.
+    active = on_day("latest_ofd_at", day)
+    per_driver = (
+        shipments.where(F.col("hub").isNotNull())
+        .groupBy("hub", "driver")
+        .agg(
+            *[F.count_if(cond).alias(name) for name, cond in conds.items()],
+            F.count_if(active & F.col("delivered_at").isNotNull()).alias("deliveries"),
+            F.count_if(active).alias("_active_rows"),
+        )
+    )
+    counts = _over_hubs(
+        per_driver.groupBy("hub").agg(*[F.sum(name).cast("long").alias(name) for name in conds]),
+        hub_list,
+        list(conds),
+    )
+    assigned = argmax_per_group(
+        per_driver.where(F.col("driver").isNotNull() & (F.col("_active_rows") > 0)).select("driver", "hub", "deliveries"),
+        ["driver"],
+        "deliveries",
+        ["hub"],
+    )
+    vehicles = assigned.groupBy("hub").agg(F.count(F.lit(1)).alias("vehicles"))
     rows = counts.join(vehicles, "hub", "left").select(
         "hub",
         F.coalesce(F.col("vehicles"), F.lit(0)).cast("long").alias("vehicles"),

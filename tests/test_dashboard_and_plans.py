@@ -110,3 +110,11 @@ def test_merge_is_repeatable_and_history_is_partitioned(spark, sf0001, scratch_d
     folders = sorted(name for name in os.listdir(out) if name.startswith("report_date="))
     assert folders[0] == "report_date=2026-03-01" and len(folders) == 31
     assert history.where("hub = 'Grand Total'").count() == 31
+
+
+def test_hub_scorecard_reads_shipments_once(spark, sf0001):
+    from lastmile.plans import hubs
+    from lastmile.sources.tables import read_table
+
+    plan = _plan(hubs.hub_summary(read_table(spark, sf0001, "shipments"), config.DEFAULT_REPORT_DAY))
+    assert len(_shipment_scans(plan)) == 1
