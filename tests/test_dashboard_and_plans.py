@@ -112,9 +112,12 @@ def test_merge_is_repeatable_and_history_is_partitioned(spark, sf0001, scratch_d
     assert history.where("hub = 'Grand Total'").count() == 31
 
 
-def test_hub_scorecard_reads_shipments_once(spark, sf0001):
+
+def test_hub_scorecard_pushes_the_day_into_the_vehicle_scan(spark, sf0001):
     from lastmile.plans import hubs
     from lastmile.sources.tables import read_table
 
     plan = _plan(hubs.hub_summary(read_table(spark, sf0001, "shipments"), config.DEFAULT_REPORT_DAY))
-    assert len(_shipment_scans(plan)) == 1
+    scans = _shipment_scans(plan)
+    assert len(scans) == 2
+    assert any("GreaterThanOrEqual(latest_ofd_at," in filters for filters, _ in scans)
