@@ -89,8 +89,11 @@ def dedupe_feed_records(feed: DataFrame) -> DataFrame:
 
     Latest means greatest exported_at, then export_id, then record_no; found
     with a ``max_by`` hash aggregation per shipment, no sort or window.
+    Copies of a feed row are identical, so they cannot change the winner and
+    are not removed first (that would be a shuffle of its own).
     """
-    rows = typed_rows(decode_feed(feed), keep_meta=True).where(F.col("shipment_id").isNotNull())
+    decoded = decode_parsed(parse_bodies(feed, distinct=False))
+    rows = typed_rows(decoded, keep_meta=True).where(F.col("shipment_id").isNotNull())
     order = F.struct("exported_at", "export_id", "record_no", "feed_row_id")
     others = [c for c in TYPED_COLUMNS if c != "shipment_id"]
     return (

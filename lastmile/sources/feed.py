@@ -80,7 +80,7 @@ def _raw(key: str) -> Column:
     return F.col("_r").getField(key)
 
 
-def parse_bodies(feed: DataFrame, with_keys: bool = False) -> DataFrame:
+def parse_bodies(feed: DataFrame, with_keys: bool = False, distinct: bool = True) -> DataFrame:
     """Distinct feed rows with the parsed record ``_r`` and ``is_object``.
 
     Each body is parsed once; a body that is not a JSON object comes back
@@ -90,12 +90,15 @@ def parse_bodies(feed: DataFrame, with_keys: bool = False) -> DataFrame:
     by the key checks.  Copies of a row repeat every column, so they parse
     identically; they are dropped after parsing, which shuffles the parsed
     fields rather than the raw bodies (some carry long free-text remarks).
+    ``distinct=False`` keeps the copies, for callers whose result copies
+    cannot change.
     """
     record = F.from_json("body", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_unreadable"})
     extra = [F.json_object_keys("body").alias("_keys")] if with_keys else []
     parsed = feed.select(*[c for c in feed.columns if c != "body"], record.alias("_r"), *extra)
     is_object = F.col("_r").isNotNull() & F.col("_r._unreadable").isNull()
-    return parsed.withColumn("is_object", is_object).dropDuplicates(["feed_row_id"])
+    parsed = parsed.withColumn("is_object", is_object)
+    return parsed.dropDuplicates(["feed_row_id"]) if distinct else parsed
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:
