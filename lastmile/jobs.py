@@ -478,6 +478,10 @@ def pickup_to_dispatch_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataF
     return quality.pickup_to_dispatch_lag_by_hub(_shipments(spark, tables_dir))
 
 
+def hub_capacity_load(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    return history_plans.hub_capacity_load(_shipments(spark, tables_dir), start, end)
+
+
 def hub_backlog_aging_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return history_plans.hub_backlog_aging_by_day(_shipments(spark, tables_dir), start, end)
 

@@ -15,13 +15,14 @@ first date followed by a running sum over the (small) hub x date grid.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile import config
 from lastmile.functions.dates import day_start, next_day_start
+from lastmile.functions.labels import safe_ratio
 from lastmile.operators.grid import cross_grid, densify
 from lastmile.operators.ranking import share_of_total
 from lastmile.operators.totals import append_group_totals
@@ -310,3 +311,43 @@ def hub_backlog_aging_by_day(
         .where(F.col("backlog") > 0)
         .select("report_date", "hub", labels.alias("age_band"), F.col("band_order").cast("int"), "backlog")
     )
+
+
+# A hub is overloaded on a day when its load exceeds its usual load by this factor.
+OVERLOAD_FACTOR = 1.25
+
+
+def hub_capacity_load(shipments: DataFrame, start: date, end: date, factor: float = OVERLOAD_FACTOR) -> DataFrame:
+    """Per hub and day: shipments dispatched per active vehicle against the previous week's load.
+
+    dispatched counts shipments whose latest out-for-delivery falls on the
+    day; vehicles are the drivers whose primary hub it is that day; load is
+    their ratio (NULL without vehicles); usual_load averages the defined
+    loads of the seven days before; overloaded marks load above ``factor``
+    times usual_load.  Hubs appear on every date from their first activity.
+    """
+    history_start = start - timedelta(days=7)
+    dispatched = (
+        shipments.where(ts_in_span("latest_ofd_at", history_start, end) & F.col("hub").isNotNull())
+        .groupBy("hub", F.to_date("latest_ofd_at").alias("report_date"))
+        .agg(F.count(F.lit(1)).alias("dispatched"))
+    )
+    vehicles = vehicles_per_hub_by_day(shipments, history_start, end)
+    grid = with_dates(dispatched.select("hub").distinct(), history_start, end)
+    week = Window.partitionBy("hub").orderBy("report_date").rowsBetween(-7, -1)
+    daily = (
+        grid.join(dispatched, ["hub", "report_date"], "left")
+        .join(vehicles, ["report_date", "hub"], "left")
+        .fillna(0, subset=["dispatched", "vehicles"])
+        .withColumn("load", safe_ratio(F.col("dispatched"), F.col("vehicles")))
+        .withColumn("usual_load", F.avg("load").over(week))
+    )
+    return daily.where(F.col("report_date") >= F.lit(start)).select(
+        "report_date",
+        "hub",
+        "dispatched",
+        F.col("vehicles").cast("long").alias("vehicles"),
+        "load",
+        "usual_load",
+        F.coalesce(F.col("load") > F.lit(factor) * F.col("usual_load"), F.lit(False)).alias("overloaded"),
+    )
