@@ -54,76 +54,93 @@ def _shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Driver reports -----------------------------------------------------------
 
 def out_on_road_by_driver(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int = 1) -> DataFrame:
+    """Shipments of the dashboard hub still out for delivery per driver, last dispatched on the day."""
     hub = dashboard_hub(_table(spark, tables_dir, "hubs"), hub_rank)
     return drivers.out_on_road_by_driver(_shipments(spark, tables_dir), day, hub)
 
 
 def driver_summary(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int = 1) -> DataFrame:
+    """Per driver and model at the dashboard hub: the day's outcomes and delivery rate, with a total row."""
     hub = dashboard_hub(_table(spark, tables_dir, "hubs"), hub_rank)
     return drivers.driver_summary(_shipments(spark, tables_dir), day, hub)
 
 
 def driver_summary_all_hubs(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """The driver summary of every hub for the day, each hub with its own total row."""
     return drivers.driver_summary_all_hubs(_shipments(spark, tables_dir), day)
 
 
 def driver_leaderboard(spark: SparkSession, tables_dir: str, day=DAY, top_n: int = 10) -> DataFrame:
+    """Per hub: the drivers with the most deliveries on the day, ranked."""
     return drivers.driver_leaderboard(_shipments(spark, tables_dir), day, top_n)
 
 
 def driver_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver and date: dispatched, delivered and failed shipments and the hubs worked."""
     return drivers.driver_daily_activity(_shipments(spark, tables_dir))
 
 
 def multi_model_drivers(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Drivers seen with two or more vehicle models on the day (their still-out count repeats in the driver summary)."""
     return drivers.multi_model_drivers(_shipments(spark, tables_dir), day)
 
 
 # Assignment ---------------------------------------------------------------
 
 def primary_hub_assignment(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Each driver active on the day and the hub where the driver has the most deliveries."""
     return assignment.primary_hub_assignment(_shipments(spark, tables_dir), day)
 
 
 def primary_hub_model_assignment(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Each driver active on the day and the hub and vehicle model with the most deliveries."""
     return assignment.primary_hub_model_assignment(_shipments(spark, tables_dir), day)
 
 
 def primary_hub_ties(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Drivers whose primary hub is decided by a tie between hubs."""
     return assignment.primary_hub_ties(_shipments(spark, tables_dir), day)
 
 
 def grain_conflict_drivers(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Drivers placed at different hubs by the hub and the hub-and-model assignments."""
     return assignment.grain_conflict_drivers(_shipments(spark, tables_dir), day)
 
 
 # Hub reports --------------------------------------------------------------
 
 def hub_backlog(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Shipments waiting at each hub before the day's 15:00 cutoff and not attempted since the previous day."""
     return hubs.hub_backlog(_shipments(spark, tables_dir), day)
 
 
 def vehicles_per_hub(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Drivers per primary hub on the day."""
     return hubs.vehicles_per_hub(_shipments(spark, tables_dir), day)
 
 
 def hub_summary(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """The hub scorecard of the day: vehicles, outcomes, rate labels and backlog per hub, with a total row."""
     return hubs.hub_summary(_shipments(spark, tables_dir), day)
 
 
 def vehicle_mix(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Bikes and auto rickshaws per hub by their drivers' hub-and-model assignment."""
     return hubs.vehicle_mix(_shipments(spark, tables_dir), day)
 
 
 def vehicle_utilization(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Vehicle mix, shares and deliveries per vehicle for every hub."""
     return hubs.vehicle_utilization(_shipments(spark, tables_dir), day)
 
 
 def multi_outcome_shipments(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Per hub: shipments counted in more than one outcome of the day's scorecard."""
     return hubs.multi_outcome_shipments(_shipments(spark, tables_dir), day)
 
 
 def unattempted_waiting_shipments(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Per hub: waiting shipments never attempted, which the backlog rule leaves out."""
     return hubs.unattempted_waiting_shipments(_shipments(spark, tables_dir), day)
 
 
@@ -134,11 +151,13 @@ def _slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dispatch_distribution(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """First dispatches of the day per listed hub and time-of-day slot, zero-filled."""
     listed = listed_hubs(_table(spark, tables_dir, "hubs"))
     return timeofday.dispatch_distribution(_shipments(spark, tables_dir), day, listed, _slots(spark, tables_dir))
 
 
 def dispatch_distribution_all_hubs(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """First dispatches of the day per slot for every hub in the table, zero-filled."""
     return timeofday.dispatch_distribution_all_hubs(_shipments(spark, tables_dir), day, _slots(spark, tables_dir))
 
 
@@ -154,11 +173,13 @@ def dispatch_pivot(
 
 
 def pickup_distribution(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Pickups of the day per key-account customer and slot, zero-filled."""
     accounts = key_accounts(_table(spark, tables_dir, "shippers"))
     return timeofday.pickup_distribution(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
 
 
 def pickup_distribution_all_customers(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Pickups of the day per slot for every customer text with a pickup, zero-filled."""
     return timeofday.pickup_distribution_all_customers(_shipments(spark, tables_dir), day, _slots(spark, tables_dir))
 
 
@@ -174,16 +195,19 @@ def pickup_pivot(
 
 
 def customer_share(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Key-account pickups of the day per customer and their percentage share, largest first."""
     accounts = key_accounts(_table(spark, tables_dir, "shippers"))
     return timeofday.customer_share_for_day(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
 
 
 def peak_buckets(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """Key-account pickups of the day per time-of-day slot and their share, busiest first."""
     accounts = key_accounts(_table(spark, tables_dir, "shippers"))
     return timeofday.peak_buckets_for_day(_shipments(spark, tables_dir), day, accounts, _slots(spark, tables_dir))
 
 
 def event_time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each lifecycle time falls in each time-of-day slot over the whole snapshot."""
     return timeofday.event_time_buckets(_shipments(spark, tables_dir), _slots(spark, tables_dir))
 
 
@@ -209,18 +233,22 @@ def hub_summary_by_day(
 
 
 def hub_backlog_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """The backlog per hub for every date of the span."""
     return history_plans.hub_backlog_by_day(_shipments(spark, tables_dir), start, end)
 
 
 def vehicles_per_hub_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Drivers per primary hub for every date of the span."""
     return history_plans.vehicles_per_hub_by_day(_shipments(spark, tables_dir), start, end)
 
 
 def vehicle_utilization_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Vehicle mix, shares and productivity per hub for every date of the span."""
     return history_plans.vehicle_utilization_by_day(_shipments(spark, tables_dir), start, end)
 
 
 def dispatch_distribution_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """First dispatches per listed hub, date and slot over the span, zero-filled."""
     listed = listed_hubs(_table(spark, tables_dir, "hubs"))
     return history_plans.dispatch_distribution_by_day(
         _shipments(spark, tables_dir), listed, _slots(spark, tables_dir), start, end
@@ -228,6 +256,7 @@ def dispatch_distribution_by_day(spark: SparkSession, tables_dir: str, start=STA
 
 
 def pickup_distribution_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Key-account pickups per customer, date and slot over the span, zero-filled."""
     accounts = key_accounts(_table(spark, tables_dir, "shippers"))
     return history_plans.pickup_distribution_by_day(
         _shipments(spark, tables_dir), accounts, _slots(spark, tables_dir), start, end
@@ -235,40 +264,49 @@ def pickup_distribution_by_day(spark: SparkSession, tables_dir: str, start=START
 
 
 def customer_share_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Key-account pickup totals and shares per customer for every date of the span."""
     return history_plans.customer_share_by_day(pickup_distribution_by_day(spark, tables_dir, start, end))
 
 
 def peak_buckets_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Key-account pickups and shares per slot for every date of the span."""
     return history_plans.peak_buckets_by_day(pickup_distribution_by_day(spark, tables_dir, start, end))
 
 
 # Data quality -------------------------------------------------------------
 
 def duplicate_shipment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments the snapshot carries more than once, and whether the copies are identical."""
     return quality.duplicate_shipment_rows(_shipments(spark, tables_dir))
 
 
 def lifecycle_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments whose lifecycle times run backwards, with the rules they break."""
     return quality.lifecycle_order_violations(_shipments(spark, tables_dir))
 
 
 def status_timestamp_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments whose status disagrees with their times or is not a known status."""
     return quality.status_timestamp_mismatch(_shipments(spark, tables_dir))
 
 
 def unlisted_hub_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hub values matching no hub name exactly, with their volume and pickup range."""
     return quality.unlisted_hub_activity(_shipments(spark, tables_dir), _table(spark, tables_dir, "hubs"))
 
 
 def customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer texts that match a shipper name only after normalising Unicode, case and spaces."""
     return quality.customer_name_variants(_shipments(spark, tables_dir), _table(spark, tables_dir, "shippers"))
 
 
 def delivery_turnaround_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickup-to-delivery hours per hub: exact mean, median and 90th percentile."""
     return quality.delivery_turnaround_by_hub(_shipments(spark, tables_dir))
 
 
 def run_request_audit(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Each report request classified as run, repeat, unknown hub, missing hub or out of range."""
     return quality.run_request_audit(
         _table(spark, tables_dir, "run_requests"), _table(spark, tables_dir, "hubs"), start, end
     )
@@ -301,18 +339,22 @@ def ingest_shipment_feed(spark: SparkSession, tables_dir: str, write: bool = Tru
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records rejected at ingest, with the reason and the offending text."""
     return feed_plans.feed_quarantine(_feed(spark, tables_dir))
 
 
 def validate_shipment_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per daily export: records, unreadable rows, strict-time failures and required keys missing."""
     return feed_plans.validate_shipment_feed(_feed(spark, tables_dir))
 
 
 def timestamp_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per time key of the feed: absent, null, empty, valid and unparseable values."""
     return feed_plans.timestamp_parse_audit(_feed(spark, tables_dir))
 
 
 def dedupe_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fed shipment's record from the latest export that carried it."""
     return feed_plans.dedupe_feed_records(_feed(spark, tables_dir))
 
 
@@ -348,6 +390,7 @@ def hub_summary_point_in_time(spark: SparkSession, tables_dir: str, day=DAY) ->
 
 
 def update_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hub: how many change records arrive over an hour late, and the largest lag."""
     return change_plans.update_lag_by_hub(_updates(spark, tables_dir))
 
 
@@ -364,18 +407,21 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str | No
 
 
 def stream_latest_status(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep each shipment's latest state current from the change stream; returns the current table."""
     return update_stream.stream_latest_status(
         spark, tables_dir, _stream_state(spark, "stream_latest_status", tables_dir, state_dir)
     )
 
 
 def stream_hub_outcome_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per hub and date, from the change stream: distinct shipments dispatched, delivered and failed."""
     return update_stream.stream_hub_outcome_counts(
         spark, tables_dir, _stream_state(spark, "stream_hub_outcome_counts", tables_dir, state_dir)
     )
 
 
 def stream_dispatch_bucket_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per hub, date and slot of first dispatch, from the change stream: distinct shipments."""
     return update_stream.stream_dispatch_bucket_counts(
         spark,
         tables_dir,
@@ -385,6 +431,7 @@ def stream_dispatch_bucket_counts(spark: SparkSession, tables_dir: str, state_di
 
 
 def stream_pickup_bucket_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per key account, date and slot of pickup, from the change stream: distinct shipments."""
     return update_stream.stream_pickup_bucket_counts(
         spark,
         tables_dir,
@@ -397,14 +444,17 @@ def stream_pickup_bucket_counts(spark: SparkSession, tables_dir: str, state_dir:
 # Approximate and predictive ----------------------------------------------
 
 def approx_drivers_per_hub_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct drivers dispatched per hub and day (HyperLogLog++)."""
     return approx.approx_drivers_per_hub_day(_shipments(spark, tables_dir))
 
 
 def approx_turnaround_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of pickup-to-delivery hours per hub."""
     return approx.approx_turnaround_quantiles(_shipments(spark, tables_dir))
 
 
 def approx_top_customers(spark: SparkSession, tables_dir: str, top_n: int = 20) -> DataFrame:
+    """The customer texts with the most snapshot rows, with their counts."""
     return approx.approx_top_customers(_shipments(spark, tables_dir), top_n)
 
 
@@ -459,30 +509,37 @@ def daily_dashboard(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int
 # Added operational views -------------------------------------------------
 
 def hub_backlog_aging(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
+    """The day's backlog per hub split into age bands of days since pickup."""
     return hubs.hub_backlog_aging(_shipments(spark, tables_dir), day)
 
 
 def cod_outstanding_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash-on-delivery shipments not yet delivered per hub and the cash they carry."""
     return hubs.cod_outstanding_by_hub(_shipments(spark, tables_dir))
 
 
 def driver_shift_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver and day: first dispatch to last delivery attempt, and the attempts made."""
     return drivers.driver_shift_span(_shipments(spark, tables_dir))
 
 
 def driver_first_attempt_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver and date of first dispatch: first attempts and how many delivered."""
     return drivers.driver_first_attempt_rate(_shipments(spark, tables_dir))
 
 
 def pickup_to_dispatch_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from pickup to first dispatch per hub: exact mean, median and 90th percentile."""
     return quality.pickup_to_dispatch_lag_by_hub(_shipments(spark, tables_dir))
 
 
 def hub_capacity_load(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Per hub and day: shipments dispatched per active vehicle against the previous week's load."""
     return history_plans.hub_capacity_load(_shipments(spark, tables_dir), start, end)
 
 
 def hub_backlog_aging_by_day(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """The backlog age bands per hub for every date of the span."""
     return history_plans.hub_backlog_aging_by_day(_shipments(spark, tables_dir), start, end)
 
 
