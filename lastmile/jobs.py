@@ -533,6 +533,11 @@ def pickup_to_dispatch_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataF
     return quality.pickup_to_dispatch_lag_by_hub(_shipments(spark, tables_dir))
 
 
+def driver_idle_days(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Per driver over the span: active days, idle days between first and last activity, longest gap."""
+    return history_plans.driver_idle_days(_shipments(spark, tables_dir), start, end)
+
+
 def hub_capacity_load(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     """Per hub and day: shipments dispatched per active vehicle against the previous week's load."""
     return history_plans.hub_capacity_load(_shipments(spark, tables_dir), start, end)

@@ -351,3 +351,27 @@ def hub_capacity_load(shipments: DataFrame, start: date, end: date, factor: floa
         "usual_load",
         F.coalesce(F.col("load") > F.lit(factor) * F.col("usual_load"), F.lit(False)).alias("overloaded"),
     )
+
+
+def driver_idle_days(shipments: DataFrame, start: date, end: date) -> DataFrame:
+    """Per driver over the span: active days, idle days between first and last activity, longest gap.
+
+    A driver is active on a day with a shipment last dispatched that day.
+    Distinct (driver, day) pairs come from one aggregation; the gap between
+    consecutive active days is a window over a driver's active days, which
+    are at most the days of the span.
+    """
+    active = (
+        shipments.where(ts_in_span("latest_ofd_at", start, end) & F.col("driver").isNotNull())
+        .select("driver", F.to_date("latest_ofd_at").alias("day"))
+        .distinct()
+    )
+    previous = Window.partitionBy("driver").orderBy("day")
+    gaps = active.withColumn("_gap", F.datediff("day", F.lag("day").over(previous)) - 1)
+    return gaps.groupBy("driver").agg(
+        F.min("day").alias("first_active"),
+        F.max("day").alias("last_active"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.coalesce(F.sum("_gap"), F.lit(0)).cast("long").alias("idle_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap"),
+    )
