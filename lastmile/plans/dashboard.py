@@ -105,12 +105,12 @@ def dashboard_backfill(
         batch_id = new_batch_id()
         pairs = spark.createDataFrame(batch, "report_date date, hub string")
         bounds = (min(d for d, _ in batch), max(d for d, _ in batch))
-        summary = drivers.driver_summary_for_requests(shipments, pairs, bounds)
+        summary = drivers.driver_summary_for_requests(shipments, pairs, bounds, ordered=False)
         summary.write.mode("errorifexists").parquet(f"{state_dir}/summaries/batch_id={batch_id}")
         ledger.commit(pairs, batch_id)
         ran_any = True
     if ran_any:
         rejected = audit.where(~F.col("outcome").isin("run", "repeat"))
         rejected.write.mode("errorifexists").parquet(f"{state_dir}/rejected/batch_id={new_batch_id()}")
-    schema = drivers.driver_summary_for_requests(shipments, runnable.limit(0)).schema
+    schema = drivers.driver_summary_for_requests(shipments, runnable.limit(0), ordered=False).schema
     return ledger.read_committed(f"{state_dir}/summaries", schema).select(*BACKFILL_COLUMNS)

@@ -64,11 +64,12 @@ def driver_rows(delivered_rows: DataFrame, out_counts: DataFrame, keys: Sequence
     )
 
 
-def _labelled(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _labelled(df: DataFrame, keys: Sequence[str], ordered: bool = True) -> DataFrame:
     out = df.withColumn("delivered_pct", percent_truncated(F.col("delivered"), F.col("total_orders")))
-    is_total = (F.col("driver") == config.GRAND_TOTAL) & (F.col("vehicle_model") == "")
-    ordered = sorted_report(out, *keys, is_total.asc(), "driver", "vehicle_model")
-    return ordered.select(*keys, *DRIVER_SUMMARY_COLUMNS)
+    if ordered:
+        is_total = (F.col("driver") == config.GRAND_TOTAL) & (F.col("vehicle_model") == "")
+        out = sorted_report(out, *keys, is_total.asc(), "driver", "vehicle_model")
+    return out.select(*keys, *DRIVER_SUMMARY_COLUMNS)
 
 
 def driver_summary(shipments: DataFrame, day, hub) -> DataFrame:
@@ -81,7 +82,9 @@ def driver_summary(shipments: DataFrame, day, hub) -> DataFrame:
     return _labelled(with_total, [])
 
 
-def driver_summary_for_requests(shipments: DataFrame, requests: DataFrame, date_bounds=None) -> DataFrame:
+def driver_summary_for_requests(
+    shipments: DataFrame, requests: DataFrame, date_bounds=None, ordered: bool = True
+) -> DataFrame:
     """Driver summaries for many (report_date, hub) pairs in one job.
 
     ``requests`` holds distinct (report_date, hub) pairs.  Each pair gets its
@@ -91,6 +94,8 @@ def driver_summary_for_requests(shipments: DataFrame, requests: DataFrame, date_
     any number of requests.  ``date_bounds`` (first, last report date), when
     the caller knows them, are pushed into the scan as a literal range;
     otherwise the earliest requested day is pushed as a scalar subquery.
+    ``ordered=False`` leaves the rows unsorted and partitioned, for outputs
+    that grow with the number of requests.
     """
     pairs = requests.select(F.col("report_date").cast("date").alias("report_date"), "hub").distinct()
     if date_bounds is not None:
@@ -115,7 +120,7 @@ def driver_summary_for_requests(shipments: DataFrame, requests: DataFrame, date_
     with_totals = append_group_totals(
         rows, pairs, keys, {"driver": config.GRAND_TOTAL, "vehicle_model": ""}, DRIVER_COUNTS
     )
-    return _labelled(with_totals, keys)
+    return _labelled(with_totals, keys, ordered)
 
 
 def driver_summary_all_hubs(shipments: DataFrame, day) -> DataFrame:
