@@ -34,7 +34,12 @@ def daily_dashboard(
     time-of-day tables are also exported as CSV with clock labels in the
     header.  Returns (report, path, rows).
     """
-    shipments.where(hubs.day_touch(day)).write.mode("errorifexists").parquet(f"{out_dir}/_day_slice")
+    used = [
+        "shipment_id", "status", "hub", "driver", "vehicle_model", "customer", "picked_at", "first_ofd_at",
+        "latest_ofd_at", "delivered_at", "unable_at", "returned_at", "last_attempted_at",
+    ]
+    day_slice = shipments.where(hubs.day_touch(day)).select(*used)
+    day_slice.write.mode("errorifexists").parquet(f"{out_dir}/_day_slice")
     shipments.where(F.col("hub").isNotNull()).select("hub").distinct().write.mode("errorifexists").parquet(
         f"{out_dir}/_hubs"
     )
