@@ -31,3 +31,10 @@ def test_jobs_name_missing_columns(spark, sf0001, scratch_dir):
     spark.read.parquet(f"{sf0001}/shipments.parquet").drop("status").write.parquet(f"{tables}/shipments.parquet")
     with pytest.raises(InputError, match="status"):
         jobs.hub_summary(spark, tables)
+
+
+def test_cli_writes_csv_with_header(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, "peaks_csv")
+    assert main(["peak_buckets", sf0001, "--out", out, "--csv"]) == 0
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == ["time_bucket", "bucket_order", "orders", "share"] and back.count() == 17
