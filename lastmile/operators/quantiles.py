@@ -18,18 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastmile.sources.outputs import output_root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Use the session's checkpoint folder; name one under the output root only when none is set."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    spark.sparkContext.setCheckpointDir(configured or f"{output_root(spark)}/checkpoints")
+from lastmile.sources.outputs import ensure_checkpoint_dir
 
 
 def exact_percentiles(
