@@ -16,13 +16,13 @@ from lastmile.llm.stored import stored
 
 #: What a rule may test; each is a share or a mean, so that long and short texts compare.
 FEATURES = {
-    "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "upper_share": F.col("n_upper") / F.greatest("word_chars", F.lit(1)),
-    "stress_share": F.col("n_stress") / F.greatest("word_chars", F.lit(1)),
-    "digit_share": F.col("n_digits") / F.greatest("word_chars", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "upper_share": "n_upper / greatest(word_chars, 1)",
+    "stress_share": "n_stress / greatest(word_chars, 1)",
+    "digit_share": "n_digits / greatest(word_chars, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "word_length": "word_chars / greatest(n_words, 1)",
 }
 THRESHOLDS = 24
 
@@ -192,7 +192,7 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     n_repeat_words, base_failed, kept), one row per input row.
     """
     statistics = stored(text_statistics(documents))
-    with_features = statistics.select("*", *[value.alias(name) for name, value in FEATURES.items()])
+    with_features = statistics.select("*", *[F.expr(value).alias(name) for name, value in FEATURES.items()])
     marked = labels.select("doc_id", "quality").where("quality is not null").distinct()
     rules = learn_rules(with_features.join(marked, "doc_id"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
