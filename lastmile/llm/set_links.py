@@ -27,8 +27,8 @@ from lastmile.llm.components import components, roots
 from lastmile.llm.hashing import mix
 from lastmile.llm.stored import stored
 
-KEYS_PER_BUCKET = 2_000_000
-MEMBERS_PER_TILE = 3_000_000
+KEYS_PER_BUCKET = 500_000
+MEMBERS_PER_TILE = 2_000_000
 
 
 def _same_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,13 +54,14 @@ def _links_by_band(sketches: DataFrame, bands: int) -> DataFrame:
         own = mix(mix(pairs[0][apart].view(np.uint64)) ^ pairs[1][apart].view(np.uint64))
         key = np.concatenate([key, own, own])
         node = np.concatenate([node, pairs[0][apart], pairs[1][apart]])
+        # Within a bucket of bounded size, half of a key tells nearly all apart; the exact overlaps settle the rest.
         bucket = (key >> np.uint64(33)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         found, starts = np.unique(bucket[order], return_index=True)
         return pd.DataFrame(
             {
                 "bucket": found.astype(np.int64),
-                "keys": [x.tobytes() for x in np.split(key[order], starts[1:])],
+                "keys": [x.tobytes() for x in np.split(key[order].astype(np.uint32), starts[1:])],
                 "nodes": [x.tobytes() for x in np.split(node[order], starts[1:])],
             }
         )
@@ -78,7 +79,7 @@ def _links_by_band(sketches: DataFrame, bands: int) -> DataFrame:
             yield packed(keys, nodes)
 
     def link(bucket: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(bucket["keys"]), np.uint64)
+        keys = np.frombuffer(b"".join(bucket["keys"]), np.uint32)
         nodes = np.frombuffer(b"".join(bucket["nodes"]), np.int64)
         _, _, node, parent = _same_key(keys, nodes)
         return pd.DataFrame({"node": node, "parent": parent}).drop_duplicates()
@@ -94,14 +95,14 @@ def overlap_groups(sizes: np.ndarray, members: np.ndarray, labels: np.ndarray, p
     with equal ``labels`` are linked beforehand.
     """
     labels = np.unique(labels, return_inverse=True)[1]
-    rows = np.repeat(np.arange(len(sizes)), sizes)
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     order = np.argsort(members, kind="stable")
     ranked = members[order]
     first = np.ones(len(ranked), bool)
     first[1:] = ranked[1:] != ranked[:-1]
     starts = np.flatnonzero(first)
     spans = np.diff(np.append(starts, len(ranked)))
-    column = np.empty(len(members), np.int64)
+    column = np.empty(len(members), np.int32)
     column[order] = np.cumsum(first) - 1
     rows_by_column, ends = rows[order], np.cumsum(sizes)
     open_rows = np.ones(len(sizes), bool)
