@@ -14,14 +14,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def safe_ratio(num, den) -> Column:
+def ratio_or_null(num, den) -> Column:
     """num / den as double; NULL when den is 0 or either side is NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+def safe_ratio(num, den) -> Column:
+    """num / den as double; 0 when den is 0 or either side is NULL."""
+    return F.coalesce(ratio_or_null(num, den), F.lit(0.0))
+
+
 def percent_truncated(num, den) -> Column:
     """Whole-percent label, truncated: 2/3 -> '66%', 29/100 -> '28%', 0/0 -> '0%'."""
-    pct = (safe_ratio(num, den) * F.lit(100)).cast("long")
+    pct = (ratio_or_null(num, den) * F.lit(100)).cast("long")
     return F.concat(F.coalesce(pct, F.lit(0)).cast("string"), F.lit("%"))
 
 
@@ -31,20 +36,20 @@ def percent_rounded(num, den) -> Column:
     1/2 -> '50.0%', 1/3 -> '33.33%', 1/32 -> '3.12%' (half-even on the exact
     binary value); an undefined ratio gives '0.0%'.
     """
-    pct = safe_ratio(num, den) * F.lit(100)
+    pct = ratio_or_null(num, den) * F.lit(100)
     text = F.call_function("format_number", pct, F.lit("0.0#"))
     return F.concat(F.coalesce(text, F.lit("0.0")), F.lit("%"))
 
 
 def round_two_places(num, den) -> Column:
     """num / den rounded to two decimals from the exact binary value; 0.0 when undefined."""
-    text = F.call_function("format_number", safe_ratio(num, den), F.lit("0.00"))
+    text = F.call_function("format_number", ratio_or_null(num, den), F.lit("0.00"))
     return F.coalesce(text.cast("double"), F.lit(0.0))
 
 
 def share_one_decimal(part, whole) -> Column:
     """Percentage share rounded to one decimal, halves to even; NULL when whole is 0."""
-    return F.rint(safe_ratio(part, whole) * F.lit(100) * F.lit(10)) / F.lit(10)
+    return F.rint(ratio_or_null(part, whole) * F.lit(100) * F.lit(10)) / F.lit(10)
 
 
 def row_total(*cols) -> Column:

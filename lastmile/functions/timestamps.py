@@ -19,9 +19,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Year-first forms: the space form, or the T form with optional fraction and offset.
-_YEAR_FIRST = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2})?)$"
+_YEAR_FIRST = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2})?)\z"
 # Day-first form without seconds.
-_DAY_FIRST = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
+_DAY_FIRST = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z"
 
 
 def _int(text: Column, pos: int, length: int) -> Column:

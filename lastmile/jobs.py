@@ -9,7 +9,7 @@ with ``key_account`` set.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -384,6 +384,7 @@ def merge_shipment_updates(
 
 def hub_summary_point_in_time(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
     """The hub scorecard of ``day`` from shipment states as they stood at the end of that day."""
+    day = date.fromisoformat(day) if isinstance(day, str) else day
     end_of_day = f"{(day + timedelta(days=1)).isoformat()} 00:00:00"
     states = change_plans.snapshot_as_of(_updates(spark, tables_dir), end_of_day)
     return hubs.hub_summary(states, day)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.plans import drivers, hubs, timeofday
-from lastmile.plans.ledger import Ledger, new_batch_id
+from lastmile.plans.ledger import Ledger, new_batch_id, read_or_empty
 from lastmile.plans.quality import run_request_audit
 from lastmile.sources.files import write_csv
 
@@ -90,7 +90,8 @@ def dashboard_backfill(
     pair is computed once and recorded in the ledger.  Pending pairs are
     batched by windows of ``days_per_batch`` consecutive report dates, so one
     Spark job covers all pairs of its window and its scan is limited to those
-    days.  Rejected requests are written to ``<state_dir>/rejected``.
+    days.  Rejected requests are written to ``<state_dir>/rejected`` before any
+    batch runs, each request once.
     Returns every committed summary row.
     """
     audit = run_request_audit(requests, hub_list, start, end)
@@ -102,7 +103,7 @@ def dashboard_backfill(
     windows: dict[int, list] = {}
     for report_date, hub in pending_pairs:
         windows.setdefault((report_date - start).days // days_per_batch, []).append((report_date, hub))
-    ran_any = False
+    _report_rejected(spark, audit.where(~F.col("outcome").isin("run", "repeat")), f"{state_dir}/rejected")
     for n, window in enumerate(sorted(windows)):
         if max_batches is not None and n >= max_batches:
             break
@@ -113,9 +114,13 @@ def dashboard_backfill(
         summary = drivers.driver_summary_for_requests(shipments, pairs, bounds, ordered=False)
         summary.write.mode("errorifexists").parquet(f"{state_dir}/summaries/batch_id={batch_id}")
         ledger.commit(pairs, batch_id)
-        ran_any = True
-    if ran_any:
-        rejected = audit.where(~F.col("outcome").isin("run", "repeat"))
-        rejected.write.mode("errorifexists").parquet(f"{state_dir}/rejected/batch_id={new_batch_id()}")
     schema = drivers.driver_summary_for_requests(shipments, runnable.limit(0), ordered=False).schema
     return ledger.read_committed(f"{state_dir}/summaries", schema).select(*BACKFILL_COLUMNS)
+
+
+def _report_rejected(spark: SparkSession, rejected: DataFrame, path: str) -> None:
+    """Append the rejected requests that ``path`` does not hold yet."""
+    known = read_or_empty(spark, path, rejected.schema).select("request_id")
+    new = rejected.join(known, "request_id", "left_anti")
+    if not new.isEmpty():
+        new.write.mode("errorifexists").parquet(f"{path}/batch_id={new_batch_id()}")

@@ -200,6 +200,7 @@ def driver_first_attempt_rate(shipments: DataFrame) -> DataFrame:
     attempted = F.col("delivered_at").isNotNull() | F.col("unable_at").isNotNull()
     succeeded = F.col("delivered_at").isNotNull() & F.col("unable_at").isNull()
     rows = shipments.where(F.col("driver").isNotNull() & F.col("first_ofd_at").isNotNull() & attempted)
+    rows = rows.select("shipment_id", "driver", "first_ofd_at", "delivered_at", "unable_at").distinct()
     return (
         rows.groupBy("driver", F.to_date("first_ofd_at").alias("activity_date"))
         .agg(F.count(F.lit(1)).alias("first_attempts"), F.count_if(succeeded).alias("delivered_first"))
@@ -222,6 +223,8 @@ def driver_shift_span(shipments: DataFrame) -> DataFrame:
     )
     rows = (
         shipments.where(F.col("driver").isNotNull())
+        .select("shipment_id", "driver", "first_ofd_at", "latest_ofd_at", "delivered_at", "unable_at")
+        .distinct()
         .select("driver", F.inline(events))
         .where(F.col("t").isNotNull())
     )

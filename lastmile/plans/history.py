@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lastmile import config
 from lastmile.functions.dates import day_start, next_day_start
-from lastmile.functions.labels import safe_ratio
+from lastmile.functions.labels import ratio_or_null
 from lastmile.operators.grid import cross_grid, densify
 from lastmile.operators.ranking import share_of_total
 from lastmile.operators.totals import append_group_totals
@@ -339,7 +339,7 @@ def hub_capacity_load(shipments: DataFrame, start: date, end: date, factor: floa
         grid.join(dispatched, ["hub", "report_date"], "left")
         .join(vehicles, ["report_date", "hub"], "left")
         .fillna(0, subset=["dispatched", "vehicles"])
-        .withColumn("load", safe_ratio(F.col("dispatched"), F.col("vehicles")))
+        .withColumn("load", ratio_or_null(F.col("dispatched"), F.col("vehicles")))
         .withColumn("usual_load", F.avg("load").over(week))
     )
     return daily.where(F.col("report_date") >= F.lit(start)).select(

@@ -28,7 +28,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The Parquet data at ``path``, or an empty DataFrame of ``schema`` when nothing is there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -114,8 +114,10 @@ def held_out_metrics(features: DataFrame, test_fraction: float = 0.3, seed: int
 def failed_attempt_scores(shipments: DataFrame) -> DataFrame:
     """(shipment_id, hub, driver, vehicle_model, fail_probability) for shipments now out for delivery."""
     features = attempt_features(shipments)
-    model = train_failure_model(features)
-    live = features.where(F.col("status") == config.OUT_FOR_DELIVERY)
+    on_road = F.col("status") == config.OUT_FOR_DELIVERY
+    # A shipment out again after a failed attempt is scored, so it must not teach the model.
+    model = train_failure_model(features.where(~F.coalesce(on_road, F.lit(False))))
+    live = features.where(on_road)
     scored = model.transform(live)
     return scored.select(
         "shipment_id",
@@ -132,8 +134,12 @@ def dispatch_volume_forecast(
     """Next-day first dispatches per hub and slot from the ``weeks`` weeks ending ``history_end``.
 
     forecast = 0.5 x mean of the last 7 days + 0.5 x mean of the same
-    weekday over the window, on a zero-filled hub x slot x date grid (so
-    quiet days count as zeros).  Hubs are those that dispatched in the window.
+    weekday over the window.  Only days of regular activity count: those with at
+    least a tenth of the dispatches of the window's busiest day, so the time
+    before records begin does not pull the mean down.  On such a day a hub and
+    slot without dispatches counts as zero.  Without an earlier day of the same
+    weekday the last 7 days decide alone.  Hubs are those that dispatched in the
+    window.
     """
     start = history_end - timedelta(days=7 * weeks - 1)
     target = history_end + timedelta(days=1)
@@ -142,18 +148,18 @@ def dispatch_volume_forecast(
     )
     counts = count_by_slot(rows, ["hub", "activity_date"], "first_ofd_at", time_slots)
     hubs = rows.select("hub").distinct()
-    grid = cross_grid(hubs, time_slots).select(
-        "*", F.explode(F.sequence(F.lit(start), F.lit(history_end))).alias("activity_date")
-    )
+    # At most one row for each day of the window.
+    totals = {r.activity_date: r["count"] for r in rows.groupBy("activity_date").count().collect()}
+    regular = [F.lit(d) for d, n in sorted(totals.items()) if 10 * n >= max(totals.values())]
+    days = F.array(*regular) if regular else F.array().cast("array<date>")
+    grid = cross_grid(hubs, time_slots).select("*", F.explode(days).alias("activity_date"))
     daily = densify(counts, grid, ["hub", "activity_date", "bucket_order", "time_bucket"], "orders")
     recent = F.col("activity_date") > F.lit(history_end - timedelta(days=7))
     same_weekday = F.dayofweek("activity_date") == F.dayofweek(F.lit(target))
-    return daily.groupBy("hub", "bucket_order", "time_bucket").agg(
-        (
-            F.lit(0.5) * F.avg(F.when(recent, F.col("orders")))
-            + F.lit(0.5) * F.avg(F.when(same_weekday, F.col("orders")))
-        ).alias("forecast_orders")
-    ).select(
+    last_days = F.avg(F.when(recent, F.col("orders")))
+    weekdays = F.avg(F.when(same_weekday, F.col("orders")))
+    forecast = (F.coalesce(last_days, weekdays) + F.coalesce(weekdays, last_days)) / 2
+    return daily.groupBy("hub", "bucket_order", "time_bucket").agg(forecast.alias("forecast_orders")).select(
         "hub",
         F.lit(target).alias("forecast_date"),
         "time_bucket",

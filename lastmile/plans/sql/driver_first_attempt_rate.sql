@@ -3,7 +3,7 @@ WITH r AS (
     SELECT driver, CAST(first_ofd_at AS DATE) AS activity_date,
            count(*) AS first_attempts,
            count(*) FILTER (WHERE delivered_at IS NOT NULL AND unable_at IS NULL) AS delivered_first
-    FROM shipments
+    FROM (SELECT DISTINCT shipment_id, driver, first_ofd_at, delivered_at, unable_at FROM shipments)
     WHERE driver IS NOT NULL AND first_ofd_at IS NOT NULL AND (delivered_at IS NOT NULL OR unable_at IS NOT NULL)
     GROUP BY 1, 2
 )

@@ -1,9 +1,12 @@
 -- Per driver and day: first dispatch, last delivery attempt, hours between and attempts.
-WITH e AS (
-    SELECT driver, first_ofd_at AS t, true AS dispatch FROM shipments
-    UNION ALL SELECT driver, latest_ofd_at, true FROM shipments
-    UNION ALL SELECT driver, delivered_at, false FROM shipments
-    UNION ALL SELECT driver, unable_at, false FROM shipments
+WITH shipment AS (
+    SELECT DISTINCT shipment_id, driver, first_ofd_at, latest_ofd_at, delivered_at, unable_at FROM shipments
+),
+e AS (
+    SELECT driver, first_ofd_at AS t, true AS dispatch FROM shipment
+    UNION ALL SELECT driver, latest_ofd_at, true FROM shipment
+    UNION ALL SELECT driver, delivered_at, false FROM shipment
+    UNION ALL SELECT driver, unable_at, false FROM shipment
 ),
 s AS (
     SELECT driver, CAST(t AS DATE) AS activity_date,

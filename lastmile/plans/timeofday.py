@@ -89,9 +89,16 @@ def pickup_distribution_all_customers(shipments: DataFrame, day, time_slots: Dat
     return out.select("customer", "time_bucket", F.col("bucket_order").cast("int").alias("bucket_order"), "orders")
 
 
+def _configured(counts: DataFrame) -> DataFrame:
+    """``counts``, with an error for a slot that has no column in the wide tables."""
+    label = F.col("time_bucket")
+    error = F.raise_error(F.concat(F.lit("time slot without a column: "), label)).cast("string")
+    return counts.withColumn("time_bucket", F.when(label.isin(SLOT_LABELS) | label.isNull(), label).otherwise(error))
+
+
 def to_wide(dist: DataFrame, key: str) -> DataFrame:
     """Long distribution to one row per key and one column per configured slot."""
-    return pivot_wide(dist, key, "time_bucket", "orders", SLOT_LABELS, SLOT_COLUMNS)
+    return pivot_wide(_configured(dist), key, "time_bucket", "orders", SLOT_LABELS, SLOT_COLUMNS)
 
 
 def dispatch_pivot(dist: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ def wide_counts(rows: DataFrame, key: str, ts: str, keys: DataFrame, time_slots:
     Counts are pivoted directly and joined to the key list, without building
     the long key x slot grid first.
     """
-    wide = pivot_wide(count_by_slot(rows, [key], ts, time_slots), key, "time_bucket", "orders", SLOT_LABELS, SLOT_COLUMNS)
+    wide = pivot_wide(_configured(count_by_slot(rows, [key], ts, time_slots)), key, "time_bucket", "orders", SLOT_LABELS, SLOT_COLUMNS)
     joined = keys.select(key).join(wide, key, "left")
     return joined.fillna(0, subset=SLOT_COLUMNS)
 

@@ -93,11 +93,14 @@ def parse_bodies(feed: DataFrame, with_keys: bool = False, distinct: bool = True
     ``distinct=False`` keeps the copies, for callers whose result copies
     cannot change.
     """
-    record = F.from_json("body", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_unreadable"})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    record = F.from_json("body", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_unreadable", **strict})
+    # The parser stops after the first value, so text behind it has to be ruled out here.
+    alone = (F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1) & F.col("body").rlike(r"\}\s*\z")
     extra = [F.json_object_keys("body").alias("_keys")] if with_keys else []
-    parsed = feed.select(*[c for c in feed.columns if c != "body"], record.alias("_r"), *extra)
-    is_object = F.col("_r").isNotNull() & F.col("_r._unreadable").isNull()
-    parsed = parsed.withColumn("is_object", is_object)
+    parsed = feed.select(*[c for c in feed.columns if c != "body"], record.alias("_r"), alone.alias("_alone"), *extra)
+    is_object = F.col("_r").isNotNull() & F.col("_r._unreadable").isNull() & F.coalesce("_alone", F.lit(False))
+    parsed = parsed.withColumn("is_object", is_object).drop("_alone")
     return parsed.dropDuplicates(["feed_row_id"]) if distinct else parsed
 
 
@@ -127,7 +130,7 @@ def decode_parsed(parsed: DataFrame) -> DataFrame:
     typed = raw.select(
         *meta,
         "is_object",
-        F.when(sid.rlike(r"^[0-9]+$"), sid.try_cast("bigint")).alias("shipment_id"),
+        F.when(sid.rlike(r"^[0-9]+\z"), sid.try_cast("bigint")).alias("shipment_id"),
         F.col(names["AWB No"]).alias("awb"),
         *[F.col(names[k]).alias(c) for k, c in TEXT_KEYS.items()],
         *[parse_feed_time(F.col(names[k])).alias(c) for k, c in TIME_KEYS.items()],

@@ -77,6 +77,8 @@ def test_forecast_matches_brute_force(spark, sf001):
     rows = ships.select("hub", "first_ofd_at").where(F.col("hub").isNotNull() & F.col("first_ofd_at").isNotNull()).toPandas()
     rows["d"] = rows.first_ofd_at.dt.date
     rows = rows[(rows.d >= start) & (rows.d <= end)]
+    per_day = rows.groupby("d").size()
+    regular = set(per_day[per_day >= per_day.max() / 10].index)
     slot_rows = slots.toPandas()
     target = end + timedelta(days=1)
     expected = {}
@@ -84,7 +86,7 @@ def test_forecast_matches_brute_force(spark, sf001):
         for s in slot_rows.itertuples():
             in_slot = rows[(rows.hub == hub) & (rows.first_ofd_at.dt.hour >= s.start_hour) & (rows.first_ofd_at.dt.hour < s.end_hour)]
             daily = in_slot.groupby("d").size()
-            days = [start + timedelta(days=i) for i in range(28)]
+            days = [d for d in (start + timedelta(days=i) for i in range(28)) if d in regular]
             series = pd.Series([daily.get(d, 0) for d in days], index=days)
             recent = series[[d > end - timedelta(days=7) for d in days]].mean()
             weekday = series[[d.weekday() == target.weekday() for d in days]].mean()
@@ -93,3 +95,18 @@ def test_forecast_matches_brute_force(spark, sf001):
     for row in got.itertuples():
         assert abs(row.forecast_orders - expected[(row.hub, row.time_bucket)]) < 1e-9
         assert row.forecast_date == target
+
+
+def test_forecast_is_close_to_the_days_that_followed(spark, sf001):
+    """The total of each forecast day lies near the real one; one day alone may be off by chance."""
+    ships = read_table(spark, sf001, "shipments").cache()
+    slots = read_table(spark, sf001, "time_slots")
+    real, said = 0, 0
+    for day in (17, 20, 24):
+        target = date(2026, 3, day)
+        forecast = models.dispatch_volume_forecast(ships, slots, target - timedelta(days=1))
+        total = forecast.agg(F.sum("forecast_orders")).first()[0]
+        count = ships.where((F.to_date("first_ofd_at") == F.lit(target)) & F.col("hub").isNotNull()).count()
+        assert abs(total - count) < 0.2 * count
+        real, said = real + count, said + total
+    assert abs(said - real) < 0.1 * real

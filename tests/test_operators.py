@@ -109,7 +109,7 @@ def test_totals_shares_and_orders(spark):
     labelled = order_by_domain(df, "k", ["c", "a", "b"])
     assert [r.k for r in labelled.collect()] == ["c", "a", "b"]
     calc = df.select(row_total("m", F.lit(None).cast("long")).alias("t"), safe_ratio("m", F.lit(0)).alias("r")).collect()
-    assert all(r.t is None and r.r is None for r in calc)
+    assert all(r.t is None and r.r == 0.0 for r in calc)
 
 
 def test_strict_parse_raises_on_bad_text(spark):
