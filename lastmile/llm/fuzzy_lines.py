@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,29 +19,35 @@ _SPACE = " \t\n\x0b\x0c\r"
 
 
 def _sketch(chars: int, hasher: MinHasher):
-    def compute(texts: list[str | None]) -> tuple[list]:
-        out = []
+    def compute(texts: list[str | None]) -> tuple[pa.Array]:
+        counts, parts = [], []
         for start, end in slices([t or "" for t in texts]):
-            split = [(t or "").split("\n") for t in texts[start:end]]
-            places = [(d, i, line) for d, lines in enumerate(split) for i, x in enumerate(lines) if (line := x.strip(_SPACE))]
-            made = [[] for _ in split]
-            if places:
-                hashes, counts = char_shingles([line for _, _, line in places], chars)
-                keys = hasher.keys(hashes, counts)
-                for (d, i, _), node, size, key in zip(places, digests(hashes, counts).tolist(), counts.tolist(), keys, strict=True):
-                    made[d].append({"line": i, "node": node, "size": size, "bands": key.tobytes()})
-            out += made
-        return (out,)
+            split = [[(i, x) for i, line in enumerate((t or "").split("\n")) if (x := line.strip(_SPACE))] for t in texts[start:end]]
+            counts += map(len, split)
+            numbered = [place for lines in split for place in lines]
+            hashes, sizes = char_shingles([line for _, line in numbered], chars)
+            parts.append((np.array([i for i, _ in numbered], np.int32), digests(hashes, sizes), sizes.astype(np.int32), hasher.keys(hashes, sizes)))
+        lines, nodes, sizes, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
+        width = keys.shape[1] * keys.itemsize
+        offsets = pa.py_buffer(np.arange(len(keys) + 1, dtype=np.int32) * np.int32(width))
+        bands = pa.Array.from_buffers(pa.binary(), len(keys), [None, offsets, pa.py_buffer(np.ascontiguousarray(keys))])
+        found = pa.StructArray.from_arrays([pa.array(lines), pa.array(nodes), pa.array(sizes), bands], names=["line", "node", "size", "bands"])
+        return (pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), found),)
 
     return compute
 
 
 def _members(chars: int):
-    def members(texts: pd.Series, lines: pd.Series) -> pd.Series:
-        found = [t.split("\n")[i].strip(_SPACE) for t, i in zip(texts, lines, strict=True)]
-        return pd.Series([np.unique(char_shingles([x], chars)[0]).tobytes() for x in found])
+    """The sorted distinct shingles of the lines of given numbers, for each text."""
 
-    return F.pandas_udf(members, "binary")
+    def one(line: str) -> bytes:
+        return np.unique(char_shingles([line.strip(_SPACE)], chars)[0]).tobytes()
+
+    def compute(texts: list[str], wanted: list[list[int]]) -> tuple[list]:
+        split = (t.split("\n") for t in texts)
+        return ([[one(lines[i]) for i in numbers] for lines, numbers in zip(split, wanted, strict=True)],)
+
+    return compute
 
 
 @F.pandas_udf(StringType())
@@ -86,10 +93,12 @@ def dedup_lines(documents: DataFrame, chars: int = 8, percent: int = 80) -> Data
     def fetch(wanted: DataFrame) -> DataFrame:
         """One line's shingles for every wanted node."""
         one = lines.groupBy("node").agg(F.min(F.struct("text_key", "doc", "line")).alias("at"))
-        places = wanted.join(one, "node").select(*wanted.columns, "at.*")
+        line = F.struct(*wanted.columns, F.col("at.line").alias("line"))
+        places = wanted.join(one, "node").groupBy("at.text_key", "at.doc").agg(F.collect_list(line).alias("wanted"))
         texts = documents.select(text, text_key(text).alias("found_key"), F.coalesce(F.col("doc_id").cast("long"), last).alias("found"))
         found = texts.join(places.hint("shuffle_hash"), (F.col("text_key") == F.col("found_key")) & (F.col("doc") == F.col("found")))
-        return found.select(*wanted.columns, _members(chars)("text", "line").alias("members"))
+        made = map_texts(found, text, ["wanted"], "members array<binary>", _members(chars), [F.col("wanted.line")])
+        return made.select(F.inline(F.arrays_zip("wanted", "members"))).select(*[f"wanted.{c}" for c in wanted.columns], "members")
 
     groups = similar_groups(lines, BANDS, percent, fetch)
     first = F.min(F.struct("doc", "text_key", "line"))
@@ -114,7 +123,8 @@ def _apply(documents: DataFrame, decisions: DataFrame, last: Column) -> DataFram
         F.col("doc").alias("_doc"), F.col("text_key").alias("_key"), "n_lines", F.when(F.size("gone") > 0, F.col("gone")).alias("gone")
     )
     joined = keyed.join(decided, ["_doc", "_key"], "left")
-    shortened = joined.withColumn("_text", _without_lines("_row.text", "gone"))
+    whole = F.col("_row.text")
+    shortened = joined.withColumn("_text", F.when(F.col("gone").isNull(), whole).otherwise(_without_lines(F.when(F.col("gone").isNotNull(), whole), "gone")))
     own = [(F.col("_text") if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in documents.columns]
     return shortened.select(
         *own,
