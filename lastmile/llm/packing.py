@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECES_PER_SHARD = 20_000
-CHARS_PER_SHARD = 48_000_000
+CHARS_PER_SHARD = 12_000_000
 
 
 def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity: int, per_source: int) -> np.ndarray:
