@@ -550,7 +550,7 @@ def hub_backlog_aging_by_day(spark: SparkSession, tables_dir: str, start=START,
 
 
 def stream_hub_hourly_changes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Live view: distinct shipments changed per hub and hour, final once three days late data have passed."""
+    """Live view: distinct shipments changed per hub and hour, late records included."""
     return update_stream.stream_hub_hourly_changes(
         spark, tables_dir, _stream_state(spark, "stream_hub_hourly_changes", tables_dir, state_dir)
     )

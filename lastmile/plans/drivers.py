@@ -124,11 +124,17 @@ def driver_summary_for_requests(
 
 
 def driver_summary_all_hubs(shipments: DataFrame, day) -> DataFrame:
-    """The driver summary of every non-NULL hub of the table for ``day``, each with its total."""
-    hubs = shipments.where(F.col("hub").isNotNull()).select("hub").distinct()
-    pairs = hubs.select(as_day(day).alias("report_date"), "hub")
-    bounds = None if isinstance(day, Column) else (as_day_value(day), as_day_value(day))
-    return driver_summary_for_requests(shipments, pairs, bounds).drop("report_date")
+    """The driver summary of every non-NULL hub of the table for ``day``, each with its total.
+
+    Rows are grouped by hub, driver and model at once, so a busy hub is
+    combined before the shuffle; the list of hubs only adds the total rows.
+    """
+    at_hubs = shipments.where(F.col("hub").isNotNull())
+    out_counts = out_on_road_counts(at_hubs.where(on_day("latest_ofd_at", day)), ["hub"])
+    rows = driver_rows(at_hubs.where(on_day("delivered_at", day)), out_counts, ["hub"])
+    labels = {"driver": config.GRAND_TOTAL, "vehicle_model": ""}
+    with_totals = append_group_totals(rows, at_hubs.select("hub").distinct(), ["hub"], labels, DRIVER_COUNTS)
+    return _labelled(with_totals, ["hub"], ordered=False)
 
 
 def driver_leaderboard(shipments: DataFrame, day, top_n: int = 10) -> DataFrame:

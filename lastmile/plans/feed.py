@@ -120,37 +120,46 @@ def incremental_feed_ingest(
     exports_per_batch: int = 7,
     max_batches: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Ingest only exports not yet processed; returns the (typed, quarantine) tables so far.
-
-    Units of work are whole exports (copies of a feed row share its export,
-    so de-duplication stays exact within a batch).  The list of pending
-    export ids, one per daily export, is the only thing brought to the
-    driver.  ``max_batches`` bounds one run, so a caller can spread a large
-    backlog over several runs.
+    """Ingest only feed rows not yet processed; returns the (typed, quarantine) tables so far.
+
+    Units of work are exports (copies of a feed row share its export, so
+    de-duplication stays exact within a batch).  The ledger records how many
+    distinct rows of each export were taken in; an export that has grown since
+    is opened again for its new rows.  The list of pending export ids, one per
+    daily export, is the only thing brought to the driver.  ``max_batches``
+    bounds one run, so a caller can spread a large backlog over several runs.
     """
     from lastmile.plans.ledger import Ledger, chunks, new_batch_id
     from lastmile.sources.feed import decode_feed, quarantine_rows, typed_rows
 
-    ledger = Ledger(spark, state_dir, "export_id bigint")
-    pending = (
-        feed.select("export_id").distinct().join(ledger.done(), "export_id", "left_anti").orderBy("export_id")
-    )
-    pending_ids = [row.export_id for row in pending.collect()]
-    for n, batch in enumerate(chunks(pending_ids, exports_per_batch)):
+    ledger = Ledger(spark, state_dir, "export_id bigint, feed_rows bigint")
+    typed_schema = typed_rows(decode_feed(feed)).schema
+    quarantine_schema = quarantine_rows(decode_feed(feed)).schema
+
+    def tables() -> tuple[DataFrame, DataFrame]:
+        return (
+            ledger.read_committed(f"{state_dir}/typed", typed_schema),
+            ledger.read_committed(f"{state_dir}/quarantine", quarantine_schema),
+        )
+
+    row_counts = F.count_distinct("feed_row_id").alias("feed_rows")
+    taken = ledger.done().groupBy("export_id").agg(F.sum("feed_rows").alias("taken"))
+    pending = feed.groupBy("export_id").agg(row_counts).join(taken, "export_id", "left")
+    pending = pending.where(F.col("feed_rows") > F.coalesce("taken", F.lit(0))).orderBy("export_id").collect()
+    for n, batch in enumerate(chunks(pending, exports_per_batch)):
         if max_batches is not None and n >= max_batches:
             break
         batch_id = new_batch_id()
-        part = feed.where(F.col("export_id").isin(batch))
+        part = feed.where(F.col("export_id").isin([row.export_id for row in batch]))
+        grown = [row.export_id for row in batch if row.taken]
+        if grown:
+            known = [t.where(F.col("export_id").isin(grown)).select("feed_row_id") for t in tables()]
+            part = part.join(known[0].union(known[1]), "feed_row_id", "left_anti").select(*feed.columns)
         decoded = decode_feed(part).persist()
         try:
             typed_rows(decoded).write.mode("errorifexists").parquet(f"{state_dir}/typed/batch_id={batch_id}")
             quarantine_rows(decoded).write.mode("errorifexists").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
         finally:
             decoded.unpersist()
-        ledger.commit(part.select("export_id"), batch_id)
-    typed_schema = typed_rows(decode_feed(feed)).schema
-    quarantine_schema = quarantine_rows(decode_feed(feed)).schema
-    return (
-        ledger.read_committed(f"{state_dir}/typed", typed_schema),
-        ledger.read_committed(f"{state_dir}/quarantine", quarantine_schema),
-    )
+        ledger.commit(part.groupBy("export_id").agg(row_counts), batch_id)
+    return tables()

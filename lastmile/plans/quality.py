@@ -21,23 +21,17 @@ from lastmile.operators.quantiles import exact_percentiles
 def duplicate_shipment_rows(shipments: DataFrame) -> DataFrame:
     """(shipment_id, copies, identical) for shipments carried on two or more rows.
 
-    Repeated ids are found first with a per-id count (one long per row is
-    shuffled); only their rows are then compared column by column, grouping
-    by the whole row (NULL equal to NULL), so the full-width shuffle covers
-    the repeated rows alone.
+    One aggregation by id: rows are compared by a 128-bit digest of all their
+    columns (NULL equal to NULL), so no wide column is shuffled.
     """
-    repeated = (
-        shipments.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    )
-    candidates = shipments.join(repeated.select("shipment_id"), "shipment_id", "left_semi")
-    versions = (
-        candidates.groupBy("shipment_id", F.struct(*shipments.columns).alias("_row"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("shipment_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
-    )
-    return repeated.join(versions, "shipment_id").select(
-        "shipment_id", "copies", (F.col("_versions") == 1).alias("identical")
+    # Hashing skips NULLs, so their places are part of what is hashed.
+    row = [*[F.col(f"`{c}`") for c in shipments.columns], *[F.col(f"`{c}`").isNull() for c in shipments.columns]]
+    digests = shipments.select("shipment_id", F.xxhash64(*row).alias("_a"), F.xxhash64(F.lit("second"), *row).alias("_b"))
+    same = (F.min("_a") == F.max("_a")) & (F.min("_b") == F.max("_b"))
+    return (
+        digests.groupBy("shipment_id")
+        .agg(F.count(F.lit(1)).alias("copies"), same.alias("identical"))
+        .where(F.col("copies") >= 2)
     )
 
 

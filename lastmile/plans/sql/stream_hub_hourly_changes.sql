@@ -1,9 +1,5 @@
--- Distinct shipments changed per hub and hour, for hours at least three days behind the newest change.
-WITH h AS (
-    SELECT hub, shipment_id, date_trunc('hour', updated_at) AS hour_start
-    FROM shipment_updates WHERE hub IS NOT NULL AND updated_at IS NOT NULL
-)
-SELECT hub, hour_start, count(DISTINCT shipment_id)::BIGINT AS shipments
-FROM h
-WHERE hour_start <= (SELECT max(hour_start) FROM h) - INTERVAL 3 DAY
-GROUP BY hub, hour_start
+-- Distinct shipments changed per hub and hour of change.
+SELECT hub, date_trunc('hour', updated_at) AS hour_start, count(DISTINCT shipment_id)::BIGINT AS shipments
+FROM shipment_updates
+WHERE hub IS NOT NULL AND updated_at IS NOT NULL
+GROUP BY ALL

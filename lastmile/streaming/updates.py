@@ -131,59 +131,20 @@ def stream_pickup_bucket_counts(
     return _slot_counts(spark, facts, "customer", state_dir)
 
 
-# Largest delay with which change records arrive after the change; records
-# later than this behind the newest change are not counted by the live view.
-CHANGE_LATENESS = "3 days"
-
-
-def wall_clock_instant(ts: str) -> Column:
-    """The wall-clock time read as if it were UTC, as TIMESTAMP (no session zone involved).
-
-    Streaming watermarks need TIMESTAMP; building the instant from calendar
-    fields keeps event-time arithmetic on the wall clock.
-    """
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    micros = days * 86_400_000_000 + F.hour(ts).cast("long") * 3_600_000_000
-    return F.timestamp_micros(micros)
-
-
-def hub_hourly_change_stream(updates: DataFrame, lateness: str = CHANGE_LATENESS) -> DataFrame:
-    """Distinct shipments changed per hub and hour of change, with a watermark.
-
-    Repeated deliveries and several changes of one shipment in the hour
-    count once; state older than the watermark is dropped, so it stays
-    bounded, and each hour is emitted once, final, when the watermark passes.
-    """
-    hours = updates.where(F.col("hub").isNotNull() & F.col("updated_at").isNotNull()).select(
-        "hub",
-        "shipment_id",
-        wall_clock_instant("updated_at").alias("_hour"),
-        F.make_timestamp_ntz(
-            F.year("updated_at"), F.month("updated_at"), F.dayofmonth("updated_at"), F.hour("updated_at"),
-            F.lit(0), F.lit(0),
-        ).alias("hour_start"),
-    )
-    return (
-        hours.withWatermark("_hour", lateness)
-        .dropDuplicates(["hub", "shipment_id", "_hour"])
-        .groupBy("hub", "_hour", "hour_start")
-        .agg(F.count(F.lit(1)).alias("shipments"))
-        .select("hub", "hour_start", "shipments")
+def hub_hour_facts(updates: DataFrame) -> DataFrame:
+    """(hub, hour_start, shipment_id) for every change with a hub and a time."""
+    hour_start = F.make_timestamp_ntz(
+        F.year("updated_at"), F.month("updated_at"), F.dayofmonth("updated_at"), F.hour("updated_at"), F.lit(0), F.lit(0)
     )
+    known = updates.where(F.col("hub").isNotNull() & F.col("updated_at").isNotNull())
+    return known.select("hub", hour_start.alias("hour_start"), "shipment_id")
 
 
 def stream_hub_hourly_changes(
     spark: SparkSession, tables_dir: str, state_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Write finalized (hub, hour) change counts to an exactly-once Parquet sink; returns the sink."""
-    counts = hub_hourly_change_stream(stream_table(spark, tables_dir, "shipment_updates", files_per_trigger))
-    query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{state_dir}/hours")
-        .option("checkpointLocation", f"{state_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return spark.read.parquet(f"{state_dir}/hours")
+    """Per hub and hour of change, up to the newest record: distinct shipments, late records included."""
+    keys = ["hub", "hour_start"]
+    facts = hub_hour_facts(stream_table(spark, tables_dir, "shipment_updates", files_per_trigger))
+    run_until_caught_up(_run(count_distinct_shipments(facts, keys), state_dir))
+    return latest_per_key(spark, f"{state_dir}/log", keys, [*keys, "shipments"])

@@ -46,6 +46,17 @@ def test_incremental_ingest_survives_stop_and_crash(spark, sf0001, scratch_dir):
     assert ledger.count() == ledger.select("export_id").distinct().count() == feed.select("export_id").distinct().count()
 
 
+def test_incremental_ingest_takes_rows_that_land_late_in_a_known_export(spark, sf0001, scratch_dir):
+    feed = read_table(spark, sf0001, "shipment_feed")
+    state = os.path.join(scratch_dir, "late")
+    early, _ = feed_plans.incremental_feed_ingest(spark, feed.where("record_no % 3 <> 0"), state, exports_per_batch=50)
+    full = typed_rows(decode_feed(feed))
+    assert early.count() < full.count()
+    typed, quarantine = feed_plans.incremental_feed_ingest(spark, feed, state, exports_per_batch=50)
+    assert canonical(typed.collect()) == canonical(full.collect())
+    assert quarantine.count() == feed_plans.feed_quarantine(feed).count()
+
+
 def test_backfill_resumes_without_redoing(spark, sf0001, scratch_dir):
     shipments = read_table(spark, sf0001, "shipments")
     requests = read_table(spark, sf0001, "run_requests")
