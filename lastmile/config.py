@@ -11,6 +11,7 @@ from datetime import date
 # Shipment statuses that the reports test for.
 DELIVERED = "Delivered"
 OUT_FOR_DELIVERY = "Out-For-Delivery"
+CANCELLED = "Cancelled"
 # Statuses of a shipment waiting at its hub (the backlog set).
 BACKLOG_STATUSES = ("Picked", "At-Hub", "Returned-To-Hub")
 # Every status the tracking system is known to emit.
@@ -64,6 +65,8 @@ TIME_BUCKETS = (
 DEFAULT_REPORT_DAY = date(2026, 3, 16)
 ACTIVITY_START = date(2026, 3, 1)
 ACTIVITY_END = date(2026, 3, 31)
+# When the snapshot was taken; nothing later is known.
+SNAPSHOT_END = "2026-03-31 04:00:00"
 
 
 def slot_column_name(label: str) -> str:

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import config
-from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models, quality, timeofday
+from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models, quality, service, timeofday
 from lastmile.plans import changes as change_plans
 from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
@@ -36,6 +36,7 @@ REQUIRED_COLUMNS = {
     "hubs": ["hub_name", "on_dashboard", "dashboard_rank"],
     "shippers": ["shipper_name", "key_account"],
     "time_slots": ["bucket_order", "time_bucket", "start_hour", "end_hour"],
+    "sla_targets": ["segment", "allowed_hours"],
     "run_requests": ["request_id", "report_date", "hub", "requested_at"],
     "shipment_updates": ["update_id", "shipment_id", "change_type", "updated_at", "received_at", "status", "hub"],
     "shipment_feed": ["feed_row_id", "export_id", "record_no", "exported_at", "body"],
@@ -312,6 +313,13 @@ def run_request_audit(spark: SparkSession, tables_dir: str, start=START, end=END
     )
 
 
+def hub_sla_breaches(spark: SparkSession, tables_dir: str, until=config.SNAPSHOT_END) -> DataFrame:
+    """Per hub and due date: shipments due, and those not delivered within the hours agreed with their customer."""
+    return service.hub_sla_breaches(
+        _shipments(spark, tables_dir), _table(spark, tables_dir, "shippers"), _table(spark, tables_dir, "sla_targets"), until
+    )
+
+
 # Raw feed -----------------------------------------------------------------
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("shipments", "hubs", "shippers", "time_slots", "run_requests", "shipment_updates", "shipment_feed")
+TABLES = ("shipments", "hubs", "shippers", "sla_targets", "time_slots", "run_requests", "shipment_updates", "shipment_feed")
 
 
 def normalize(value):
