@@ -88,24 +88,26 @@ def nodes_of(text: str, fixed: list[Span]) -> tuple[list[Span], list[int], list[
     return [n[:3] for n in nodes], [n[3] for n in nodes], forms
 
 
-def _returns(forms: list[str]) -> list[tuple[int, int]]:
-    """Each node with the next one of the same form."""
-    last, pairs = {}, []
-    for i, form in enumerate(forms):
-        if form in last:
-            pairs.append((last[form], i))
-        last[form] = i
-    return pairs
+def _returns(kinds: list[int], forms: list[str]) -> list[tuple[int, int]]:
+    """The first named credential of each form, or else the form's first node, with every other node of that form."""
+    heads: dict[str, int] = {}
+    for i, (kind, form) in enumerate(zip(kinds, forms, strict=True)):
+        if form not in heads or kind == _SECRET != kinds[heads[form]]:
+            heads[form] = i
+    return [(heads[form], i) for i, form in enumerate(forms) if heads[form] != i]
 
 
 class SkipChain:
     """Log potentials of the field, estimated piece by piece from counts over a corpus.
 
-    ``shape[c, k]`` weighs a token of shape c for kind k; ``chain[j, k]`` and
-    ``skip[j, k]`` weigh kinds j and k for neighbours and for tokens of one form.
+    ``shape[c, k]`` weighs a token of shape c for kind k, ``chain[j, k]`` kinds j
+    and k for neighbours.  Tokens of one form are of one kind but for a share of
+    ``change``.  They also have one shape, which must not count as new evidence
+    each time, so their pull towards equal kinds grows as the kind gets rarer
+    among tokens of that shape.
     """
 
-    def __init__(self, counts: dict[tuple[str, int, int], int]):
+    def __init__(self, counts: dict[tuple[str, int, int], int], change: float = 0.01):
         n = OTHER + 1
 
         def table(kind: str, rows: int) -> np.ndarray:
@@ -115,25 +117,33 @@ class SkipChain:
                     out[a, b] += count
             return out
 
-        shape, chain, skip = table("shape", 12), table("chain", n), table("skip", n)
+        shape, chain = table("shape", 12), table("chain", n)
         self.shape = np.log(shape / shape.sum(1, keepdims=True))
         lift = lambda t: np.log(t * t.sum() / np.outer(t.sum(1), t.sum(0)))
         # Neighbours say little; one of them alone never outweighs a token's own shape.
         self.chain = np.clip(lift(chain + chain.T), -1, 1)
-        self.skip = lift(skip + skip.T + 20 * np.eye(n))
+        self.change = change
+
+    def _skip(self, shapes: np.ndarray, returns: np.ndarray) -> np.ndarray:
+        """The weight of each pair of kinds for every pair of nodes of one form."""
+        # A node without a shape has a fixed kind, whose frequency plays no part.
+        rarity = np.where(shapes[:, None] >= 0, -self.shape[shapes], 0) / 2
+        equal = np.exp(rarity[returns[:, 0]] + rarity[returns[:, 1]]) * (1 - self.change)
+        return np.log(equal[:, :, None] * np.eye(OTHER + 1) + self.change)
 
     def kinds(self, nodes: list[Span], shapes: list[int], forms: list[str], rounds: int = 20) -> np.ndarray:
         """The likeliest kind of each node, by damped loopy sum-product messages."""
         given = np.array([k for _, k, _ in nodes])
         open_nodes = given == OTHER
-        own = np.full((len(nodes), OTHER + 1), -30.0)
+        # So low that no number of neighbours and returns overrules a given kind.
+        own = np.full((len(nodes), OTHER + 1), -1e9)
         own[np.arange(len(nodes)), given] = 0
         both = [_SECRET, OTHER]
         own[np.ix_(open_nodes, both)] = self.shape[np.array(shapes)[open_nodes]][:, both]
         pairs = [(i, i + 1) for i in range(len(nodes) - 1)]
-        returns = _returns(forms)
-        ends = np.array(pairs + returns, dtype=int).reshape(-1, 2)
-        weights = np.concatenate([np.repeat(w[None], m, 0) for w, m in ((self.chain, len(pairs)), (self.skip, len(returns)))])
+        returns = np.array(_returns(given.tolist(), forms), dtype=int).reshape(-1, 2)
+        ends = np.concatenate([np.array(pairs, dtype=int).reshape(-1, 2), returns])
+        weights = np.concatenate([np.repeat(self.chain[None], len(pairs), 0), self._skip(np.array(shapes), returns)])
         source, target = np.concatenate([ends, ends[:, ::-1]]).T
         weights = np.concatenate([weights, weights.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(ends))
@@ -152,14 +162,15 @@ class SkipChain:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of shapes and neighbours.  What returns unnamed after a text has named it is no example of either kind."""
     for batch in batches:
         counts: Counter = Counter()
         for text in batch["text"]:
             nodes, shapes, forms = nodes_of(text, fixed_spans(text))
-            kinds = [k for _, k, _ in nodes]
-            counts.update(("shape", s, k) for s, k in zip(shapes, kinds, strict=True) if s >= 0)
-            counts.update(("chain", a, b) for a, b in zip(kinds, kinds[1:], strict=False))
-            counts.update(("skip", kinds[i], kinds[j]) for i, j in _returns(forms))
+            named = {form for (_, k, _), form in zip(nodes, forms, strict=True) if k == _SECRET}
+            kinds = [None if k == OTHER and form in named else k for (_, k, _), form in zip(nodes, forms, strict=True)]
+            counts.update(("shape", s, k) for s, k in zip(shapes, kinds, strict=True) if s >= 0 and k is not None)
+            counts.update(("chain", a, b) for a, b in zip(kinds, kinds[1:], strict=False) if a is not None and b is not None)
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["piece", "a", "b", "n"])
 
 

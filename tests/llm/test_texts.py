@@ -41,6 +41,19 @@ def test_a_named_credential_is_found_wherever_it_returns(spark):
     assert masked[1] == "mail <EMAIL> or <PHONE>" and masked[0].count("<SECRET>") == 2 and masked[3] is None
 
 
+@pytest.mark.parametrize("ordinary", [0, 3000])
+def test_unnamed_returns_are_found_in_a_large_corpus_too(spark, ordinary):
+    # Made-up credentials, and as many ordinary tokens of the same shape as asked for.
+    rng = random.Random(4)
+    token = lambda: "".join(rng.choice("abcdef") + rng.choice("0123456789") for _ in range(20))
+    texts = [f"token = {x} and later" + f" {x} again" * (40 if i == 0 else 1) for i in range(400) for x in [token()]]
+    texts += [f"commit {token()} was built" for _ in range(ordinary)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_secret for r in find_personal_data(docs, fit(docs)).collect()}
+    assert found[0] == 41 and all(found[i] == 2 for i in range(1, 400))
+    assert all(found[i] == 0 for i in range(400, len(texts)))
+
+
 def noisy_documents(spark):
     """Invented texts, a third of them full of symbols, with labels."""
     rng = random.Random(2)
