@@ -14,19 +14,23 @@ from lastmile.llm.fuzzy_lines import dedup_lines
 from lastmile.llm.ngram_join import ngram_join
 from lastmile.llm.packing import pack
 from lastmile.llm.personal_data import fit, mask_personal_data
+from lastmile.llm.row_keys import with_row_key
 from lastmile.sources.outputs import run_folder
 from lastmile.sources.tables import read_table
 
 
-def _named(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among ``chosen`` (null matches null)."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_chosen"]), "left_semi")
+_ROW = "_row_key"
+
+
+def _kept(keyed: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows that ``judged`` keeps, each decided by its own key: ids may be missing or repeated."""
+    return keyed.join(judged.where("kept").select(_ROW), _ROW, "left_semi").drop(_ROW)
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _named(docs, judge_quality(docs, read_table(spark, tables_dir, "labels")).where("kept"))
+    keyed = with_row_key(docs, _ROW)
+    return _kept(keyed, judge_quality(keyed, read_table(spark, tables_dir, "labels"), [_ROW]))
 
 
 def lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,8 +41,8 @@ def lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word runs overlap by 80 % or more."""
-    groups = ngram_join(docs, words=5, percent=80)
-    return _named(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    keyed = with_row_key(docs, _ROW)
+    return _kept(keyed, ngram_join(keyed, words=5, percent=80, row_key=_ROW))
 
 
 def privacy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

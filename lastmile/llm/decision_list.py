@@ -67,8 +67,8 @@ def _repeated(words: Column) -> Column:
     return bind(hashes, count)
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """(doc_id, counts over the whole text), one row per document; a null text counts as empty.
+def text_statistics(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, columns ``keep``, counts over the whole text), one row per document; a null text counts as empty.
 
     Words stand between ASCII white space.  ``n_dup_lines`` counts lines with a
     word that equal an earlier line, ``n_repeat_words`` the words in runs of
@@ -77,8 +77,9 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     words = bind(words_of(text), lambda w: F.struct(F.size(w).alias("n"), _repeated(w).alias("repeated")))
-    counted = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+    counted = documents.select("doc_id", *keep, F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id",
+        *keep,
         words.alias("words"),
         F.length(F.regexp_replace(text, SPACES, "")).alias("word_chars"),
         count_chars(text, r"[#*$%&|<>]").alias("n_symbols"),
@@ -98,7 +99,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "n_digits": F.col("n_digits"),
         "n_lines": F.col("lines.n"),
     }
-    return counted.select("doc_id", *[value.cast("long").alias(name) for name, value in counts.items()])
+    return counted.select("doc_id", *keep, *[value.cast("long").alias(name) for name, value in counts.items()])
 
 
 def _all(rule: Sequence[Test]) -> Column:
@@ -180,7 +181,7 @@ def verdict(rules: Sequence[Rule]) -> Column:
     return listed.otherwise(True)
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Which documents are good enough to keep.
 
     A document fails outright with fewer than 50 words, or with more than half
@@ -189,13 +190,14 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     limits count.
 
     Returns (doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept), one row per input row.
+    n_repeat_words, base_failed, kept) and the columns ``keep``, one row per
+    input row.
     """
-    statistics = stored(text_statistics(documents))
+    statistics = stored(text_statistics(documents, keep))
     with_features = statistics.select("*", *[F.expr(value).alias(name) for name, value in FEATURES.items()])
     marked = labels.select("doc_id", "quality").where("quality is not null").distinct()
     rules = learn_rules(with_features.join(marked, "doc_id"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return with_features.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & verdict(rules)).alias("kept")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & verdict(rules)).alias("kept"), *keep
     )

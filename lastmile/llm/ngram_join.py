@@ -36,7 +36,7 @@ def _members(words: int):
     return compute
 
 
-def ngram_join(documents: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
+def ngram_join(documents: DataFrame, words: int = 4, percent: int = 85, row_key: str | None = None) -> DataFrame:
     """Groups of documents that links of high n-gram overlap connect.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.  A
@@ -51,14 +51,19 @@ def ngram_join(documents: DataFrame, words: int = 4, percent: int = 85) -> DataF
     smallest doc_id that links reach.  A null or blank text has an empty set
     and no link.  Rows with equal sets are always linked, whatever their ids; a
     null doc_id is never the smallest unless its group has no other.
+
+    With ``row_key``, a column that no two rows share, the result has it too,
+    and ``kept``: true for exactly one row of each group, one with the smallest
+    doc_id.
     """
+    key = [row_key] if row_key else []
     hasher = MinHasher(BANDS, ROWS)
     text = F.col("text")
     sketches = stored(
         map_texts(
             documents,
             text,
-            ["doc_id", text_key(text).alias("text_key")],
+            ["doc_id", text_key(text).alias("text_key"), *key],
             "n_shingles long, node long, bands binary",
             _sketch(words, hasher),
         )
@@ -75,10 +80,12 @@ def ngram_join(documents: DataFrame, words: int = 4, percent: int = 85) -> DataF
         return map_texts(found, F.col("text"), wanted.columns, "members binary", _members(words))
 
     groups = similar_groups(filled, BANDS, percent, fetch)
-    nodes = filled.groupBy("node").agg(F.min("doc_id").alias("least")).join(groups, "node", "left")
+    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *key)
+    nodes = filled.groupBy("node").agg(F.min(first).alias("least")).join(groups, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-    least = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = nodes.join(least, "component").select("node", "component_id")
+    least = nodes.groupBy("component").agg(F.min("least").alias("first"))
+    named = nodes.join(least, "component").select("node", "first")
+    kept = [F.coalesce(F.col(row_key) == F.col(f"first.{row_key}"), F.lit(True)).alias("kept")] if row_key else []
     return sketches.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), *key, *kept
     )
