@@ -8,6 +8,7 @@ arithmetic over a hub x slot x date grid), so they grow with the tables.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -134,12 +135,13 @@ def dispatch_volume_forecast(
     """Next-day first dispatches per hub and slot from the ``weeks`` weeks ending ``history_end``.
 
     forecast = 0.5 x mean of the last 7 days + 0.5 x mean of the same
-    weekday over the window.  Only days of regular activity count: those with at
-    least a tenth of the dispatches of the window's busiest day, so the time
-    before records begin does not pull the mean down.  On such a day a hub and
-    slot without dispatches counts as zero.  Without an earlier day of the same
-    weekday the last 7 days decide alone.  Hubs are those that dispatched in the
-    window.
+    weekday over the window.  Days count from the start of regular activity on,
+    quiet ones and those without any dispatch too, so the time before records
+    begin does not pull the mean down.  That start is the first day with at least
+    a tenth of the usual dispatches: the median day's, of the window or of its
+    latest 7 days, whichever is more.  On a day that counts, a hub and slot
+    without dispatches counts as zero.  Without an earlier day of the same weekday
+    the last 7 days decide alone.  Hubs are those that dispatched in the window.
     """
     start = history_end - timedelta(days=7 * weeks - 1)
     target = history_end + timedelta(days=1)
@@ -150,7 +152,10 @@ def dispatch_volume_forecast(
     hubs = rows.select("hub").distinct()
     # At most one row for each day of the window.
     totals = {r.activity_date: r["count"] for r in rows.groupBy("activity_date").count().collect()}
-    regular = [F.lit(d) for d, n in sorted(totals.items()) if 10 * n >= max(totals.values())]
+    active = [totals[d] for d in sorted(totals)]
+    usual = max(median(active), median(active[-7:])) if active else 0
+    begin = min((d for d, n in totals.items() if 10 * n >= usual), default=target)
+    regular = [F.lit(begin + timedelta(days=i)) for i in range((target - begin).days)]
     days = F.array(*regular) if regular else F.array().cast("array<date>")
     grid = cross_grid(hubs, time_slots).select("*", F.explode(days).alias("activity_date"))
     daily = densify(counts, grid, ["hub", "activity_date", "bucket_order", "time_bucket"], "orders")

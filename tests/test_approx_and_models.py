@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lastmile.plans import approx, models, quality
@@ -97,6 +98,20 @@ def test_forecast_matches_brute_force(spark, sf001):
         assert row.forecast_date == target
 
 
+@pytest.mark.parametrize(("changed", "expected"), [({}, (6 * 20 / 7 + 1) / 2), ({date(2026, 3, 11): 500}, ((5 * 20 + 500) / 7 + 1) / 2)])
+def test_forecast_counts_quiet_days_and_ordinary_days_beside_a_peak(spark, changed, expected):
+    """20 dispatches a day from Monday 2 March on; Sundays have one or none, and the days before a stray one."""
+    end = date(2026, 3, 14)
+    per_day = {date(2026, 2, 20) + timedelta(days=i): 1 for i in range(10)}
+    per_day |= {date(2026, 3, d): 20 for d in range(2, 15)} | {date(2026, 3, 1): 2, date(2026, 3, 8): 0} | changed
+    rows = [("A", datetime(d.year, d.month, d.day, 9)) for d, n in per_day.items() for _ in range(n)]
+    ships = spark.createDataFrame(rows, "hub string, first_ofd_at timestamp_ntz")
+    slots = spark.createDataFrame([(1, "day", 0, 24)], "bucket_order int, time_bucket string, start_hour int, end_hour int")
+    (row,) = models.dispatch_volume_forecast(ships, slots, end).collect()
+    assert (row.hub, row.forecast_date) == ("A", date(2026, 3, 15))
+    assert row.forecast_orders == pytest.approx(expected)
+
+
 def test_forecast_is_close_to_the_days_that_followed(spark, sf001):
     """The total of each forecast day lies near the real one; one day alone may be off by chance."""
     ships = read_table(spark, sf001, "shipments").cache()
