@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lastmile.llm.columns import LOWER, UPPER
 from lastmile.llm.hashing import slices
+from lastmile.llm.row_keys import with_row_key
 from lastmile.llm.stored import stored
 from lastmile.llm.texts import map_texts
 from lastmile.llm.url_filter import host_of, path_of
@@ -29,10 +30,17 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_letters(labelled: DataFrame, max_rows: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log likelihood of each trigram cell in them, from about ``max_rows`` rows (text, lang)."""
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = max(1, -(-rows.count() // max_rows))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+    """All languages of the rows (text, lang), and the log likelihood of each trigram cell in them.
+
+    A language with more than ``max_rows`` rows is learnt from about that many at most,
+    picked row by row, so copies of one text count as often as they occur.
+    """
+    rows = labelled.select("text", "lang").where("text <> '' and lang is not null")
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    large = [F.lit(x) for lang, n in sizes.items() if n > max_rows for x in (lang, -(-n // max_rows))]
+    if large:
+        share = F.coalesce(F.create_map(*large)[F.col("lang")], F.lit(1))
+        rows = with_row_key(rows, "_row").where(F.pmod(F.xxhash64("_row"), share) == 0).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

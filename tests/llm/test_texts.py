@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from lastmile.llm.decision_list import judge_quality, text_statistics
-from lastmile.llm.language_id import identify_language, learn_letters, page_records
+from lastmile.llm.language_id import CELLS, _trigrams, identify_language, learn_letters, page_records
 from lastmile.llm.packing import pack
 from lastmile.llm.personal_data import find_personal_data, fit, fixed_spans, mask_personal_data
 from lastmile.llm.quality_model import score_quality
@@ -122,6 +122,21 @@ def test_language_uses_letters_and_surroundings(spark):
     assert all(found[i] == ("en" if i % 2 else "de") for i in range(20)) and found[100] == "de" and found[101] in languages
 
 
+@pytest.mark.parametrize("from_files", [True, False])
+def test_rare_languages_are_learnt_and_copies_count_as_rows(spark, scratch_dir, from_files):
+    # Invented texts: half of the frequent language's rows are copies of one.
+    rows = [(f"word {i:05}" if i % 2 else "qqqqqqqqqq", "en") for i in range(6000)] + [(f"sana {i}", "fi") for i in range(3)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    if from_files:
+        labelled.write.parquet(f"{scratch_dir}/labelled.parquet")
+        labelled = spark.read.parquet(f"{scratch_dir}/labelled.parquet")
+    languages, letters = learn_letters(labelled, max_rows=600)
+    assert languages == ["en", "fi"]
+    copied = np.exp(letters[0, _trigrams(["qqqqqqqqqq"])[0][-1]])
+    # About 300 of 600 rows with 8 such runs among 10; 0.5 is added to each cell.
+    assert copied == pytest.approx(300 * 8 / (600 * 10 + 0.5 * CELLS), rel=0.25)
+
+
 def test_sampled_pieces_round_trip_and_repeat(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
