@@ -1,10 +1,11 @@
 """Find and mask personal data and credentials in whole texts.
 
 Patterns find what has a fixed form.  A skip-chain conditional random field
-finds credentials that have none: its nodes are the spans that patterns fixed
-and all long tokens of letters and digits, neighbours are linked, and so are
-occurrences of the same or a similar token however far apart.  A token that the
-text names as a password once is thus recognised wherever it returns.
+finds credentials that have none: its nodes are the spans that patterns fixed,
+all long tokens of letters and digits, and whatever the text names as a
+credential, of any length and alphabet, wherever it stands.  Neighbours are
+linked, and so are occurrences of the same or a similar token however far apart.
+What the text names as a password once is thus recognised wherever it returns.
 """
 
 from __future__ import annotations
@@ -32,7 +33,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[^0-9]+")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])(?=[0-9_+/=-]*[A-Za-z])[A-Za-z0-9_+/=-]{16,}+")
-_NAMED = re.compile(r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key)[\"']?[ \t]*[:=][ \t]*[\"']?$", re.IGNORECASE)
+_NAMED = re.compile(
+    r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key)[\"']?[ \t]*[:=]+>?[ \t]*"
+    r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?([^\s\"']*[^\s\"'.,;:)\]}>]))",
+    re.IGNORECASE,
+)
+_NAMES = ("token", "secret", "passw", "pwd", "key")
+_WORD = re.compile(r"[^\W_]+")
 _FORM = re.compile(r"[^a-z0-9]+")
 Span = tuple[int, int, int]
 
@@ -67,8 +74,41 @@ def fixed_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def _credentials(text: str) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of the values that the text names as credentials, then of their other occurrences as whole words.
+
+    A value goes to its closing quote, or without quotes to the next white space,
+    less closing punctuation.  One without letters and digits is mere syntax.
+    """
+    lower = text.lower()
+    if not any(name in lower for name in _NAMES):
+        return []
+    named = [m.span(m.lastindex) for m in _NAMED.finditer(text) if _WORD.search(m[m.lastindex])]
+    if not named:
+        return []
+    by_word: dict[str, list[tuple[int, str]]] = {}
+    for value in sorted({text[s:e] for s, e in named}, key=len, reverse=True):
+        word = _WORD.search(value)
+        by_word.setdefault(word[0], []).append((word.start(), value))
+    taken = bytearray(len(text))
+    for s, e in named:
+        taken[s:e] = b"\1" * (e - s)
+    others = []
+    for m in _WORD.finditer(text):
+        for before, value in by_word.get(m[0], ()):
+            s, e = m.start() - before, m.start() - before + len(value)
+            whole = not (value[-1].isalnum() and text[e : e + 1].isalnum())
+            if s >= 0 and whole and text.startswith(value, s) and taken.find(1, s, e) < 0:
+                taken[s:e] = b"\1" * (e - s)
+                others.append((s, OTHER, e))
+                break
+    return [(s, _SECRET, e) for s, e in named] + others
+
+
 def _shape(token: str) -> int:
-    """The cell of a token by length and alphabet, 0 to 11."""
+    """The cell of a token by length and alphabet, 0 to 11, or 12 for what is no long token of letters and digits."""
+    if not _TOKEN.fullmatch(token):
+        return 12
     length = np.searchsorted([24, 36, 48], len(token), side="right")
     return int(length) * 3 + (0 if re.fullmatch(r"[0-9a-f]+", token) else 1 if token.isalnum() else 2)
 
@@ -76,15 +116,19 @@ def _shape(token: str) -> int:
 def nodes_of(text: str, fixed: list[Span]) -> tuple[list[Span], list[int], list[str]]:
     """The graph's nodes by start: spans, shapes (-1 where a pattern fixed the kind) and forms that similar tokens share."""
     nodes = [(s, k, e, -1) for s, k, e in fixed]
-    ends = np.array([e for _, _, e in fixed])
-    starts = np.array([s for s, _, _ in fixed])
-    for m in _TOKEN.finditer(text):
-        if len(fixed) and ((starts < m.end()) & (ends > m.start())).any():
-            continue
-        named = _NAMED.search(text, max(0, m.start() - 40), m.start())
-        nodes.append((m.start(), _SECRET if named else OTHER, m.end(), _shape(m[0])))
+    taken = bytearray(len(text))
+    for s, _, e in fixed:
+        taken[s:e] = b"\1" * (e - s)
+    # A credential may hold what looks like a number or address; it is left out only if such spans cover it.
+    credentials = [(s, k, e) for s, k, e in _credentials(text) if taken.find(0, s, e) >= 0]
+    for s, k, e in credentials:
+        taken[s:e] = b"\1" * (e - s)
+        nodes.append((s, k, e, _shape(text[s:e])))
+    for m in _TOKEN.finditer(text) if _CANDIDATE.search(text) else ():
+        if taken.find(1, m.start(), m.end()) < 0:
+            nodes.append((m.start(), OTHER, m.end(), _shape(m[0])))
     nodes.sort()
-    forms = [_FORM.sub("", text[s:e].lower()) for s, _, e, _ in nodes]
+    forms = [_FORM.sub("", text[s:e].lower()) or text[s:e] for s, _, e, _ in nodes]
     return [n[:3] for n in nodes], [n[3] for n in nodes], forms
 
 
@@ -117,7 +161,7 @@ class SkipChain:
                     out[a, b] += count
             return out
 
-        shape, chain = table("shape", 12), table("chain", n)
+        shape, chain = table("shape", 13), table("chain", n)
         self.shape = np.log(shape / shape.sum(1, keepdims=True))
         lift = lambda t: np.log(t * t.sum() / np.outer(t.sum(1), t.sum(0)))
         # Neighbours say little; one of them alone never outweighs a token's own shape.
@@ -184,8 +228,6 @@ def fit(documents: DataFrame) -> SkipChain:
 def all_spans(text: str, model: SkipChain) -> tuple[list[Span], list[Span]]:
     """Spans with a fixed form, and those with the field's credentials added; both by start, then kind."""
     fixed = fixed_spans(text)
-    if not _CANDIDATE.search(text):
-        return fixed, fixed
     nodes, shapes, forms = nodes_of(text, fixed)
     if len(nodes) == len(fixed):
         return fixed, fixed

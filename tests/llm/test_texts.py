@@ -54,6 +54,21 @@ def test_unnamed_returns_are_found_in_a_large_corpus_too(spark, ordinary):
     assert all(found[i] == 0 for i in range(400, len(texts)))
 
 
+def test_named_credentials_of_any_form_are_masked_everywhere(spark):
+    # Made-up passwords and keys.
+    texts = {
+        "password: Summer2024x. Later Summer2024x, not Summer2024xy": "password: <SECRET>. Later <SECRET>, not Summer2024xy",
+        "pwd=hunter and hunter": "pwd=<SECRET> and <SECRET>",
+        '{"secret": "größe & co", "b": 1} (größe & co)': '{"secret": "<SECRET>", "b": 1} (<SECRET>)',
+        "api_key = 'k-4111 1111 1111 1111-k'": "api_key = '<SECRET>'",
+        "if token == x9: mail jo@example.com": "if token == <SECRET>: mail <EMAIL>",
+        "the token: { } is empty, Summer2024x": "the token: { } is empty, Summer2024x",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs, fit(docs)).collect()}
+    assert [masked[i] for i in range(len(texts))] == list(texts.values())
+
+
 def noisy_documents(spark):
     """Invented texts, a third of them full of symbols, with labels."""
     rng = random.Random(2)
