@@ -11,11 +11,14 @@ from lastmile.llm.chunk_recipes import exact_duplicates
 from lastmile.llm.decision_list import judge_quality
 from lastmile.llm.fuzzy_lines import dedup_lines
 from lastmile.llm.language_id import identify_language, learn_letters, page_records
+from lastmile.llm.lexical_search import search_documents
 from lastmile.llm.ngram_join import ngram_join
 from lastmile.llm.packing import pack
 from lastmile.llm.personal_data import find_personal_data, fit
 from lastmile.llm.quality_model import score_quality
 from lastmile.llm.sampled_pieces import read_vocabulary, sample_pieces
+from lastmile.llm.token_files import read_tokens, write_tokens
+from lastmile.sources.outputs import run_folder
 from lastmile.sources.tables import read_table
 
 
@@ -77,3 +80,20 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     own = [none("string").alias(c) for c in ("suffix", "section", "declared")]
     records = documents.select("doc_id", none("long").alias("page_id"), "text", F.col("source").alias("host"), *own)
     return identify_language(records.unionByName(pages), ["doc_id", "page_id"], *learn_letters(documents))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files, and describe every document as those files hold it.
+
+    ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in the folder that
+    TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = run_folder(spark, "token_files")
+    write_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file, path)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def best_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share the most telling words with each benchmark item."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 PART_BYTES = 1 << 22
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def batch_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows with about ``PART_BYTES`` of text (or list entries) each, or a single longer text."""
     first = batch.column(0)
     measure = pc.list_value_length if pa.types.is_list(first.type) else pc.binary_length
@@ -50,7 +50,7 @@ def map_texts(
     types = [arrow.field(i).type for i in range(len(kept), len(schema))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _parts(whole)):
+        for batch in (part for whole in batches for part in batch_parts(whole)):
             made = compute(*[column.to_pylist() for column in batch.columns[:given]])
             columns = [v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[given:], *columns], names=schema.names)
