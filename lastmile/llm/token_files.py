@@ -10,13 +10,14 @@ finds a document without unpacking anything.
 
 from __future__ import annotations
 
-import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -24,48 +25,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from lastmile.llm.row_keys import with_row_key
 from lastmile.llm.texts import batch_parts
 
 BLOCK_IDS = 1 << 16
-WORDS_KEPT = 500_000
+WORDS_KEPT = 800_000
 _CHUNK = "shard int, first long, n_ids long, documents array<struct<doc_id: long, at: long, n_tokens: long>>, kind string, planes array<binary>"
-#: White space on both sides of a blank joins with it into one token, so such a text must be encoded in one go.
+#: How a byte-level tokenizer cuts a text before it merges bytes within each part.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: White space on both sides of a blank joins with it into one part; any other blank begins a new one.
 _WIDE_GAP = re.compile(r"\s (?:\s|\Z)")
+#: Its vocabulary writes visible Latin-1 characters as themselves, and the other bytes as characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_LETTERS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+_BLANK = chr(_LETTERS[32])
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encodes texts with a byte-level tokenizer, each distinct word only once while it stays in memory.
 
-    Such a tokenizer starts a new token at every single blank, so the ids of a
-    text are those of its words, each taken with the blank before it.
+    As a dictionary, it has the ids of every word with one blank before it, as
+    little-endian unsigned 32-bit integers.  The name of a special token within a
+    text is ordinary text.
     """
 
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # The name of a special token within a text is ordinary text.
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        whole = [i for i, text in enumerate(texts) if _WIDE_GAP.search(text)]
-        apart = dict(zip(whole, self._encoded([texts[i] for i in whole]), strict=True))
-        words = [[] if i in apart else text.split(" ") for i, text in enumerate(texts)]
-        heads = self._encoded([x[0] if x else "" for x in words])
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = list(set().union(*(x[1:] for x in words)) - self.known.keys())
-        self.known.update(zip(new, self._encoded([f" {x}" for x in new]), strict=True))
-        return [apart[i] if i in apart else head + b"".join(map(self.known.__getitem__, x[1:])) for i, (head, x) in enumerate(zip(heads, words, strict=True))]
+        # Punctuation and endings recur in very many words.
+        self.part = lru_cache(maxsize=1 << 16)(self._part)
+
+    def _part(self, part: str) -> bytes:
+        plain = part.isascii() and part.isprintable()
+        letters = part.replace(" ", _BLANK) if plain else part.encode().decode("latin-1").translate(_LETTERS)
+        ids = [token.id for token in self.tokenizer.model.tokenize(letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _merged(self, text: str) -> bytes:
+        return b"".join(map(self.part, _PARTS.findall(text)))
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._merged(f" {word}")
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        if _WIDE_GAP.search(text):
+            return b"".join([self[x[1:]] if x[0] == " " else self._merged(x) for x in _PARTS.findall(text)])
+        head, *words = text.split(" ")
+        return self._merged(head) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -128,7 +139,8 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
         held: list[tuple[int | None, bytes]] = []
         for batch in (part for whole in batches for part in batch_parts(whole)):
             texts, doc_ids = (column.to_pylist() for column in batch.columns)
-            for doc_id, ids in zip(doc_ids, encoder.encode([t or "" for t in texts]), strict=True):
+            for doc_id, text in zip(doc_ids, texts, strict=True):
+                ids = encoder.encode(text or "")
                 held.append((doc_id, ids + end))
                 size += len(ids) // 4 + 1
                 if size >= chunk_ids:

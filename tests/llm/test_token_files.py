@@ -35,10 +35,9 @@ def test_words_one_by_one_equal_the_whole_text(tokenizer_file, monkeypatch):
     texts = [t or "" for t in ODD]
     texts += ["".join(rng.choice([" ", " ", "\n", "\t", " ", "'s", "1", "é", "ab", ".", "\x1c", "\x85"]) for _ in range(30)) for _ in range(3000)]
     encoder = token_files.WordEncoder(tokenizer_file)
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    for start in range(0, len(texts), 100):
-        found = encoder.encode(texts[start : start + 100])
-        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [x.ids for x in whole[start : start + 100]]
+    encoder.tokenizer.encode_special_tokens = True
+    for text, whole in zip(texts, encoder.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.ids
 
 
 @pytest.mark.parametrize("kind", ["bytes", "bits"])
@@ -51,6 +50,7 @@ def test_stored_documents_come_back_in_order(spark, scratch_dir, tokenizer_file,
     assert [r.doc_id for r in found] == [None] * 40 + sorted(i for i, _ in rows if i is not None)
     assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)])[:-1].tolist()
     tokenizer = token_files.WordEncoder(tokenizer_file).tokenizer
+    tokenizer.encode_special_tokens = True
     expected = sorted((i or 0, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]) for i, text in rows)
     assert sorted((r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist()) for r in found) == expected
     index = token_files.token_index(spark, path).collect()
