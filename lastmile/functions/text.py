@@ -6,6 +6,7 @@ pandas UDF; callers apply it to distinct names only, never to every row.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 
@@ -29,6 +30,28 @@ def normalize_name_text(value: str | None) -> str | None:
     return " ".join(folded.split())
 
 
+#: Unicode white space.
+_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def matching_form(value: str | None) -> str | None:
+    """The form in which spellings of one name agree: composed, case-folded, single spaces and none at the ends."""
+    if value is None:
+        return None
+    folded = unicodedata.normalize("NFC", unicodedata.normalize("NFC", value).casefold())
+    return _SPACES.sub(" ", folded).strip(" ")
+
+
+@F.pandas_udf(StringType())
+def _matching_forms(values: pd.Series) -> pd.Series:
+    return values.map(matching_form, na_action="ignore")
+
+
+def matching_form_of(col: Column) -> Column:
+    """Column version of :func:`matching_form`."""
+    return _matching_forms(col)
+
+
 @F.pandas_udf(StringType())
 def _normalize_names(values: pd.Series) -> pd.Series:
     return values.map(normalize_name_text, na_action="ignore")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lastmile import config
 from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models, quality, service, timeofday
 from lastmile.plans import changes as change_plans
+from lastmile.plans import conform
 from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
 from lastmile.sources.files import validate_input, write_csv
@@ -320,6 +321,31 @@ def hub_sla_breaches(spark: SparkSession, tables_dir: str, until=config.SNAPSHOT
     )
 
 
+def conform_shipments(spark: SparkSession, tables_dir: str, write: bool = True, out_dir: str | None = None) -> DataFrame:
+    """One row per shipment in listed spelling; also writes the texts that could not be resolved."""
+    path = out_dir or run_folder(spark, "conform_shipments")
+    conformed = _conformed(spark, tables_dir, path)
+    if not write:
+        return conformed
+    conform.unresolved_names(spark.read.parquet(f"{path}/names")).write.mode("errorifexists").parquet(f"{path}/unresolved")
+    conformed.write.mode("errorifexists").parquet(f"{path}/shipments")
+    return spark.read.parquet(f"{path}/shipments")
+
+
+def _conformed(spark: SparkSession, tables_dir: str, path: str, fields=tuple(conform.ID_COLUMNS)) -> DataFrame:
+    """Conformed shipments; the lookup of names is written to ``path`` first, so each join reads a small table."""
+    shipments = _shipments(spark, tables_dir)
+    listed = conform.listed_names(_table(spark, tables_dir, "hubs"), _table(spark, tables_dir, "shippers"))
+    conform.resolve_names(shipments, listed, fields).write.mode("errorifexists").parquet(f"{path}/names")
+    return conform.conform_shipments(shipments, spark.read.parquet(f"{path}/names"), fields)
+
+
+def shipper_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, outcomes, punctuality, turnaround and cash for every shipper, over all spellings of its name."""
+    conformed = _conformed(spark, tables_dir, run_folder(spark, "shipper_service_report"), ["customer", "status"])
+    return service.shipper_service_report(conformed, _table(spark, tables_dir, "shippers"), _table(spark, tables_dir, "sla_targets"))
+
+
 # Raw feed -----------------------------------------------------------------
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:

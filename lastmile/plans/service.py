@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile import config
+from lastmile.functions.dates import seconds_between
+from lastmile.operators.quantiles import exact_percentiles
 
 
 def allowed_hours(shippers: DataFrame, sla_targets: DataFrame) -> DataFrame:
@@ -35,3 +37,46 @@ def hub_sla_breaches(shipments: DataFrame, shippers: DataFrame, sla_targets: Dat
         F.count_if(F.col("delivered_at").isNull() | (F.col("delivered_at") > F.col("due_at"))).alias("breached"),
         F.count_if(F.col("delivered_at").isNull()).alias("undelivered"),
     )
+
+
+def shipper_service_report(conformed: DataFrame, shippers: DataFrame, sla_targets: DataFrame) -> DataFrame:
+    """One row per shipper: volume, outcomes, punctuality, median delivery hours and cash collected.
+
+    ``conformed`` has one row per shipment with the shipper's id.  A shipment can
+    have several outcomes.  Shippers without shipments have zeros; ``in_time`` is
+    NULL for those whose segment has no agreed hours.
+    """
+    rows = conformed.where("shipper_id is not null").select("shipper_id", "status", "picked_at", "delivered_at", "unable_at", "returned_at", "cod_amount")
+    targets = sla_targets.groupBy("segment").agg(F.min("allowed_hours").alias("allowed_hours"))
+    terms = shippers.select("shipper_id", "shipper_name", "segment").join(targets, "segment", "left").drop("segment")
+    delivered = (F.col("status") == config.DELIVERED) & F.col("delivered_at").isNotNull()
+    due_at = F.col("picked_at") + F.make_dt_interval(hours=F.col("allowed_hours"))
+    counts = (
+        rows.join(terms.select("shipper_id", "allowed_hours"), "shipper_id")
+        .groupBy("shipper_id")
+        .agg(
+            F.count("*").alias("shipments"),
+            F.count_if(delivered).alias("delivered"),
+            F.count("unable_at").alias("failed"),
+            F.count("returned_at").alias("returned"),
+            F.count_if(delivered & (F.col("delivered_at") <= due_at)).alias("in_time"),
+            F.sum(F.when(delivered, F.col("cod_amount"))).alias("cash_collected"),
+        )
+    )
+    hours = rows.where(delivered & (F.col("delivered_at") >= F.col("picked_at"))).select(
+        "shipper_id", (seconds_between("picked_at", "delivered_at") / 3600).alias("hours")
+    )
+    medians = exact_percentiles(hours, "shipper_id", "hours", [0.5], ["median_hours"]).select("shipper_id", "median_hours")
+    zero = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (
+        terms.join(counts, "shipper_id", "left")
+        .join(medians, "shipper_id", "left")
+        .select(
+            "shipper_id",
+            "shipper_name",
+            *map(zero, ("shipments", "delivered", "failed", "returned")),
+            F.when(F.col("allowed_hours").isNotNull(), F.coalesce("in_time", F.lit(0))).alias("in_time"),
+            "median_hours",
+            F.coalesce("cash_collected", F.lit(0.0)).alias("cash_collected"),
+        )
+    )
