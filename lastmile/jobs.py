@@ -22,7 +22,9 @@ from lastmile.plans import history as history_plans
 from lastmile.sources.files import validate_input, write_csv
 from lastmile.sources.feed import decode_parsed, parse_bodies, quarantine_rows, typed_rows
 from lastmile.sources.outputs import run_folder, state_folder
+from lastmile.streaming import alerts as alert_stream
 from lastmile.streaming import feed as feed_stream
+from lastmile.streaming import history as history_stream
 from lastmile.streaming import updates as update_stream
 from lastmile.sources.tables import dashboard_hub, key_accounts, listed_hubs, read_table
 
@@ -476,6 +478,25 @@ def stream_pickup_bucket_counts(spark: SparkSession, tables_dir: str, state_dir:
     )
 
 
+def shipment_state_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every state of every shipment with the period it held, brought up to date with the change stream."""
+    return history_stream.shipment_state_history(
+        spark, tables_dir, _stream_state(spark, "shipment_state_history", tables_dir, state_dir)
+    )
+
+
+def stream_sla_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None, now=config.SNAPSHOT_END) -> DataFrame:
+    """Shipments past their agreed delivery time and undelivered by then, as the change stream tells at ``now``."""
+    return alert_stream.stream_sla_alerts(
+        spark,
+        tables_dir,
+        _table(spark, tables_dir, "shippers"),
+        _table(spark, tables_dir, "sla_targets"),
+        _stream_state(spark, "stream_sla_alerts", tables_dir, state_dir),
+        now,
+    )
+
+
 # Approximate and predictive ----------------------------------------------
 
 def approx_drivers_per_hub_day(spark: SparkSession, tables_dir: str) -> DataFrame:
