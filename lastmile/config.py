@@ -65,6 +65,8 @@ TIME_BUCKETS = (
 DEFAULT_REPORT_DAY = date(2026, 3, 16)
 ACTIVITY_START = date(2026, 3, 1)
 ACTIVITY_END = date(2026, 3, 31)
+# Deliveries before this instant teach the arrival forecast; later dispatches are predicted.
+ETA_KNOWN_UNTIL = "2026-03-24 00:00:00"
 # When the snapshot was taken; nothing later is known.
 SNAPSHOT_END = "2026-03-31 04:00:00"
 

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import config
-from lastmile.plans import approx, assignment, dashboard, drivers, hubs, models, quality, service, timeofday
+from lastmile.plans import approx, assignment, dashboard, drivers, eta, hubs, models, quality, service, timeofday
 from lastmile.plans import changes as change_plans
 from lastmile.plans import conform
 from lastmile.plans import feed as feed_plans
@@ -33,8 +33,8 @@ DAY = config.DEFAULT_REPORT_DAY
 # Columns each input table must have for the reports that read it.
 REQUIRED_COLUMNS = {
     "shipments": [
-        "shipment_id", "status", "hub", "driver", "vehicle_model", "customer", "picked_at", "first_ofd_at",
-        "latest_ofd_at", "delivered_at", "unable_at", "returned_at", "last_attempted_at",
+        "shipment_id", "status", "hub", "driver", "vehicle_model", "customer", "picked_at", "latest_ofd_at",
+        "delivered_at", "unable_at", "returned_at", "last_attempted_at",
     ],
     "hubs": ["hub_name", "on_dashboard", "dashboard_rank"],
     "shippers": ["shipper_name", "key_account"],
@@ -55,6 +55,11 @@ def _shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table(spark, tables_dir, "shipments")
 
 
+def _dispatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments for the reports on first dispatches, whose time not every export carries."""
+    return validate_input(_shipments(spark, tables_dir), ["first_ofd_at"])
+
+
 # Driver reports -----------------------------------------------------------
 
 def out_on_road_by_driver(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int = 1) -> DataFrame:
@@ -157,12 +162,12 @@ def _slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dispatch_distribution(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
     """First dispatches of the day per listed hub and time-of-day slot, zero-filled."""
     listed = listed_hubs(_table(spark, tables_dir, "hubs"))
-    return timeofday.dispatch_distribution(_shipments(spark, tables_dir), day, listed, _slots(spark, tables_dir))
+    return timeofday.dispatch_distribution(_dispatched(spark, tables_dir), day, listed, _slots(spark, tables_dir))
 
 
 def dispatch_distribution_all_hubs(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
     """First dispatches of the day per slot for every hub in the table, zero-filled."""
-    return timeofday.dispatch_distribution_all_hubs(_shipments(spark, tables_dir), day, _slots(spark, tables_dir))
+    return timeofday.dispatch_distribution_all_hubs(_dispatched(spark, tables_dir), day, _slots(spark, tables_dir))
 
 
 def dispatch_pivot(
@@ -170,7 +175,7 @@ def dispatch_pivot(
 ) -> DataFrame:
     """Wide first-dispatch table of the listed hubs, also exported as CSV with clock-label headers."""
     listed = listed_hubs(_table(spark, tables_dir, "hubs"))
-    table = timeofday.dispatch_pivot_for_day(_shipments(spark, tables_dir), day, listed, _slots(spark, tables_dir))
+    table = timeofday.dispatch_pivot_for_day(_dispatched(spark, tables_dir), day, listed, _slots(spark, tables_dir))
     if write:
         write_csv(table, csv_dir or run_folder(spark, "dispatch_pivot"), timeofday.csv_header_names())
     return table
@@ -212,7 +217,7 @@ def peak_buckets(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
 
 def event_time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each lifecycle time falls in each time-of-day slot over the whole snapshot."""
-    return timeofday.event_time_buckets(_shipments(spark, tables_dir), _slots(spark, tables_dir))
+    return timeofday.event_time_buckets(_dispatched(spark, tables_dir), _slots(spark, tables_dir))
 
 
 # Daily histories ----------------------------------------------------------
@@ -255,7 +260,7 @@ def dispatch_distribution_by_day(spark: SparkSession, tables_dir: str, start=STA
     """First dispatches per listed hub, date and slot over the span, zero-filled."""
     listed = listed_hubs(_table(spark, tables_dir, "hubs"))
     return history_plans.dispatch_distribution_by_day(
-        _shipments(spark, tables_dir), listed, _slots(spark, tables_dir), start, end
+        _dispatched(spark, tables_dir), listed, _slots(spark, tables_dir), start, end
     )
 
 
@@ -286,7 +291,7 @@ def duplicate_shipment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lifecycle_order_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shipments whose lifecycle times run backwards, with the rules they break."""
-    return quality.lifecycle_order_violations(_shipments(spark, tables_dir))
+    return quality.lifecycle_order_violations(_dispatched(spark, tables_dir))
 
 
 def status_timestamp_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,7 +415,7 @@ def merge_shipment_updates(
     spark: SparkSession, tables_dir: str, write: bool = True, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert the change stream into the snapshot and write the merged table."""
-    merged = change_plans.merge_shipment_updates(_shipments(spark, tables_dir), _updates(spark, tables_dir))
+    merged = change_plans.merge_shipment_updates(_dispatched(spark, tables_dir), _updates(spark, tables_dir))
     if not write:
         return merged
     path = out_dir or run_folder(spark, "merge_shipment_updates")
@@ -516,12 +521,17 @@ def approx_top_customers(spark: SparkSession, tables_dir: str, top_n: int = 20)
 
 def failed_attempt_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on finished shipments and score those now out for delivery."""
-    return models.failed_attempt_scores(_shipments(spark, tables_dir))
+    return models.failed_attempt_scores(_dispatched(spark, tables_dir))
+
+
+def delivery_eta_model(spark: SparkSession, tables_dir: str, known_until=config.ETA_KNOWN_UNTIL) -> DataFrame:
+    """When each shipment dispatched from ``known_until`` on will arrive, learnt from earlier deliveries."""
+    return eta.delivery_eta(_dispatched(spark, tables_dir), known_until)
 
 
 def dispatch_volume_forecast(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
     """Forecast the day after ``day`` from the four weeks ending ``day``."""
-    return models.dispatch_volume_forecast(_shipments(spark, tables_dir), _slots(spark, tables_dir), day)
+    return models.dispatch_volume_forecast(_dispatched(spark, tables_dir), _slots(spark, tables_dir), day)
 
 
 # Dashboard runs and resumable ingest -------------------------------------
@@ -562,6 +572,21 @@ def daily_dashboard(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int
     )
 
 
+def dashboard_from_exports(spark: SparkSession, tables_dir: str, day=DAY, hub_rank: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Build and write every report of one day from the raw exported records; returns the hub scorecard."""
+    hubs_table = _table(spark, tables_dir, "hubs")
+    return dashboard.dashboard_from_exports(
+        spark,
+        _feed(spark, tables_dir),
+        listed_hubs(hubs_table),
+        key_accounts(_table(spark, tables_dir, "shippers")),
+        _slots(spark, tables_dir),
+        day,
+        dashboard_hub(hubs_table, hub_rank),
+        out_dir or run_folder(spark, "dashboard_from_exports"),
+    )
+
+
 # Added operational views -------------------------------------------------
 
 def hub_backlog_aging(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
@@ -576,17 +601,17 @@ def cod_outstanding_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def driver_shift_span(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver and day: first dispatch to last delivery attempt, and the attempts made."""
-    return drivers.driver_shift_span(_shipments(spark, tables_dir))
+    return drivers.driver_shift_span(_dispatched(spark, tables_dir))
 
 
 def driver_first_attempt_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver and date of first dispatch: first attempts and how many delivered."""
-    return drivers.driver_first_attempt_rate(_shipments(spark, tables_dir))
+    return drivers.driver_first_attempt_rate(_dispatched(spark, tables_dir))
 
 
 def pickup_to_dispatch_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from pickup to first dispatch per hub: exact mean, median and 90th percentile."""
-    return quality.pickup_to_dispatch_lag_by_hub(_shipments(spark, tables_dir))
+    return quality.pickup_to_dispatch_lag_by_hub(_dispatched(spark, tables_dir))
 
 
 def driver_idle_days(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.plans import drivers, hubs, timeofday
+from lastmile.plans.feed import latest_records
 from lastmile.plans.ledger import Ledger, new_batch_id, read_or_empty
 from lastmile.plans.quality import run_request_audit
-from lastmile.sources.files import write_csv
+from lastmile.sources.feed import REQUIRED_KEYS, decode_parsed, parse_bodies
+from lastmile.sources.files import InputError, write_csv
 
 BACKFILL_COLUMNS = ["report_date", "hub", *drivers.DRIVER_SUMMARY_COLUMNS]
 
@@ -24,6 +26,7 @@ def daily_dashboard(
     day,
     hub: Column | str,
     out_dir: str,
+    with_dispatch: bool = True,
 ) -> DataFrame:
     """Build and write every report of one dashboard day under ``out_dir``.
 
@@ -32,8 +35,12 @@ def daily_dashboard(
     are written to ``out_dir/_day_slice`` and ``out_dir/_hubs``, and every
     report is computed from them.  Tables are Parquet; the two wide
     time-of-day tables are also exported as CSV with clock labels in the
-    header.  Returns (report, path, rows).
+    header.  Without ``with_dispatch``, or where the shipments have no column for
+    the first dispatch, the two dispatch tables are left out.  Returns (report,
+    path, rows).
     """
+    if "first_ofd_at" not in shipments.columns:
+        shipments, with_dispatch = shipments.withColumn("first_ofd_at", F.lit(None).cast("timestamp_ntz")), False
     used = [
         "shipment_id", "status", "hub", "driver", "vehicle_model", "customer", "picked_at", "first_ofd_at",
         "latest_ofd_at", "delivered_at", "unable_at", "returned_at", "last_attempted_at",
@@ -58,12 +65,14 @@ def daily_dashboard(
         "customer_share": timeofday.customer_share(pickups),
         "peak_buckets": timeofday.peak_buckets(pickups),
     }
+    if not with_dispatch:
+        del reports["dispatch_distribution"], reports["dispatch_pivot"]
     written = []
     for name, df in reports.items():
         path = f"{out_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
         written.append((name, path))
-    for name in ("dispatch_pivot", "pickup_pivot"):
+    for name in (n for n in ("dispatch_pivot", "pickup_pivot") if n in reports):
         stored = spark.read.parquet(f"{out_dir}/{name}")
         order = ["hub"] if name == "dispatch_pivot" else [F.col("total").desc(), F.col("customer")]
         path = f"{out_dir}/{name}_csv"
@@ -73,6 +82,41 @@ def daily_dashboard(
     return spark.createDataFrame(counts, "report string, path string, rows long")
 
 
+def dashboard_from_exports(
+    spark: SparkSession,
+    feed: DataFrame,
+    listed_hubs: DataFrame,
+    customers: DataFrame,
+    time_slots: DataFrame,
+    day,
+    hub: Column | str,
+    out_dir: str,
+) -> DataFrame:
+    """Every report of one day straight from exported JSON records; returns the hub scorecard.
+
+    The latest readable record of each shipment counts.  The records are decoded
+    once, into ``out_dir/shipments``, and the keys that they carry are noted on the
+    way.  Without any ``Status`` there is nothing to report, so the run stops and
+    names the keys it found; without any time of first dispatch only the dispatch
+    tables are missing.  A key that some records lack is NULL there.
+    """
+    decoded = decode_parsed(parse_bodies(feed, with_keys=True, distinct=False))
+    readable = F.col("outcome") == "ok"
+    carried = Observation()
+    # Keys that no report knows only serve the message, which a few of them make clear enough.
+    has = {key: F.coalesce(F.max(readable & F.array_contains("_keys", key)), F.lit(False)).alias(key) for key in REQUIRED_KEYS}
+    example = F.max(F.when(readable, F.array_join(F.array_sort("_keys"), ", "))).alias("example")
+    latest_records(decoded.observe(carried, *has.values(), example)).write.mode("errorifexists").parquet(f"{out_dir}/shipments")
+    found = carried.get
+    if not found.get("Status"):
+        known = [key for key in REQUIRED_KEYS if found.get(key)]
+        raise InputError(f"no record carries the key Status; keys found: {known}; a record has: {found.get('example')}")
+    shipments = spark.read.parquet(f"{out_dir}/shipments")
+    with_dispatch = found["First Out-For-Delivery on"]
+    daily_dashboard(spark, shipments, listed_hubs, customers, time_slots, day, hub, f"{out_dir}/reports", with_dispatch)
+    return spark.read.parquet(f"{out_dir}/reports/hub_summary")
+
+
 def dashboard_backfill(
     spark: SparkSession,
     shipments: DataFrame,

@@ -92,7 +92,11 @@ def dedupe_feed_records(feed: DataFrame) -> DataFrame:
     Copies of a feed row are identical, so they cannot change the winner and
     are not removed first (that would be a shuffle of its own).
     """
-    decoded = decode_parsed(parse_bodies(feed, distinct=False))
+    return latest_records(decode_parsed(parse_bodies(feed, distinct=False)))
+
+
+def latest_records(decoded: DataFrame) -> DataFrame:
+    """:func:`dedupe_feed_records` over decoded feed rows."""
     rows = typed_rows(decoded, keep_meta=True).where(F.col("shipment_id").isNotNull())
     order = F.struct("exported_at", "export_id", "record_no", "feed_row_id")
     others = [c for c in TYPED_COLUMNS if c != "shipment_id"]

@@ -117,9 +117,9 @@ def decode_parsed(parsed: DataFrame) -> DataFrame:
     """:func:`decode_feed` over the output of :func:`parse_bodies`.
 
     Each time text is parsed once, in its own projection, and the strict
-    checks reuse the parsed column.
+    checks reuse the parsed column.  ``_keys`` is passed on if it is there.
     """
-    meta = [c for c in FEED_META if c in parsed.columns]
+    meta = [c for c in (*FEED_META, "_keys") if c in parsed.columns]
     raw = parsed.select(
         *meta,
         "is_object",
