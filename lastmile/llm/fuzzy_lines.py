@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lastmile.llm.hashing import MinHasher, char_shingles, digests, slices
+from lastmile.llm.hashing import MinHasher, char_shingles, digests, distinct, slices
 from lastmile.llm.set_links import similar_groups
 from lastmile.llm.stored import stored
 from lastmile.llm.texts import map_texts, text_key
@@ -37,17 +37,10 @@ def _sketch(chars: int, hasher: MinHasher):
     return compute
 
 
-def _members(chars: int):
-    """The sorted distinct shingles of the lines of given numbers, for each text."""
-
-    def one(line: str) -> bytes:
-        return np.unique(char_shingles([line.strip(_SPACE)], chars)[0]).tobytes()
-
-    def compute(texts: list[str], wanted: list[list[int]]) -> tuple[list]:
-        split = (t.split("\n") for t in texts)
-        return ([[one(lines[i]) for i in numbers] for lines, numbers in zip(split, wanted, strict=True)],)
-
-    return compute
+def _chosen_lines(texts: list[str], wanted: list[list[int]]) -> tuple[list[list[str]]]:
+    """The lines of given numbers, for each text."""
+    split = (t.split("\n") for t in texts)
+    return ([[lines[i].strip(_SPACE) for i in numbers] for lines, numbers in zip(split, wanted, strict=True)],)
 
 
 @F.pandas_udf(StringType())
@@ -91,16 +84,16 @@ def dedup_lines(documents: DataFrame, chars: int = 8, percent: int = 80) -> Data
     lines = stored(lines.select("doc", "text_key", F.inline("lines")))
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        """One line's shingles for every wanted node."""
+        """The line itself for every wanted node: a line is far shorter than its shingles, which the tiles make of it."""
         one = lines.groupBy("node").agg(F.min(F.struct("text_key", "doc", "line")).alias("at"))
         line = F.struct(*wanted.columns, F.col("at.line").alias("line"))
         places = wanted.join(one, "node").groupBy("at.text_key", "at.doc").agg(F.collect_list(line).alias("wanted"))
         texts = documents.select(text, text_key(text).alias("found_key"), F.coalesce(F.col("doc_id").cast("long"), last).alias("found"))
         found = texts.join(places.hint("shuffle_hash"), (F.col("text_key") == F.col("found_key")) & (F.col("doc") == F.col("found")))
-        made = map_texts(found, text, ["wanted"], "members array<binary>", _members(chars), [F.col("wanted.line")])
+        made = map_texts(found, text, ["wanted"], "members array<string>", _chosen_lines, [F.col("wanted.line")])
         return made.select(F.inline(F.arrays_zip("wanted", "members"))).select(*[f"wanted.{c}" for c in wanted.columns], "members")
 
-    groups = similar_groups(lines, BANDS, percent, fetch)
+    groups = similar_groups(lines, BANDS, percent, fetch, lambda members: distinct(*char_shingles(members.tolist(), chars)))
     first = F.min(F.struct("doc", "text_key", "line"))
     nodes = lines.groupBy("node").agg(first.alias("first")).join(groups, "node", "left")
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))

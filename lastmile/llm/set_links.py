@@ -29,6 +29,7 @@ from lastmile.llm.stored import stored
 
 KEYS_PER_BUCKET = 500_000
 MEMBERS_PER_TILE = 2_000_000
+Unpack = Callable[[pd.Series], tuple[np.ndarray, np.ndarray]]
 
 
 def _same_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -126,12 +127,16 @@ def overlap_groups(sizes: np.ndarray, members: np.ndarray, labels: np.ndarray, p
             labels[np.isin(labels, joined)] = joined[0]
 
 
-def _grouped_tile(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def packed_hashes(members: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of sets that travel as binary values, one set after another, and the sets' sizes."""
+    return np.frombuffer(b"".join(members), np.uint64), members.str.len().to_numpy() // 8
+
+
+def _grouped_tile(percent: int, unpack: Unpack) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def group(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.drop_duplicates("node").sort_values(["block", "node"], ignore_index=True)
         nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy()
-        sizes = tile["members"].str.len().to_numpy() // 8
-        members = np.frombuffer(b"".join(tile["members"]), np.uint64)
+        members, sizes = unpack(tile["members"])
         ends = np.cumsum(sizes)
         edges = np.flatnonzero(np.diff(tile["block"].to_numpy())) + 1
         parents = np.empty(len(tile), np.int64)
@@ -145,13 +150,13 @@ def _grouped_tile(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return group
 
 
-def similar_groups(sketches: DataFrame, bands: int, percent: int, fetch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(sketches: DataFrame, bands: int, percent: int, fetch: Callable[[DataFrame], DataFrame], unpack: Unpack = packed_hashes) -> DataFrame:
     """(node, component) for every set that links with another one; ``component`` is the group's smallest node.
 
     ``sketches`` has (node long, size long, bands binary: ``bands`` packed
     64-bit keys), one row or more per set, and can be read again cheaply.
-    ``fetch`` takes rows (node, ...) and returns them with ``members`` (binary:
-    the set's 64-bit hashes, sorted and distinct) added.
+    ``fetch`` takes rows (node, ...) and returns them with ``members`` added, of
+    which ``unpack`` makes the sets' 64-bit hashes, distinct within each set.
     """
     blocks = components(_links_by_band(sketches, bands)).withColumnRenamed("component", "block")
     sized = sketches.groupBy("node").agg(F.max("size").alias("size"))
@@ -164,7 +169,7 @@ def similar_groups(sketches: DataFrame, bands: int, percent: int, fetch: Callabl
     schema = "node long, parent long"
 
     def verified(assigned: DataFrame) -> DataFrame:
-        return fetch(assigned).groupBy("tile").applyInPandas(_grouped_tile(percent), schema)
+        return fetch(assigned).groupBy("tile").applyInPandas(_grouped_tile(percent, unpack), schema)
 
     small = rows if largest <= MEMBERS_PER_TILE else rows.join(weights.where(F.col("weight") <= MEMBERS_PER_TILE), "block")
     tile = F.pmod(F.xxhash64("block"), F.lit(tiles))

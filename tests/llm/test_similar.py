@@ -86,6 +86,33 @@ def test_one_line_of_each_similar_group_stays(spark):
     assert out[4].text is None and out[None].text == "" and out[2].node == 1
 
 
+@pytest.mark.parametrize("members_per_tile", [1_000_000, 400])
+def test_lines_stay_as_in_a_comparison_of_all_pairs(spark, monkeypatch, members_per_tile):
+    monkeypatch.setattr(set_links, "MEMBERS_PER_TILE", members_per_tile)
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7)))
+    lines = []
+    for _ in range(25):
+        words = [word() for _ in range(rng.randint(3, 60))]
+        for copy in range(rng.choice([1, 2, 7])):
+            edited = list(words)
+            if copy:
+                edited[rng.randrange(len(edited))] = word()
+            lines.append(" ".join(edited))
+    lines += ["short", "short", " short ", "é", "", "漢字" * 40]
+    rng.shuffle(lines)
+    docs = [(i, "\n".join(lines[i * 3 : i * 3 + 3])) for i in range(-(-len(lines) // 3))]
+    places = [(i, n, line.strip()) for i, text in docs for n, line in enumerate(text.split("\n")) if line.strip()]
+    runs = lambda line: frozenset(line[i : i + 8] for i in range(max(1, len(line) - 7)))
+    label = groups([runs(line) for _, _, line in places], 80)
+    first = {}
+    for place, g in zip(places, label, strict=True):
+        first.setdefault(g, place)
+    gone = {place[:2] for place, g in zip(places, label, strict=True) if first[g] != place}
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {i: "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in gone) for i, text in docs}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert not ngram_join(empty).collect() and not dedup_lines(empty).collect() and not exact_duplicates(empty).collect()
