@@ -6,6 +6,7 @@ all long tokens of letters and digits, and whatever the text names as a
 credential, of any length and alphabet, wherever it stands.  Neighbours are
 linked, and so are occurrences of the same or a similar token however far apart.
 What the text names as a password once is thus recognised wherever it returns.
+A word that the corpus uses all the time is no password, even after "secret:".
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastmile.llm.hashing import slices, word_hashes
 from lastmile.llm.texts import map_texts
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -33,16 +35,28 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[^0-9]+")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])(?=[0-9_+/=-]*[A-Za-z])[A-Za-z0-9_+/=-]{16,}+")
+_NAME = r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key)"
 _NAMED = re.compile(
-    r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key)[\"']?[ \t]*[:=]+>?[ \t]*"
+    _NAME + r"[\"']?[ \t]*[:=]+>?[ \t]*"
     r"(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?([^\s\"']*[^\s\"'.,;:)\]}>]))",
     re.IGNORECASE,
 )
 _NAMES = ("token", "secret", "passw", "pwd", "key")
 _WORD = re.compile(r"[^\W_]+")
 _FORM = re.compile(r"[^a-z0-9]+")
+#: What calls or looks something up, or is such a name itself, is program text and not the credential.
+_LOOKED_UP = re.compile(r"[A-Za-z_][\w.]*[(\[]|" + _NAME + r"\Z", re.IGNORECASE)
 Span = tuple[int, int, int]
 
+WORD_CELLS = 1 << 18
+#: A word is ordinary from one occurrence in so many words on; a cell of rare words gets about a thirteenth of that.
+ORDINARY_ONE_IN = 20_000
+
+
+def _word_cells(texts: list[str]) -> np.ndarray:
+    """The cell of every word, by which its occurrences are counted in a table of fixed size."""
+    return (word_hashes(texts)[0] >> np.uint64(64 - 18)).astype(np.int64)
+
 
 def _luhn(digits: str) -> bool:
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -74,31 +88,42 @@ def fixed_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _credentials(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of the values that the text names as credentials, then of their other occurrences as whole words.
+def _named_values(text: str) -> list[tuple[int, int]]:
+    """Where the text names something as a credential, up to its closing quote or the next white space.
 
-    A value goes to its closing quote, or without quotes to the next white space,
-    less closing punctuation.  One without letters and digits is mere syntax.
+    What has neither letters nor digits, or calls a function, is mere syntax.
     """
     lower = text.lower()
     if not any(name in lower for name in _NAMES):
         return []
-    named = [m.span(m.lastindex) for m in _NAMED.finditer(text) if _WORD.search(m[m.lastindex])]
+    found = [(m.span(m.lastindex), m.lastindex) for m in _NAMED.finditer(text)]
+    return [(s, e) for (s, e), quoted in found if _WORD.search(text, s, e) and (quoted < 3 or not _LOOKED_UP.match(text, s, e))]
+
+
+def _credentials(text: str, ordinary: np.ndarray | None) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of the values that the text names as credentials, then of their other occurrences as whole words.
+
+    Words of letters alone that ``ordinary`` marks are left out.
+    """
+    named = _named_values(text)
+    if ordinary is not None:
+        named = [(s, e) for s, e in named if not (text[s:e].isalpha() and ordinary[_word_cells([text[s:e]])[0]])]
     if not named:
         return []
-    by_word: dict[str, list[tuple[int, str]]] = {}
-    for value in sorted({text[s:e] for s, e in named}, key=len, reverse=True):
+    # Values that begin with the same word are told apart by length and a lookup, not one by one.
+    values, lengths = {text[s:e] for s, e in named}, {}
+    for value in values:
         word = _WORD.search(value)
-        by_word.setdefault(word[0], []).append((word.start(), value))
+        lengths.setdefault(word[0], set()).add((len(value), word.start()))
+    lengths = {word: sorted(found, reverse=True) for word, found in lengths.items()}
     taken = bytearray(len(text))
     for s, e in named:
         taken[s:e] = b"\1" * (e - s)
     others = []
     for m in _WORD.finditer(text):
-        for before, value in by_word.get(m[0], ()):
-            s, e = m.start() - before, m.start() - before + len(value)
-            whole = not (value[-1].isalnum() and text[e : e + 1].isalnum())
-            if s >= 0 and whole and text.startswith(value, s) and taken.find(1, s, e) < 0:
+        for length, before in lengths.get(m[0], ()):
+            s, e = m.start() - before, m.start() - before + length
+            if s >= 0 and text[s:e] in values and not (text[e - 1].isalnum() and text[e : e + 1].isalnum()) and taken.find(1, s, e) < 0:
                 taken[s:e] = b"\1" * (e - s)
                 others.append((s, OTHER, e))
                 break
@@ -113,14 +138,14 @@ def _shape(token: str) -> int:
     return int(length) * 3 + (0 if re.fullmatch(r"[0-9a-f]+", token) else 1 if token.isalnum() else 2)
 
 
-def nodes_of(text: str, fixed: list[Span]) -> tuple[list[Span], list[int], list[str]]:
+def nodes_of(text: str, fixed: list[Span], ordinary: np.ndarray | None = None) -> tuple[list[Span], list[int], list[str]]:
     """The graph's nodes by start: spans, shapes (-1 where a pattern fixed the kind) and forms that similar tokens share."""
     nodes = [(s, k, e, -1) for s, k, e in fixed]
     taken = bytearray(len(text))
     for s, _, e in fixed:
         taken[s:e] = b"\1" * (e - s)
     # A credential may hold what looks like a number or address; it is left out only if such spans cover it.
-    credentials = [(s, k, e) for s, k, e in _credentials(text) if taken.find(0, s, e) >= 0]
+    credentials = [(s, k, e) for s, k, e in _credentials(text, ordinary) if taken.find(0, s, e) >= 0]
     for s, k, e in credentials:
         taken[s:e] = b"\1" * (e - s)
         nodes.append((s, k, e, _shape(text[s:e])))
@@ -167,6 +192,11 @@ class SkipChain:
         # Neighbours say little; one of them alone never outweighs a token's own shape.
         self.chain = np.clip(lift(chain + chain.T), -1, 1)
         self.change = change
+        words = np.zeros(WORD_CELLS, np.int64)
+        for (k, cell, _), count in counts.items():
+            if k == "word":
+                words[cell] = count
+        self.ordinary = words * ORDINARY_ONE_IN > words.sum()
 
     def _skip(self, shapes: np.ndarray, returns: np.ndarray) -> np.ndarray:
         """The weight of each pair of kinds for every pair of nodes of one form."""
@@ -206,29 +236,44 @@ class SkipChain:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of shapes and neighbours.  What returns unnamed after a text has named it is no example of either kind."""
+    """Counts of shapes, neighbours and words.
+
+    What returns unnamed after a text has named it is no example of either kind,
+    nor does it make the word an ordinary one.
+    """
+    words = np.zeros(WORD_CELLS, np.int64)
     for batch in batches:
         counts: Counter = Counter()
-        for text in batch["text"]:
+        texts = batch["text"].tolist()
+        for start, end in slices(texts):
+            words += np.bincount(_word_cells(texts[start:end]), minlength=WORD_CELLS)
+        for text in texts:
+            for value in {text[s:e] for s, e in _named_values(text)}:
+                if value.isalpha():
+                    cells = _word_cells([text])
+                    cell = _word_cells([value])[0]
+                    words[cell] -= (cells == cell).sum()
             nodes, shapes, forms = nodes_of(text, fixed_spans(text))
             named = {form for (_, k, _), form in zip(nodes, forms, strict=True) if k == _SECRET}
             kinds = [None if k == OTHER and form in named else k for (_, k, _), form in zip(nodes, forms, strict=True)]
             counts.update(("shape", s, k) for s, k in zip(shapes, kinds, strict=True) if s >= 0 and k is not None)
             counts.update(("chain", a, b) for a, b in zip(kinds, kinds[1:], strict=False) if a is not None and b is not None)
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["piece", "a", "b", "n"])
+    used = np.flatnonzero(words)
+    yield pd.DataFrame({"piece": "word", "a": used, "b": 0, "n": words[used]})
 
 
 def fit(documents: DataFrame) -> SkipChain:
-    """Potentials from all texts; tokens that a text names as a credential are the examples."""
-    texts = documents.select("text").where(F.col("text").rlike("[0-9@]"))
+    """Potentials and ordinary words from all texts; values that a text names as a credential are the examples."""
+    texts = documents.select("text").where("text <> ''")
     counts = texts.mapInPandas(_count, "piece string, a int, b int, n long").groupBy("piece", "a", "b").agg(F.sum("n").alias("n"))
-    return SkipChain({(r.piece, r.a, r.b): r.n for r in counts.collect()})
+    return SkipChain({(r.piece, r.a, r.b): r.n for r in counts.toPandas().itertuples()})
 
 
 def all_spans(text: str, model: SkipChain) -> tuple[list[Span], list[Span]]:
     """Spans with a fixed form, and those with the field's credentials added; both by start, then kind."""
     fixed = fixed_spans(text)
-    nodes, shapes, forms = nodes_of(text, fixed)
+    nodes, shapes, forms = nodes_of(text, fixed, model.ordinary)
     if len(nodes) == len(fixed):
         return fixed, fixed
     kinds = model.kinds(nodes, shapes, forms).tolist()

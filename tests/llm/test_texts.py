@@ -12,7 +12,7 @@ import pytest
 from lastmile.llm.decision_list import judge_quality, text_statistics
 from lastmile.llm.language_id import CELLS, _trigrams, identify_language, learn_letters, page_records
 from lastmile.llm.packing import pack
-from lastmile.llm.personal_data import find_personal_data, fit, fixed_spans, mask_personal_data
+from lastmile.llm.personal_data import find_personal_data, fit, fixed_spans, mask_personal_data, nodes_of
 from lastmile.llm.quality_model import score_quality
 from lastmile.llm.url_filter import filter_urls
 
@@ -69,6 +69,35 @@ def test_named_credentials_of_any_form_are_masked_everywhere(spark):
     assert [masked[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_ordinary_words_and_program_text_are_no_credentials(spark):
+    # Made-up sentences; only the first and the last of the other three hold credentials.
+    kept = [
+        "The secret: the more you read the better the result",
+        "token = next(it)\nwhile token: token = next(it)",
+        "password: required, and a field that is required has a star",
+        'key = row["secret"]; api_key = os.environ["KEY"]',
+    ]
+    texts = [*kept, "the secret: xyzzy, and xyzzy again", "password: the", "pwd=s3same the s3same"]
+    usual = ["this is required of the reader, who has the next page in the book"] * 50
+    docs = spark.createDataFrame(list(enumerate(texts + usual)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs, fit(docs)).collect()}
+    assert [masked[i] for i in range(len(kept))] == kept
+    assert [masked[i] for i in range(4, 7)] == ["the secret: <SECRET>, and <SECRET> again", "password: the", "pwd=<SECRET> the <SECRET>"]
+
+
+def test_many_named_values_of_one_beginning_take_no_longer_each():
+    import time
+
+    def seconds(n: int) -> float:
+        text = " ".join(f"token=key-{i:06} key-{i:06}" for i in range(n))
+        start = time.process_time()
+        assert len(nodes_of(text, [])[0]) == 2 * n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(16_000) < 40 * max(seconds(1000), 0.01)
+
+
 def noisy_documents(spark):
     """Invented texts, a third of them full of symbols, with labels."""
     rng = random.Random(2)
