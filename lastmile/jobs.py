@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import config
-from lastmile.plans import approx, assignment, dashboard, drivers, eta, hubs, models, quality, service, timeofday
+from lastmile.plans import approx, assignment, dashboard, drivers, eta, hubs, models, paths, quality, service, timeofday
 from lastmile.plans import changes as change_plans
 from lastmile.plans import conform
 from lastmile.plans import feed as feed_plans
@@ -490,6 +490,23 @@ def shipment_state_history(spark: SparkSession, tables_dir: str, state_dir: str
     )
 
 
+def stream_driver_sessions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """When each driver worked without a long break, and what was done then, from the change stream."""
+    return history_stream.stream_driver_sessions(
+        spark, tables_dir, _stream_state(spark, "stream_driver_sessions", tables_dir, state_dir)
+    )
+
+
+def export_changes(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """What really changed for each shipment from one export to the next."""
+    return history_stream.export_changes(spark, tables_dir, _stream_state(spark, "export_changes", tables_dir, state_dir))
+
+
+def frequent_status_paths(spark: SparkSession, tables_dir: str, percent: float = 1) -> DataFrame:
+    """The ways through the statuses that many shipments take, and how many of those end delivered."""
+    return paths.frequent_status_paths(_updates(spark, tables_dir), percent)
+
+
 def stream_sla_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None, now=config.SNAPSHOT_END) -> DataFrame:
     """Shipments past their agreed delivery time and undelivered by then, as the change stream tells at ``now``."""
     return alert_stream.stream_sla_alerts(

@@ -47,7 +47,7 @@ def run_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
 # Version of the stored layout of resumable and streaming jobs.  Raise it when
 # a job's output rules or query shape change, so runs start fresh state rather
 # than resuming from progress written under the old rules.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def state_folder(spark: SparkSession, name: str, key: str, base: str | None = None) -> str:

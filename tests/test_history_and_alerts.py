@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
+from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from lastmile.plans import feed as feed_plans
 from lastmile.plans.changes import snapshot_as_of
 from lastmile.plans.ledger import new_batch_id
+from lastmile.plans.paths import frequent_status_paths
 from lastmile.plans.report_sql import report_sql
 from lastmile.sources.tables import read_table
 from lastmile.streaming import history
@@ -42,7 +46,7 @@ def test_history_grows_to_what_one_full_build_gives(spark, sf0001, scratch_dir):
     history.shipment_state_history(spark, scratch_dir, state, files_per_trigger=1)
     updates.where(f"update_id <= {cut + 50}").repartition(2).write.mode("append").parquet(target)
     # A run that stopped before it was complete left rows that no reader may see.
-    history.state_periods(updates.limit(5)).write.parquet(f"{state}/history/batch_id={new_batch_id()}")
+    history.state_periods(updates.limit(5).select(*history.UPDATE_COLUMNS)).write.parquet(f"{state}/rows/batch_id={new_batch_id()}")
     found = history.shipment_state_history(spark, scratch_dir, state, files_per_trigger=1)
     assert_same(found, sf0001, report_sql("shipment_state_history"))
     assert canonical(history.shipment_state_history(spark, scratch_dir, state).collect()) == canonical(found.collect())
@@ -59,16 +63,69 @@ def test_periods_around_deletes_ties_and_late_records(spark, scratch_dir, comple
         [update(4, 7, 3, "At-Hub"), update(5, 7, 5, "Returned"), update(5, 7, 5, "Returned")],
         [update(6, 7, 4, "Cancelled", "delete")],
     ]
-    write = history.take_in(scratch_dir, complete_every)
+    table = history.history_table(scratch_dir, complete_every)
     for version, rows in enumerate(batches):
         for _ in range(2):  # Spark may repeat a batch after a stop.
-            write(spark.createDataFrame(rows, UPDATES), version)
-    rows = history._current(spark, scratch_dir).where("change_type <> 'delete'").collect()
+            table.take_in(spark.createDataFrame(rows, UPDATES), version)
+    rows = table.current(spark.createDataFrame([], UPDATES)).where("change_type <> 'delete'").collect()
     assert sorted((r.shipment_id, r.status, r.valid_from.hour, r.valid_to and r.valid_to.hour) for r in rows) == [
         (7, "At-Hub", 3, 4), (7, "Picked", 1, 3), (7, "Returned", 5, None), (8, "Picked", 2, None)
     ]
 
 
+def test_a_late_record_joins_two_sessions(spark, scratch_dir):
+    target, state = f"{scratch_dir}/shipment_updates.parquet", f"{scratch_dir}/state"
+
+    def sessions(*rows: tuple) -> list[tuple]:
+        spark.createDataFrame(rows, UPDATES).write.mode("append").parquet(target)
+        found = history.stream_driver_sessions(spark, scratch_dir, state).collect()
+        return sorted((r.session_start.hour, r.session_end.hour, r.shipments, r.delivered, r.unable) for r in found)
+
+    first = update(1, 1, 3, "Delivered", delivered=3), update(2, 2, 8, "Delivered", delivered=8), update(3, 3, 12, "Delivered", delivered=12)
+    # Four hours apart are two sessions, anything less is one.
+    assert sessions(*first) == [(3, 3, 1, 1, 0), (8, 8, 1, 1, 0), (12, 12, 1, 1, 0)]
+    assert sessions(update(4, 2, 6, "Delivered", delivered=6), first[0]) == [(3, 8, 2, 2, 0), (12, 12, 1, 1, 0)]
+
+
+def test_export_changes_over_two_runs(spark, sf0001, scratch_dir):
+    feed = read_table(spark, sf0001, "shipment_feed")
+    target, state = f"{scratch_dir}/shipment_feed.parquet", f"{scratch_dir}/state"
+    # Exports arrive out of order, some rows twice.
+    feed.where("export_id % 3 <> 0").repartition(2).write.parquet(target)
+    history.export_changes(spark, scratch_dir, state)
+    feed.where("export_id % 3 = 0 or record_no < 5").write.mode("append").parquet(target)
+    found = history.export_changes(spark, scratch_dir, state)
+    assert found.columns[:5] == ["feed_row_id", "export_id", "shipment_id", "change", "changed"]
+
+    when = {r.feed_row_id: (r.exported_at, r.export_id, r.record_no, r.feed_row_id) for r in feed.drop("body").collect()}
+    typed = feed_plans.ingest_shipment_feed(feed).where("shipment_id is not null").collect()
+    expected, last = [], {}
+    for r in sorted(typed, key=lambda r: when[r.feed_row_id]):
+        before, now = last.get(r.shipment_id), r.asDict()
+        changed = sorted(c for c in history.COMPARED if before and before[c] != now[c])
+        if changed or not before:
+            expected.append((r.feed_row_id, r.export_id, r.shipment_id, "changed" if before else "new", changed, *r[3:]))
+        last[r.shipment_id] = now
+    assert canonical(found.collect()) == canonical(expected)
+
+
+@pytest.mark.parametrize("percent", [1, 20])
+def test_frequent_paths_equal_all_subsequences(spark, sf0001, odd_dir, percent):
+    for folder in (sf0001, odd_dir):
+        updates = read_table(spark, folder, "shipment_updates")
+        own: dict[int, dict] = {}
+        for r in sorted(updates.collect(), key=lambda r: (r.received_at, r.update_id)):
+            own.setdefault(r.shipment_id, {})[r.updated_at] = r.status
+        followers, delivered = Counter(), Counter()
+        for states in own.values():
+            course = [status for status, _ in groupby(states[t] for t in sorted(states))]
+            paths = {path for n in range(1, len(course) + 1) for path in combinations(course, n)}
+            followers.update(paths)
+            delivered.update(paths if course[-1] == "Delivered" else ())
+        expected = [(p, n, n / len(own), delivered[p]) for p, n in followers.items() if 100 * n >= percent * len(own)]
+        assert canonical(frequent_status_paths(updates, percent).collect()) == canonical(expected)
+
+
 def test_alerts_come_with_the_clock_and_go_with_late_records(spark, scratch_dir):
     shippers = spark.createDataFrame([("c", "x"), ("free", None)], "shipper_name string, segment string")
     targets = spark.createDataFrame([("x", 4), ("x", 9)], "segment string, allowed_hours int")
