@@ -66,7 +66,14 @@ class WordEncoder(dict):
         return b"".join(map(self.part, _PARTS.findall(text)))
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._merged(f" {word}")
+        # Most words are letters alone or with one mark behind them, which needs no pattern.
+        if word.isalpha():
+            ids = self._part(f" {word}")
+        elif word[:-1].isalpha() and word[-1] in ".,;:!?":
+            ids = self._part(f" {word[:-1]}") + self.part(word[-1])
+        else:
+            ids = self._merged(f" {word}")
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -87,7 +94,7 @@ def _encoder(tokenizer_file: str) -> WordEncoder:
 
 def to_planes(ids: np.ndarray, kind: str = "bytes") -> list[bytes]:
     """The compressed planes of unsigned 32-bit ids: 4 of bytes or 32 of bits for each block."""
-    pack, planes = zstandard.ZstdCompressor(level=3), []
+    pack, planes = zstandard.ZstdCompressor(level=1), []
     for start in range(0, len(ids), BLOCK_IDS):
         table = ids[start : start + BLOCK_IDS].astype("<u4").view(np.uint8).reshape(-1, 4)
         if kind == "bits":
