@@ -31,7 +31,7 @@ from lastmile.llm.row_keys import with_row_key
 from lastmile.llm.texts import batch_parts
 
 BLOCK_IDS = 1 << 16
-WORDS_KEPT = 800_000
+WORDS_KEPT = 1_200_000
 _CHUNK = "shard int, first long, n_ids long, documents array<struct<doc_id: long, at: long, n_tokens: long>>, kind string, planes array<binary>"
 #: How a byte-level tokenizer cuts a text before it merges bytes within each part.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
