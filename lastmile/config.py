@@ -65,6 +65,10 @@ TIME_BUCKETS = (
 DEFAULT_REPORT_DAY = date(2026, 3, 16)
 ACTIVITY_START = date(2026, 3, 1)
 ACTIVITY_END = date(2026, 3, 31)
+LAST_FULL_DAY = date(2026, 3, 30)
+# The two weeks that the failed-attempt comparison sets side by side.
+EARLIER_WEEK = (date(2026, 3, 16), date(2026, 3, 22))
+LATER_WEEK = (date(2026, 3, 23), date(2026, 3, 29))
 # Deliveries before this instant teach the arrival forecast; later dispatches are predicted.
 ETA_KNOWN_UNTIL = "2026-03-24 00:00:00"
 # When the snapshot was taken; nothing later is known.

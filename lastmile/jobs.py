@@ -19,6 +19,7 @@ from lastmile.plans import changes as change_plans
 from lastmile.plans import conform
 from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
+from lastmile.plans import restated, rounds, segments
 from lastmile.sources.files import validate_input, write_csv
 from lastmile.sources.feed import decode_parsed, parse_bodies, quarantine_rows, typed_rows
 from lastmile.sources.outputs import run_folder, state_folder
@@ -353,6 +354,18 @@ def shipper_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.shipper_service_report(conformed, _table(spark, tables_dir, "shippers"), _table(spark, tables_dir, "sla_targets"))
 
 
+def failed_attempt_change_by_segment(spark: SparkSession, tables_dir: str, before=config.EARLIER_WEEK, after=config.LATER_WEEK) -> DataFrame:
+    """What each hub, customer and vehicle model, alone and combined, added to the change in failed attempts."""
+    conformed = _conformed(spark, tables_dir, run_folder(spark, "failed_attempt_change_by_segment"))
+    return segments.failed_attempt_change(conformed, before, after)
+
+
+def dispatch_plan(spark: SparkSession, tables_dir: str, day=config.LAST_FULL_DAY) -> DataFrame:
+    """A driver for every shipment waiting at a hub, from the crew that ``day`` shows the hub to have."""
+    conformed = _conformed(spark, tables_dir, run_folder(spark, "dispatch_plan"), ["hub", "status"])
+    return rounds.dispatch_plan(conformed, day)
+
+
 # Raw feed -----------------------------------------------------------------
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,6 +444,11 @@ def hub_summary_point_in_time(spark: SparkSession, tables_dir: str, day=DAY) ->
     return hubs.hub_summary(states, day)
 
 
+def restated_hub_summaries(spark: SparkSession, tables_dir: str, start=START, end=config.LAST_FULL_DAY) -> DataFrame:
+    """Figures of the daily hub scorecards that late records changed after publication, in both versions."""
+    return restated.restated_hub_summaries(_updates(spark, tables_dir), start, end)
+
+
 def update_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hub: how many change records arrive over an hour late, and the largest lag."""
     return change_plans.update_lag_by_hub(_updates(spark, tables_dir))

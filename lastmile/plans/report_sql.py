@@ -25,6 +25,7 @@ def default_parameters() -> dict[str, str]:
         "next_day": (day + timedelta(days=1)).isoformat(),
         "start": config.ACTIVITY_START.isoformat(),
         "end": config.ACTIVITY_END.isoformat(),
+        "last_full_day": config.LAST_FULL_DAY.isoformat(),
         "snapshot_end": config.SNAPSHOT_END,
     }
 
