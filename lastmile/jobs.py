@@ -362,8 +362,10 @@ def failed_attempt_change_by_segment(spark: SparkSession, tables_dir: str, befor
 
 def dispatch_plan(spark: SparkSession, tables_dir: str, day=config.LAST_FULL_DAY) -> DataFrame:
     """A driver for every shipment waiting at a hub, from the crew that ``day`` shows the hub to have."""
-    conformed = _conformed(spark, tables_dir, run_folder(spark, "dispatch_plan"), ["hub", "status"])
-    return rounds.dispatch_plan(conformed, day)
+    path = run_folder(spark, "dispatch_plan")
+    # Written once, since crews, part sizes and places in line all read these rows.
+    rounds.rows_to_plan(_conformed(spark, tables_dir, path, ["hub", "status"]), day).write.mode("errorifexists").parquet(f"{path}/rows")
+    return rounds.dispatch_plan(spark.read.parquet(f"{path}/rows"), day)
 
 
 # Raw feed -----------------------------------------------------------------

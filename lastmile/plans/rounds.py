@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile import config
+from lastmile.functions.dates import on_day
 from lastmile.plans.assignment import primary_hub_assignment
 
 
@@ -19,6 +20,12 @@ def postcode_of(address) -> Column:
     return F.nullif(F.regexp_extract(address, "PIN ([0-9]+)", 1), F.lit(""))
 
 
+def rows_to_plan(shipments: DataFrame, day) -> DataFrame:
+    """The shipments that a plan depends on: those waiting at a hub, and those that show the crews of ``day``."""
+    rows = shipments.where(F.col("hub").isNotNull() & (F.col("status").isin(list(config.BACKLOG_STATUSES)) | on_day("latest_ofd_at", day)))
+    return rows.select("shipment_id", "hub", "status", "driver", "latest_ofd_at", "delivered_at", "drop_address")
+
+
 def dispatch_plan(shipments: DataFrame, day, parts: int = 1024) -> DataFrame:
     """(shipment_id, hub, postcode, driver) for every shipment waiting at a hub.
 
