@@ -35,8 +35,9 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that nearly repeat others; those with nothing left of their own go."""
-    rest = dedup_lines(docs)
-    return rest.where("n_lines = 0 or n_dropped < n_lines").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    rest = dedup_lines(docs.select("doc_id", "text", row)).where("n_lines = 0 or n_dropped < n_lines")
+    return rest.select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
