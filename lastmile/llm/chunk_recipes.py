@@ -41,7 +41,7 @@ def exact_duplicates(documents: DataFrame, mean_words: int = 64) -> DataFrame:
     into its recipe, a list of chunk fingerprints.  Only recipes move: distinct
     fingerprints are checked to stand for one chunk each (a clashing one is
     replaced by a longer identifier), and documents with the same ordered
-    identifiers and the same SHA-256 are copies.
+    identifiers are copies.
 
     Returns (doc_id, keep_id, group_size, kept, text_sha256), one row per input
     row.  ``keep_id`` is the smallest doc_id of the group, null only if all are;
@@ -58,10 +58,9 @@ def exact_duplicates(documents: DataFrame, mean_words: int = 64) -> DataFrame:
     identifier = F.when(F.col("low") == F.col("high"), F.col("print")).otherwise(F.xxhash64("print", "check"))
     named = chunks.join(known, "print").select("row", F.struct("at", identifier.alias("chunk")).alias("chunk"))
     recipes = named.groupBy("row").agg(F.sort_array(F.collect_list("chunk"))["chunk"].alias("recipe"))
-    whole = rows.select("row", "doc_id", "sha").join(recipes, "row").select("doc_id", "sha", F.xxhash64("recipe").alias("key"), "recipe")
-    groups = whole.groupBy("key", "sha", "recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    whole = rows.select("row", "doc_id", "sha").join(recipes, "row").select("doc_id", "sha", "recipe")
+    groups = whole.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return (
-        whole.drop("recipe")
-        .join(groups.drop("recipe"), ["key", "sha"])
+        whole.join(groups, "recipe")
         .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("sha").alias("text_sha256"))
     )

@@ -54,6 +54,8 @@ def learn_letters(labelled: DataFrame, max_rows: int = 20_000) -> tuple[list[str
 
     table = rows.mapInPandas(count, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
+    if not languages:
+        return [], np.zeros((0, CELLS), np.float32)
     counts = np.full((len(languages), CELLS), 0.5)
     counts[[languages.index(x) for x in table["lang"]], table["cell"]] += table["n"]
     return languages, np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
@@ -64,9 +66,10 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     ``suffix`` is the last label of the host, ``section`` a path that begins
     with two letters alone, ``declared`` the language that the markup names.
+    As in browsers, a script that nothing ends takes the rest of the page.
     """
     html, url = F.coalesce("html", F.lit("")), F.col("url")
-    text = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b[^>]*>.*?</\1>", " "), r"<[^>]*>|&[a-zA-Z#0-9]+;", " ")
+    text = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b[^<>]*+>.*?(?:</\1>|\z)", " "), r"<[^<>]*+>|&[a-zA-Z#0-9]+;", " ")
     found = lambda column: F.nullif(F.translate(column, UPPER, LOWER), F.lit(""))
     return pages.select(
         "page_id",
@@ -74,7 +77,7 @@ def page_records(pages: DataFrame) -> DataFrame:
         F.nullif(host_of(url), F.lit("")).alias("host"),
         found(F.regexp_extract(host_of(url), r"\.([^.:]+)(?::[0-9]*)?$", 1)).alias("suffix"),
         found(F.regexp_extract(path_of(url), r"^/([A-Za-z]{2})(?:/|$)", 1)).alias("section"),
-        found(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang=[\"']?([a-z]{2,3})", 1)).alias("declared"),
+        found(F.regexp_extract(html, r"(?i)<html\b[^<>]*?\blang=[\"']?([a-z]{2,3})", 1)).alias("declared"),
     )
 
 
@@ -90,9 +93,12 @@ def identify_language(records: DataFrame, keys: list[str], languages: list[str],
     with the weight of ``strength`` records; a record never counts for itself.
 
     Returns ``keys``, ``lang`` and ``probability``, one row per input row.  With
-    no evidence at all the table's most frequent language is returned.
+    no evidence at all the table's most frequent language is returned.  Both are
+    null if no language is known.
     """
     n = len(languages)
+    if not n:
+        return records.select(*keys, F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
 
     def compute(texts: list[str | None]) -> list[list[np.ndarray]]:
         texts = [t or "" for t in texts]

@@ -134,11 +134,12 @@ def score_quality(documents: DataFrame, labels: DataFrame, max_rows: int = 100_0
     ``labels`` has (doc_id, quality 0 or 1); rows of ``held_out`` ids are not
     learnt from, and only the text counts as input.  Returns (doc_id, held_out,
     score 0 to 1, predicted 0 or 1), one row per input row; null and empty texts
-    are scored by the same model.  Without labels every score is one half.
+    are scored by the same model.  Without labels of these documents
+    every score is one half.
     """
     compute = lambda texts: [list(statistics(texts))]
     rows = stored(map_texts(documents, F.col("text"), ["doc_id"], "statistics array<double>", compute))
     marked = labels.select("doc_id", F.col("quality").alias("label")).where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).distinct()
     labelled = rows.join(marked, "doc_id").select("statistics", "label", F.xxhash64("doc_id").alias("pick"))
-    score = F.lit(0.5) if marked.isEmpty() else F.least(F.lit(1.0), F.greatest(F.lit(0.0), _apply(fit(labelled, max_rows).score)("statistics")))
+    score = F.lit(0.5) if labelled.isEmpty() else F.least(F.lit(1.0), F.greatest(F.lit(0.0), _apply(fit(labelled, max_rows).score)("statistics")))
     return rows.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

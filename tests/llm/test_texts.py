@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from lastmile.llm.decision_list import judge_quality, text_statistics
 from lastmile.llm.language_id import CELLS, _trigrams, identify_language, learn_letters, page_records
-from lastmile.llm.packing import pack
+from lastmile.llm.packing import best_fit, pack
 from lastmile.llm.personal_data import find_personal_data, fit, fixed_spans, mask_personal_data, nodes_of
 from lastmile.llm.quality_model import score_quality
 from lastmile.llm.url_filter import filter_urls
@@ -27,6 +28,31 @@ def test_fixed_spans_equal_plain_patterns():
         assert [(s, e) for s, k, e in fixed_spans(text) if k == 0] == [m.span() for m in re.finditer(pattern, text)]
 
 
+def luhn(digits: str) -> bool:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def test_number_spans_equal_plain_patterns_and_checks():
+    digits = lambda text: re.sub("[^0-9]", "", text)
+    kinds = {
+        1: (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        2: (r"[0-9]([\x20-]?[0-9])+", lambda x: 14 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        3: (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 10 <= len(digits(x)) <= 15),
+    }
+    rng, found = random.Random(6), dict.fromkeys(kinds, 0)
+    for _ in range(20_000):
+        marks = rng.choice([" -.+()x٣", " -", "."])
+        parts = ["1", "4", "25", "0", "256", "9", "33", *marks[:1] * 3]
+        text = "".join(rng.choice([*parts, rng.choice(marks)]) for _ in range(rng.choice([8, 16, 30])))
+        spans = fixed_spans(text)
+        for kind, (pattern, valid) in kinds.items():
+            expected = [m.span() for m in re.finditer(pattern, text) if valid(m[0])]
+            assert [(s, e) for s, k, e in spans if k == kind] == expected
+            found[kind] += len(expected)
+    assert min(found.values()) > 100
+
+
 def test_a_named_credential_is_found_wherever_it_returns(spark):
     # Made-up credentials, addresses and numbers.
     secret = "9f8e7d6c5b4a39281706f5e4d3c2b1a09f8e7d6c"
@@ -86,8 +112,6 @@ def test_ordinary_words_and_program_text_are_no_credentials(spark):
 
 
 def test_many_named_values_of_one_beginning_take_no_longer_each():
-    import time
-
     def seconds(n: int) -> float:
         text = " ".join(f"token=key-{i:06} key-{i:06}" for i in range(n))
         start = time.process_time()
@@ -117,7 +141,8 @@ def test_both_quality_models_learn_held_out_labels(spark):
     judged = {r.doc_id: r for r in judge_quality(docs, labels).collect()}
     assert all(judged[i].kept == (i % 3 != 0) for i in range(900))
     assert judged[1000].n_words == 0 and judged[1000].base_failed and judged[1006].n_repeat_words == 4000
-    assert score_quality(docs, labels.limit(0)).where("score <> 0.5").isEmpty()
+    for none in (labels.limit(0), labels.selectExpr("doc_id + 5000 as doc_id", "quality")):
+        assert score_quality(docs, none).where("score <> 0.5").isEmpty()
 
 
 def test_text_statistics_count_repeats(spark):
@@ -144,6 +169,40 @@ def test_sequences_hold_everything_once_without_conflicts(spark):
         assert "".join(part for (d, _), part in sorted(pieces.items()) if d == i) == (text or "")
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_best_fit_equals_a_search_through_all_bins(seed):
+    rng = np.random.default_rng(seed)
+    n, capacity = 300, 60
+    lengths, sources, clusters = rng.integers(1, 40, n), rng.integers(-1, 4, n), rng.integers(-1, 30, n)
+    lengths = np.where(clusters >= 15, clusters - 10, lengths)  # Half of the clusters have one length, as equal texts do.
+    limits = np.array([1, 2, 3, 9])
+    found = best_fit(lengths, sources, clusters, capacity, limits)
+    bins: list[list[int]] = []
+    for i in np.lexsort((sources, clusters, -lengths)):
+        fits = [
+            (capacity - lengths[held].sum(), b)
+            for b, held in enumerate(bins)
+            if lengths[held].sum() + lengths[i] <= capacity
+            and (clusters[i] < 0 or clusters[i] not in clusters[held])
+            and (sources[i] < 0 or (sources[held] == sources[i]).sum() < limits[sources[i]])
+        ]
+        if not fits:
+            bins.append([])
+        bins[min(fits)[1] if fits else -1].append(i)
+    assert [sorted(np.flatnonzero(found == b)) for b in range(len(bins))] == [sorted(held) for held in bins]
+
+
+def test_copies_blank_texts_and_single_sources_pack_well(spark):
+    # Invented texts: very many copies of a short one, empty ones, and long ones of one source.
+    copies = spark.range(20_000).selectExpr("cast(null as long) as doc_id", "'same' as text", "'a' as source")
+    assert pack(copies).count() == 20_000
+    blank = spark.range(500).selectExpr("id as doc_id", "if(id % 2 = 0, '', null) as text", "cast(null as string) as source")
+    assert [r.used for r in pack(blank).collect()] == [500]
+    rows = spark.range(2000).selectExpr("id as doc_id", "concat(id, repeat('x', int(200 + id * 7919 % 2800))) as text", "'a' as source")
+    used = [r.used for r in pack(rows).collect()]
+    assert sum(used) > 0.9 * 32_768 * len(used)
+
+
 def test_address_rules_and_list(spark):
     urls = ["http://A.example.net/en/1?x", "https://b.org/fr/2", "http://www.bad.com/x.html#a", "http://bad.com/x/", "no address", None, "http://net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -166,6 +225,22 @@ def test_language_uses_letters_and_surroundings(spark):
     assert all(found[i] == ("en" if i % 2 else "de") for i in range(20)) and found[100] == "de" and found[101] in languages
 
 
+def test_language_without_examples_is_unknown(spark):
+    records = page_records(spark.createDataFrame([(1, "http://a.com/en/", "<html lang=en>the text")], "page_id long, url string, html string"))
+    for labelled in ([], [(None, "en"), ("", "en"), ("text", None)]):
+        known = learn_letters(spark.createDataFrame(labelled, "text string, lang string"))
+        assert [tuple(r) for r in identify_language(records, ["page_id"], *known).collect()] == [(1, None, None)]
+
+
+def test_broken_markup_is_read_in_one_pass(spark):
+    n = 400_000
+    broken = ["<" * n, "<script>" * n, "<html " * n, "<style " * n, "a <b>bold</b><script>x = '<p>'"]
+    start = time.monotonic()
+    texts = [r.text for r in page_records(spark.createDataFrame([(i, None, x) for i, x in enumerate(broken)], "page_id long, url string, html string")).collect()]
+    assert time.monotonic() - start < 30
+    assert texts[4].split() == ["a", "bold"] and texts[1].strip() == ""
+
+
 @pytest.mark.parametrize("from_files", [True, False])
 def test_rare_languages_are_learnt_and_copies_count_as_rows(spark, scratch_dir, from_files):
     # Invented texts: half of the frequent language's rows are copies of one.
