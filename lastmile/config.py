@@ -12,6 +12,8 @@ from datetime import date
 DELIVERED = "Delivered"
 OUT_FOR_DELIVERY = "Out-For-Delivery"
 CANCELLED = "Cancelled"
+# Statuses after which a shipment should not move again.
+CLOSED_STATUSES = (DELIVERED, "Returned")
 # Statuses of a shipment waiting at its hub (the backlog set).
 BACKLOG_STATUSES = ("Picked", "At-Hub", "Returned-To-Hub")
 # Every status the tracking system is known to emit.

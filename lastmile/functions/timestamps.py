@@ -51,9 +51,18 @@ def parse_feed_time(text) -> Column:
     return F.when(year_first, from_year_first).when(day_first, from_day_first)
 
 
-def parse_timestamp_lenient(text) -> Column:
-    """Parse time text; anything that is not a valid time becomes NULL."""
-    return parse_feed_time(text)
+def _parse(text: Column, fmt: str | None) -> Column:
+    """TIMESTAMP_NTZ of text in the pattern ``fmt``, or in the accepted forms; NULL if it is neither."""
+    if fmt is None:
+        return parse_feed_time(text)
+    # The JSON reader parses wall-clock times by a pattern without passing through the session's time zone.
+    as_record = F.to_json(F.struct(text.alias("t")))
+    return F.from_json(as_record, "t timestamp_ntz", {"timestampNTZFormat": fmt})["t"]
+
+
+def parse_timestamp_lenient(text, fmt: str | None = None) -> Column:
+    """Parse time text, by Spark's pattern ``fmt`` if given; anything that is not a valid time becomes NULL."""
+    return _parse(F.col(text) if isinstance(text, str) else text, fmt)
 
 
 def bad_time(text: Column, parsed: Column) -> Column:
@@ -67,9 +76,9 @@ def is_bad_time(text) -> Column:
     return bad_time(text, parse_feed_time(text))
 
 
-def parse_timestamp_strict(text) -> Column:
-    """Parse time text; NULL or empty text is NULL, any other bad text raises an error."""
+def parse_timestamp_strict(text, fmt: str | None = None) -> Column:
+    """Parse time text, by Spark's pattern ``fmt`` if given; NULL or empty text is NULL, any other bad text raises an error."""
     text = F.col(text) if isinstance(text, str) else text
-    parsed = parse_feed_time(text)
+    parsed = _parse(text, fmt)
     error = F.raise_error(F.concat(F.lit("invalid time text: "), text)).cast("timestamp_ntz")
     return F.when(bad_time(text, parsed), error).otherwise(parsed)

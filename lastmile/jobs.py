@@ -19,10 +19,11 @@ from lastmile.plans import changes as change_plans
 from lastmile.plans import conform
 from lastmile.plans import feed as feed_plans
 from lastmile.plans import history as history_plans
-from lastmile.plans import restated, rounds, segments
-from lastmile.sources.files import validate_input, write_csv
-from lastmile.sources.feed import decode_parsed, parse_bodies, quarantine_rows, typed_rows
+from lastmile.plans import reopened, restated, rounds, segments
+from lastmile.sources.files import scan_json_records, validate_input, write_csv
+from lastmile.sources.feed import RECORD_SCHEMA, decode_parsed, parse_bodies, quarantine_rows, typed_rows
 from lastmile.sources.outputs import run_folder, state_folder
+from lastmile.sources.records import shipments_from_records
 from lastmile.streaming import alerts as alert_stream
 from lastmile.streaming import feed as feed_stream
 from lastmile.streaming import history as history_stream
@@ -527,6 +528,11 @@ def frequent_status_paths(spark: SparkSession, tables_dir: str, percent: float =
     return paths.frequent_status_paths(_updates(spark, tables_dir), percent)
 
 
+def reopened_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments that took another status after they were delivered or returned, with who had closed them."""
+    return reopened.reopened_shipments(_updates(spark, tables_dir))
+
+
 def stream_sla_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None, now=config.SNAPSHOT_END) -> DataFrame:
     """Shipments past their agreed delivery time and undelivered by then, as the change stream tells at ``now``."""
     return alert_stream.stream_sla_alerts(
@@ -624,6 +630,33 @@ def dashboard_from_exports(spark: SparkSession, tables_dir: str, day=DAY, hub_ra
     )
 
 
+def dashboard_from_files(
+    spark: SparkSession, records_path: str, tables_dir: str, day=DAY, hub_rank: int = 1, out_dir: str | None = None,
+    multiline: bool = False, time_format: str | None = None,
+) -> DataFrame:
+    """Build and write every report of one day from exported JSON files; returns what was written.
+
+    The files hold one record for each shipment: a line each, or one array for
+    each file with ``multiline``.  Lists of hubs, customers and time slots come
+    from ``tables_dir``.
+    """
+    hubs_table = _table(spark, tables_dir, "hubs")
+    out_dir = out_dir or run_folder(spark, "dashboard_from_files")
+    # The reports read the records several times, so the parsed ones are kept.
+    records = scan_json_records(spark, records_path, RECORD_SCHEMA, multiline)
+    shipments_from_records(records, time_format).write.mode("errorifexists").parquet(f"{out_dir}/shipments")
+    return dashboard.daily_dashboard(
+        spark,
+        spark.read.parquet(f"{out_dir}/shipments"),
+        listed_hubs(hubs_table),
+        key_accounts(_table(spark, tables_dir, "shippers")),
+        _slots(spark, tables_dir),
+        day,
+        dashboard_hub(hubs_table, hub_rank),
+        out_dir,
+    )
+
+
 # Added operational views -------------------------------------------------
 
 def hub_backlog_aging(spark: SparkSession, tables_dir: str, day=DAY) -> DataFrame:
