@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 def argmax_per_group(df: DataFrame, keys: Sequence[str], measure: str, tie_break: Sequence[str]) -> DataFrame:
     """The one row with the largest ``measure`` per group; ties go to the smallest ``tie_break``.
 
-    A hash aggregation (``min_by`` over a descending-measure ordering key), so
-    the winner is found with partial aggregation and without sorting.  The
-    ordering key is unique within a group, which makes the choice deterministic.
+    ``min_by`` over a descending-measure ordering key finds the winner with
+    partial aggregation before the shuffle.  The ordering key is unique within a group, which makes the choice deterministic.
     """
     others = [c for c in df.columns if c not in keys]
     order_key = F.struct((-F.col(measure)).alias("_m"), *[F.col(c) for c in tie_break])

@@ -7,7 +7,7 @@ shipments, even when that count is 0.  Ties go to the smallest hub, then the
 smallest model, in binary text order.  The two grains are kept apart on
 purpose: they can place one driver at different hubs.
 
-Work is two hash aggregations: counts per (driver, hub[, model]) with
+Work is two aggregations: counts per (driver, hub[, model]) with
 map-side combine, then an argmax per driver over those few rows.
 """
 

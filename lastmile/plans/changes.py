@@ -3,9 +3,9 @@
 Each update row is the full state of a shipment right after one change.  The
 winning update of a shipment is the one with the greatest ``updated_at``,
 then ``received_at``, then ``update_id``, so arrival order and late records
-do not matter.  Winners are found with a ``max_by`` hash aggregation per
-shipment (partially aggregated before the shuffle), never by sorting a
-shipment's history.
+do not matter.  Winners are found with a ``max_by`` per shipment, partially
+aggregated before the shuffle; as the rows hold text, Spark sorts them by
+shipment for it, on both sides of the shuffle.
 """
 
 from __future__ import annotations

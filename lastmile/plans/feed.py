@@ -88,7 +88,8 @@ def dedupe_feed_records(feed: DataFrame) -> DataFrame:
     """Each fed shipment's record from the latest export that carried it.
 
     Latest means greatest exported_at, then export_id, then record_no; found
-    with a ``max_by`` hash aggregation per shipment, no sort or window.
+    with a ``max_by`` per shipment, which leaves one row per task before the
+    shuffle (Spark sorts by shipment for it, as the rows hold text).
     Copies of a feed row are identical, so they cannot change the winner and
     are not removed first (that would be a shuffle of its own).
     """
