@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from lastmile.sources.feed import (
     typed_rows,
 )
 
+# An ingest batch holds a week of daily exports, or more of them if a backlog would otherwise take more batches.
+EXPORTS_PER_BATCH = 7
+BACKLOG_BATCHES = 8
+
 
 def ingest_shipment_feed(feed: DataFrame) -> DataFrame:
     """Typed, normalised shipments from the feed; unreadable records left out."""
@@ -122,7 +128,7 @@ def incremental_feed_ingest(
     spark,
     feed: DataFrame,
     state_dir: str,
-    exports_per_batch: int = 7,
+    exports_per_batch: int | None = None,
     max_batches: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Ingest only feed rows not yet processed; returns the (typed, quarantine) tables so far.
@@ -131,8 +137,15 @@ def incremental_feed_ingest(
     de-duplication stays exact within a batch).  The ledger records how many
     distinct rows of each export were taken in; an export that has grown since
     is opened again for its new rows.  The list of pending export ids, one per
-    daily export, is the only thing brought to the driver.  ``max_batches``
-    bounds one run, so a caller can spread a large backlog over several runs.
+    daily export, is the only thing brought to the driver.
+
+    Every batch costs a scan of the feed, several Spark jobs and new files,
+    however few rows it holds.  By default a batch is therefore a week of
+    exports or an eighth of the backlog, whichever is more: a stop loses at
+    most that much work, and the number of batches stays bounded however long
+    the backlog is.  ``exports_per_batch`` sets another size, and
+    ``max_batches`` bounds one run, so a caller can spread a large backlog
+    over several runs.
     """
     from lastmile.plans.ledger import Ledger, chunks, new_batch_id
     from lastmile.sources.feed import decode_feed, quarantine_rows, typed_rows
@@ -150,21 +163,31 @@ def incremental_feed_ingest(
     row_counts = F.count_distinct("feed_row_id").alias("feed_rows")
     taken = ledger.done().groupBy("export_id").agg(F.sum("feed_rows").alias("taken"))
     pending = feed.groupBy("export_id").agg(row_counts).join(taken, "export_id", "left")
-    pending = pending.where(F.col("feed_rows") > F.coalesce("taken", F.lit(0))).orderBy("export_id").collect()
-    for n, batch in enumerate(chunks(pending, exports_per_batch)):
+    pending = pending.where(F.col("export_id").isNotNull() & (F.col("feed_rows") > F.coalesce("taken", F.lit(0))))
+    pending = pending.orderBy("export_id").collect()
+    size = exports_per_batch or max(EXPORTS_PER_BATCH, math.ceil(len(pending) / BACKLOG_BATCHES))
+    for n, batch in enumerate(chunks(pending, size)):
         if max_batches is not None and n >= max_batches:
             break
         batch_id = new_batch_id()
-        part = feed.where(F.col("export_id").isin([row.export_id for row in batch]))
+        part = _of_exports(feed, [row.export_id for row in batch])
         grown = [row.export_id for row in batch if row.taken]
         if grown:
-            known = [t.where(F.col("export_id").isin(grown)).select("feed_row_id") for t in tables()]
-            part = part.join(known[0].union(known[1]), "feed_row_id", "left_anti").select(*feed.columns)
+            known = [_of_exports(t, grown).select("feed_row_id") for t in tables()]
+            part = part.join(known[0].union(known[1]), "feed_row_id", "left_anti")
         decoded = decode_feed(part).persist()
         try:
             typed_rows(decoded).write.mode("errorifexists").parquet(f"{state_dir}/typed/batch_id={batch_id}")
             quarantine_rows(decoded).write.mode("errorifexists").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
+            # Decoded rows are distinct, so counting them needs no second look at the feed.
+            ledger.commit(decoded.groupBy("export_id").agg(F.count("feed_row_id").alias("feed_rows")), batch_id)
         finally:
             decoded.unpersist()
-        ledger.commit(part.groupBy("export_id").agg(row_counts), batch_id)
     return tables()
+
+
+def _of_exports(rows: DataFrame, export_ids: list) -> DataFrame:
+    """The rows of some exports, given in ascending order; their range lets the scan skip other files."""
+    wanted = rows.sparkSession.createDataFrame([(e,) for e in export_ids], rows.select("export_id").schema)
+    in_range = rows.where(F.col("export_id").between(export_ids[0], export_ids[-1]))
+    return in_range.join(F.broadcast(wanted), "export_id", "left_semi")

@@ -57,6 +57,28 @@ def test_incremental_ingest_takes_rows_that_land_late_in_a_known_export(spark, s
     assert quarantine.count() == feed_plans.feed_quarantine(feed).count()
 
 
+def test_incremental_ingest_takes_a_long_backlog_in_few_batches(spark, scratch_dir):
+    # Made up for the test: 100 daily exports of two records each, the second one unreadable.
+    exports = spark.range(100).withColumnRenamed("id", "export_id")
+    feed = exports.select(
+        "export_id",
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("record_no"),
+        F.lit("2026-03-01 23:30:00").cast("timestamp_ntz").alias("exported_at"),
+        F.lit("part00.json").alias("source_file"),
+    ).select(
+        (F.col("export_id") * 2 + F.col("record_no")).alias("feed_row_id"),
+        "*",
+        F.when(F.col("record_no") == 0, F.lit('{"Shipment Id": "7", "Status": "Delivered"}')).otherwise("{").alias("body"),
+    )
+    state = os.path.join(scratch_dir, "backlog")
+    typed, quarantine = feed_plans.incremental_feed_ingest(spark, feed, state)
+    assert _ids(typed) == list(range(0, 200, 2))
+    assert _ids(quarantine) == list(range(1, 200, 2))
+    ledger = Ledger(spark, state, "export_id bigint, feed_rows bigint").done().collect()
+    assert sorted((row.export_id, row.feed_rows) for row in ledger) == [(e, 2) for e in range(100)]
+    assert 1 < len({row.batch_id for row in ledger}) <= 8
+
+
 def test_backfill_resumes_without_redoing(spark, sf0001, scratch_dir):
     shipments = read_table(spark, sf0001, "shipments")
     requests = read_table(spark, sf0001, "run_requests")
