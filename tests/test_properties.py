@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 
 from lastmile import config, jobs
 from lastmile.plans import history, hubs, timeofday
+from lastmile.plans.feed import dedupe_feed_records
 from lastmile.sources.tables import key_accounts, listed_hubs, read_table
 
 from compare import canonical
@@ -89,8 +91,17 @@ JOB_NAMES = sorted(
 
 
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_every_job_runs_on_odd_tables(spark, odd_dir, name):
-    getattr(jobs, name)(spark, odd_dir).collect()
+def test_every_job_runs_on_odd_tables(spark, odd_dir, scratch_dir, name):
+    job = getattr(jobs, name)
+    files = {}
+    if "records_path" in signature(job).parameters:
+        # This job reads its records from JSON files: the feed's readable ones, a line each.
+        feed = read_table(spark, odd_dir, "shipment_feed")
+        readable = dedupe_feed_records(feed).select("feed_row_id")
+        lines = feed.join(readable, "feed_row_id", "left_semi").select(F.regexp_replace("body", r"[\r\n]+", " "))
+        files["records_path"] = f"{scratch_dir}/records"
+        lines.write.text(files["records_path"])
+    job(spark, tables_dir=odd_dir, **files).collect()
 
 
 def test_backlog_age_bands_sum_to_backlog(tables):
