@@ -22,6 +22,7 @@ from lastmile import config
 from lastmile.functions.dates import seconds_between
 from lastmile.operators.grid import cross_grid, densify
 from lastmile.plans.timeofday import count_by_slot
+from lastmile.sources.outputs import run_folder
 
 CATEGORICAL = ["hub", "vehicle_model"]
 NUMERIC = [
@@ -117,7 +118,11 @@ def failed_attempt_scores(shipments: DataFrame) -> DataFrame:
     features = attempt_features(shipments)
     on_road = F.col("status") == config.OUT_FOR_DELIVERY
     # A shipment out again after a failed attempt is scored, so it must not teach the model.
-    model = train_failure_model(features.where(~F.coalesce(on_road, F.lit(False))))
+    trained = train_failure_model(features.where(~F.coalesce(on_road, F.lit(False))))
+    # A model just trained holds its session, which can't be sent to tasks once a job has observed metrics; a stored one doesn't.
+    folder = run_folder(shipments.sparkSession, "failed_attempt_model")
+    trained.write().save(folder)
+    model = PipelineModel.load(folder)
     live = features.where(on_road)
     scored = model.transform(live)
     return scored.select(
