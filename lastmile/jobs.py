ingest_shipment_feed: decode each record once for all three outputs

Symptom: The typed table, the quarantine and the export checks each parsed the record times again, and the checks went over the records twice and joined the results.
Evidence: On 0.01 GB of feed the run took 1274 s of JVM CPU a GB, with 4 reads of the kept rows, 6 exchanges and 1 join.
Fix: The decoded rows are kept instead of the parsed text, and one aggregation per export gives the counts and the missing keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 528 s, shuffle 0.38 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 3.16 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2035 -> 1320 s, shuffle 2.23 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 36.02 -> 18.93 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 583 -> 489 s, shuffle 0.38 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 5.98 -> 3.16 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -384,14 +384,13 @@ def ingest_shipment_feed(spark: SparkSession, tables_dir: str, write: bool = Tru
     if not write:
         return feed_plans.ingest_shipment_feed(feed)
     path = out_dir or run_folder(spark, "ingest_shipment_feed")
-    parsed = parse_bodies(feed, with_keys=True).persist()
+    decoded = decode_parsed(parse_bodies(feed, with_keys=True)).persist()
     try:
-        decoded = decode_parsed(parsed)
         typed_rows(decoded).write.mode("errorifexists").parquet(f"{path}/typed")
         quarantine_rows(decoded).write.mode("errorifexists").parquet(f"{path}/quarantine")
-        feed_plans.validate_parsed(parsed).write.mode("errorifexists").parquet(f"{path}/export_checks")
+        feed_plans.validate_parsed(decoded).write.mode("errorifexists").parquet(f"{path}/export_checks")
     finally:
-        parsed.unpersist()
+        decoded.unpersist()
     return spark.read.parquet(f"{path}/typed")
 
 

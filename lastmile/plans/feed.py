@@ -37,32 +37,24 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
 
 def validate_shipment_feed(feed: DataFrame) -> DataFrame:
     """Per export: records, unreadable and strict-time failures, and required keys it lacks."""
-    return validate_parsed(parse_bodies(feed, with_keys=True))
+    return validate_parsed(decode_parsed(parse_bodies(feed, with_keys=True)))
 
 
-def validate_parsed(parsed: DataFrame) -> DataFrame:
-    """:func:`validate_shipment_feed` over already parsed feed rows."""
-    decoded = decode_parsed(parsed)
-    counts = decoded.groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("outcome") == "bad_json").alias("bad_json"),
-        F.count_if(F.col("outcome") == "bad_time").alias("bad_strict"),
-    )
-    present = (
-        parsed.where(F.col("is_object"))
-        .select("export_id", F.explode(F.array_distinct("_keys")).alias("key"))
-        .where(F.col("key").isin(list(REQUIRED_KEYS)))
-        .distinct()
-        .groupBy("export_id")
-        .agg(F.collect_set("key").alias("_present"))
-    )
-    required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
-    missing = F.array_sort(F.array_except(required, F.coalesce(F.col("_present"), F.array().cast("array<string>"))))
+def validate_parsed(decoded: DataFrame) -> DataFrame:
+    """:func:`validate_shipment_feed` over feed rows already parsed with their keys and decoded."""
+    # Without an export id there is no export that could carry the keys.
+    checkable = (F.col("outcome") != "bad_json") & F.col("export_id").isNotNull()
+    carried = {k: F.max(checkable & F.array_contains("_keys", k)) for k in REQUIRED_KEYS}
+    missing = F.array(*[F.when(~F.coalesce(found, F.lit(False)), F.lit(k)) for k, found in carried.items()])
     return (
-        counts.join(present, "export_id", "left")
-        .withColumn("missing_keys", missing)
+        decoded.groupBy("export_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col("outcome") == "bad_json").alias("bad_json"),
+            F.count_if(F.col("outcome") == "bad_time").alias("bad_strict"),
+            F.array_sort(F.array_compact(missing)).alias("missing_keys"),
+        )
         .withColumn("valid", (F.col("records") > F.col("bad_json")) & (F.size("missing_keys") == 0))
-        .select("export_id", "records", "bad_json", "bad_strict", "missing_keys", "valid")
     )
 
 
