@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lastmile import config
@@ -448,7 +449,14 @@ def hub_summary_point_in_time(spark: SparkSession, tables_dir: str, day=DAY) ->
 
 def restated_hub_summaries(spark: SparkSession, tables_dir: str, start=START, end=config.LAST_FULL_DAY) -> DataFrame:
     """Figures of the daily hub scorecards that late records changed after publication, in both versions."""
-    return restated.restated_hub_summaries(_updates(spark, tables_dir), start, end)
+    path = run_folder(spark, "restated_hub_summaries")
+    # Every kind of figure reads the states; kept on disk, they take no memory from the tasks that count.
+    states = restated.state_days(_updates(spark, tables_dir), start, end).persist(StorageLevel.DISK_ONLY)
+    try:
+        restated.changed_figures(states, start, end).write.mode("errorifexists").parquet(path)
+    finally:
+        states.unpersist()
+    return spark.read.parquet(path)
 
 
 def update_lag_by_hub(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lastmile import config
 from lastmile.plans.assignment import HUB_GRAIN, assign_primary
-from lastmile.plans.changes import STATE_COLUMNS, winner_order
+from lastmile.plans.changes import winner_order
 from lastmile.plans.history import first_backlog_date, with_dates
 
 OUTCOMES = ("delivered", "unable", "returned", "out_on_road")
@@ -28,23 +28,47 @@ def _first_day(known_at: Column, start: date) -> Column:
     return F.greatest(F.to_date(known_at - F.expr("INTERVAL '0.000001' SECOND")), F.lit(start))
 
 
+def _facts() -> dict[str, Column]:
+    """What a scorecard takes from a shipment's state: its hub (none once deleted), its driver, and the dates it counts on."""
+    status = F.col("status")
+    waiting = status.isin(list(config.BACKLOG_STATUSES)) & F.col("picked_at").isNotNull() & F.col("last_attempted_at").isNotNull()
+    return {
+        "hub": F.when(F.col("change_type") != "delete", F.col("hub")),
+        "driver": F.col("driver"),
+        "dispatched": F.to_date("latest_ofd_at"),
+        "delivered_at": F.to_date("delivered_at"),
+        "delivered": F.when(status == config.DELIVERED, F.to_date("delivered_at")),
+        "unable": F.to_date("unable_at"),
+        "returned": F.to_date("returned_at"),
+        "out_on_road": F.when(status == config.OUT_FOR_DELIVERY, F.to_date("latest_ofd_at")),
+        "waits_from": F.when(waiting, first_backlog_date()),
+    }
+
+
 def state_days(updates: DataFrame, start: date, end: date) -> DataFrame:
-    """Shipment states with ``restated``, and the report days [``since``, ``until``) on which each holds.
+    """The facts of shipment states with ``restated``, and the report days [``since``, ``until``) on which each holds.
 
     Published states (``restated`` false) come from updates that had arrived by
     the end of the day.  Of the updates that become known on the same days only
     the last can hold, which leaves a bounded number per shipment to order.
+    Only the facts are shuffled, as whole states with their texts and times
+    take several times the room.  States without a hub are left out.
     """
     after = end + timedelta(days=1)
     happened = _first_day(F.col("updated_at"), start)
     arrived = F.least(_first_day(F.greatest("updated_at", "received_at"), start), F.lit(after))
-    state = F.struct("change_type", *STATE_COLUMNS)
+    facts = _facts()
     last = (
-        updates.withColumns({"_happened": happened, "_arrived": arrived})
+        updates.select(
+            "shipment_id",
+            happened.alias("_happened"),
+            arrived.alias("_arrived"),
+            F.struct(winner_order().alias("_order"), *[fact.alias(name) for name, fact in facts.items()]).alias("_state"),
+        )
         .where(F.col("_happened") <= F.lit(end))
         .groupBy("shipment_id", "_happened", "_arrived")
-        .agg(F.max(winner_order()).alias("_order"), F.max_by(state, winner_order()).alias("_state"))
-        .select("shipment_id", "_happened", "_arrived", "_order", "_state.*")
+        .agg(F.max("_state").alias("_state"))
+        .select("shipment_id", "_happened", "_arrived", "_state.*")
     )
     later = Window.partitionBy("shipment_id").orderBy(F.desc("_order")).rowsBetween(Window.unboundedPreceding, -1)
     until = {c: F.coalesce(F.min(c).over(later), F.lit(after)) for c in ("_happened", "_arrived")}
@@ -54,27 +78,19 @@ def state_days(updates: DataFrame, start: date, end: date) -> DataFrame:
     )
     return (
         last.withColumns({f"{c}_until": day for c, day in until.items()})
-        .where("change_type <> 'delete'")
-        .select(*STATE_COLUMNS, F.inline(versions))
+        .where("hub is not null")
+        .select(*facts, F.inline(versions))
         .where("since < until")
     )
 
 
 def _events(states: DataFrame) -> DataFrame:
     """(hub, report_date, measure, restated, n): outcomes on their dates, and backlog as it begins and ends."""
-    status = F.col("status")
-    dates = {
-        "delivered": F.when(status == config.DELIVERED, F.to_date("delivered_at")),
-        "unable": F.to_date("unable_at"),
-        "returned": F.to_date("returned_at"),
-        "out_on_road": F.when(status == config.OUT_FOR_DELIVERY, F.to_date("latest_ofd_at")),
-    }
     holds = lambda day: F.when((day >= F.col("since")) & (day < F.col("until")), day)
-    waiting = status.isin(list(config.BACKLOG_STATUSES)) & F.col("picked_at").isNotNull() & F.col("last_attempted_at").isNotNull()
-    begins = F.greatest(first_backlog_date(), "since")
-    waits = waiting & (begins < F.col("until"))
+    begins = F.greatest("waits_from", "since")
+    waits = F.col("waits_from").isNotNull() & (begins < F.col("until"))
     fact = lambda measure, day, n: F.struct(F.lit(measure).alias("measure"), day.alias("report_date"), F.lit(n).alias("n"))
-    facts = [fact(measure, holds(day), 1) for measure, day in dates.items()]
+    facts = [fact(measure, holds(F.col(measure)), 1) for measure in OUTCOMES]
     facts += [fact("backlog", F.when(waits, begins), 1), fact("backlog", F.when(waits, F.col("until")), -1)]
     return states.select("hub", "restated", F.inline(F.array(*facts))).where("report_date is not null")
 
@@ -85,23 +101,31 @@ def restated_hub_summaries(updates: DataFrame, start: date, end: date) -> DataFr
     Covers the days from ``start`` to ``end``.  Repeated updates count once;
     shipments without a hub do not count; a hub absent from one version has 0 there.
     """
-    states = state_days(updates, start, end).where("hub is not null")
+    return changed_figures(state_days(updates, start, end), start, end)
+
+
+def changed_figures(states: DataFrame, start: date, end: date) -> DataFrame:
+    """:func:`restated_hub_summaries` over the output of :func:`state_days`, which it reads several times."""
     keys = ["hub", "report_date", "measure"]
     sides = [F.sum(F.when(F.col("restated") == side, F.col("n")).otherwise(0)).alias(name) for name, side in (("published", False), ("restated_n", True))]
     counts = _events(states).groupBy(*keys).agg(*sides)
 
-    outcomes = counts.where(F.col("measure").isin(*OUTCOMES))
-    totals = outcomes.groupBy("hub", "report_date", F.lit("total_orders").alias("measure")).agg(
-        F.sum("published").alias("published"), F.sum("restated_n").alias("restated_n")
+    # Each outcome is a figure of its own and part of the day's orders.
+    named = F.explode(F.array("measure", F.lit("total_orders"))).alias("measure")
+    outcomes = (
+        counts.where(F.col("measure").isin(*OUTCOMES))
+        .select("hub", "report_date", named, "published", "restated_n")
+        .groupBy(*keys)
+        .agg(F.sum("published").alias("published"), F.sum("restated_n").alias("restated_n"))
     )
     changes = counts.where("measure = 'backlog'")
     so_far = Window.partitionBy("hub").orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
     backlog = (
-        with_dates(changes.select("hub", "measure").distinct(), start, end)
+        with_dates(states.select("hub", F.lit("backlog").alias("measure")).distinct(), start, end)
         .join(changes, keys, "left")
         .select(*keys, *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c) for c in ("published", "restated_n")])
     )
-    day = F.to_date("latest_ofd_at")
+    day = F.col("dispatched")
     active = states.where((day >= F.col("since")) & (day < F.col("until"))).withColumn("report_date", day)
     vehicles = (
         assign_primary(active, HUB_GRAIN, ["restated", "report_date"])
@@ -109,7 +133,7 @@ def restated_hub_summaries(updates: DataFrame, start: date, end: date) -> DataFr
         .groupBy(*keys)
         .agg(*sides)
     )
-    figures = outcomes.unionByName(totals).unionByName(backlog).unionByName(vehicles)
+    figures = outcomes.unionByName(backlog).unionByName(vehicles)
     return figures.where("published <> restated_n").select(
         "report_date", "hub", "measure", F.col("published").cast("long").alias("published"), F.col("restated_n").cast("long").alias("restated")
     )

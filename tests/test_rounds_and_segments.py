@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastmile import config, jobs
+from lastmile.plans import restated
 from lastmile.plans.restated import restated_hub_summaries
 from lastmile.plans.rounds import dispatch_plan
 from lastmile.plans.segments import SEGMENT_COLUMNS
@@ -105,16 +106,57 @@ def test_records_that_arrive_at_once_change_no_scorecard(spark, folder):
     assert not restated_hub_summaries(updates, *span).isEmpty()
 
 
-def test_a_late_delivery_restates_its_day_only(spark):
-    # Made-up changes: the delivery of the 2nd is known on the 4th, and one record arrives at midnight sharp.
+def made_up_updates(spark, rows):
     columns = "update_id long, shipment_id long, change_type string, status string, hub string, driver string, vehicle_model string, customer string, "
     columns += ", ".join(f"{c} string" for c in ("picked_at", "first_ofd_at", "latest_ofd_at", "delivered_at", "unable_at", "returned_at", "last_attempted_at", "updated_at", "received_at"))
+    updates = spark.createDataFrame(rows, columns)
+    return updates.withColumns({c: F.col(c).cast("timestamp_ntz") for c in updates.columns if c.endswith("_at")})
+
+
+def test_a_late_delivery_restates_its_day_only(spark):
+    # Made-up changes: the delivery of the 2nd is known on the 4th, and one record arrives at midnight sharp.
     sent, done = "2024-01-02 08:00:00", "2024-01-02 12:00:00"
     rows = [
         (1, 1, "insert", "Out-For-Delivery", "H", "d", "Bike", "c", sent, sent, sent, None, None, None, None, sent, "2024-01-03 00:00:00"),
         (2, 1, "update", "Delivered", "H", "d", "Bike", "c", sent, sent, sent, done, None, None, done, done, "2024-01-04 09:00:00"),
     ]
-    updates = spark.createDataFrame(rows + rows[1:], columns)
-    updates = updates.withColumns({c: F.col(c).cast("timestamp_ntz") for c in updates.columns if c.endswith("_at")})
+    updates = made_up_updates(spark, rows + rows[1:])
     found = restated_hub_summaries(updates, date(2024, 1, 1), date(2024, 1, 5)).collect()
     assert sorted(tuple(r) for r in found) == [(date(2024, 1, 2), "H", "delivered", 0, 1), (date(2024, 1, 2), "H", "out_on_road", 1, 0)]
+
+
+def test_late_records_of_deleted_homeless_and_driverless_shipments(spark):
+    # Made-up changes: all happened on the 2nd or 3rd and arrived on the 4th, save for the first record of shipment 1.
+    day2, day3, late = "2024-01-02 08:00:00", "2024-01-03 08:00:00", "2024-01-04 09:00:00"
+    sent = lambda hub, driver: ("Out-For-Delivery", hub, driver, None, None, day2, day2, day2, None, None, None, None)
+    waits = ("At-Hub", "W", None, None, None, day2, None, None, None, None, None, day2)
+    rows = [
+        (1, 1, "insert", *sent("H", "d"), day2, day2),
+        (2, 1, "delete", *sent("H", "d"), "2024-01-02 09:00:00", late),
+        (3, 2, "insert", *sent(None, "e"), day2, late),
+        (4, 3, "insert", *sent("N", None), day2, late),
+        (5, 4, "insert", *waits, day2, late),
+        (6, 4, "delete", *waits, "2024-01-05 08:00:00", "2024-01-05 08:00:00"),
+    ]
+    found = restated_hub_summaries(made_up_updates(spark, rows), date(2024, 1, 1), date(2024, 1, 5)).collect()
+    second = date(2024, 1, 2)
+    assert sorted(tuple(r) for r in found) == [
+        (second, "H", "out_on_road", 1, 0),
+        (second, "H", "total_orders", 1, 0),
+        (second, "H", "vehicles", 1, 0),
+        (second, "N", "out_on_road", 0, 1),
+        (second, "N", "total_orders", 0, 1),
+        (date(2024, 1, 3), "W", "backlog", 0, 1),
+    ]
+
+
+def test_restating_reads_few_columns_and_orders_the_changes_once(spark, folder, capsys, monkeypatch):
+    kept = []
+    figures = restated.changed_figures
+    monkeypatch.setattr(restated, "changed_figures", lambda states, *span: kept.append(states.is_cached) or figures(states, *span))
+    jobs.restated_hub_summaries(spark, folder)
+    assert kept == [True]
+    capsys.readouterr()
+    restated.state_days(read_table(spark, folder, "shipment_updates"), config.ACTIVITY_START, config.LAST_FULL_DAY).explain()
+    plan = capsys.readouterr().out
+    assert "hub" in plan and "customer" not in plan and "vehicle_model" not in plan
