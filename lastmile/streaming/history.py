export_changes: order export records in one shuffle, and read a complete batch without one

Symptom: Every record was shuffled three times: to drop copies, to order each shipment's records, and to find the latest rows when the stored table was read.
Evidence: On 0.01 GB of feed a first run wrote 77 MB of shuffle data and read 77 MB, with 5 exchanges. A second run with one record in 200 new shuffled 18.0 MB to take them in, and 45.2 MB with one in three new.
Fix: Copies follow one another in a shipment's order, so they are dropped there. A stored table whose last batch is complete is read as it is, which also serves shipment_state_history and stream_driver_sessions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 488 -> 362 s, shuffle 0.80 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1378 -> 1397 s, shuffle 4.80 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 41 -> 47 s, peak JVM execution memory of a task 252 -> 176 MB; with hot keys, at 1 GB of input CPU 524 -> 456 s, shuffle 0.80 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -89,10 +89,15 @@ COMPARED = sorted([ID_KEYS["AWB No"], *TEXT_KEYS.values(), *TIME_KEYS.values()])
 
 
 def record_changes(records: DataFrame) -> DataFrame:
-    """Distinct export records with ``change``: ``new``, ``changed``, or NULL if all is as in the shipment's record before."""
+    """Distinct export records with ``change``: ``new``, ``changed``, or NULL if all is as in the shipment's record before.
+
+    Copies of a record follow one another in their shipment's order, so they
+    are dropped there and need no shuffle of their own.
+    """
     order = Window.partitionBy("shipment_id").orderBy("exported_at", "export_id", "record_no", "feed_row_id")
-    before = F.lag(F.struct(*COMPARED)).over(order)
-    rows = records.dropDuplicates(["shipment_id", "feed_row_id"]).withColumn("_before", before)
+    before = F.lag(F.struct("feed_row_id", *COMPARED)).over(order)
+    first_copy = F.col("_before").isNull() | (F.col("_before.feed_row_id") != F.col("feed_row_id"))
+    rows = records.withColumn("_before", before).where(first_copy)
     differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in COMPARED]))
     changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(differing)
     change = F.when(F.col("_before").isNull(), "new").when(F.size("changed") > 0, "changed")

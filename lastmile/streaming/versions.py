@@ -32,14 +32,19 @@ class VersionedTable:
         return Ledger(spark, self.state_dir, "version long, complete boolean")
 
     def current(self, records: DataFrame) -> DataFrame:
-        """Every key's latest rows; ``records`` gives the columns' types before the first batch."""
+        """Every key's latest rows; ``records`` gives the columns' types before the first batch.
+
+        A complete batch with none after it holds just these, so they are read without a shuffle.
+        """
         spark = records.sparkSession
         done = self._ledger(spark).done()
-        start = done.where("complete").agg(F.max("version")).first()[0] or 0
+        start, newest = done.agg(F.max(F.when(F.col("complete"), F.col("version"))), F.max("version")).first()
         # A batch has one row here; there are at most as many as since the last complete one.
-        batches = F.broadcast(done.where(F.col("version") >= start).select("version", "batch_id"))
+        batches = F.broadcast(done.where(F.col("version") >= (start or 0)).select("version", "batch_id"))
         schema = self.build(records.select(*self.kept)).withColumn("batch_id", F.lit("")).schema
         rows = read_or_empty(spark, f"{self.state_dir}/rows", schema).join(batches, "batch_id")
+        if newest == start:
+            return rows.drop("version", "batch_id")
         latest = F.max("version").over(Window.partitionBy(self.key))
         return rows.withColumn("_latest", latest).where("version = _latest").drop("_latest", "version", "batch_id")
 

@@ -17,6 +17,7 @@ from lastmile.plans.report_sql import report_sql
 from lastmile.sources.tables import read_table
 from lastmile.streaming import history
 from lastmile.streaming.alerts import stream_sla_alerts
+from lastmile.streaming.versions import VersionedTable
 
 from compare import assert_same, canonical
 
@@ -73,6 +74,40 @@ def test_periods_around_deletes_ties_and_late_records(spark, scratch_dir, comple
     ]
 
 
+def test_newer_batches_replace_whole_keys_and_a_missing_key_is_one_too(spark, scratch_dir):
+    # Made-up readings: only the missing key comes in every batch.
+    table = VersionedTable(scratch_dir, "k", ["k", "n"], lambda rows: rows.distinct())
+    batches = [[("a", 1), ("b", 1), (None, 1)], [(None, 2), ("c", 2)], [("d", 3), (None, 3), (None, 3)]]
+    for version, rows in enumerate(batches):
+        table.take_in(spark.createDataFrame(rows, "k string, n int"), version)
+    found = table.current(spark.createDataFrame([], "k string, n int")).collect()
+    assert sorted((r.k or "", r.n) for r in found) == [("", 3), ("a", 1), ("b", 1), ("c", 2), ("d", 3)]
+
+
+def test_a_complete_batch_is_read_without_a_shuffle(spark, scratch_dir, capsys):
+    table = history.history_table(scratch_dir)
+    table.take_in(spark.createDataFrame([update(1, 7, 1, "Picked", "insert")], UPDATES), 0)
+    capsys.readouterr()
+    table.current(spark.createDataFrame([], UPDATES)).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_export_records_are_shuffled_once_and_copies_are_no_change(spark, capsys):
+    # Made-up records of one shipment: two equal ones, a new status, and a text that goes missing; all come twice.
+    columns = "shipment_id long, feed_row_id long, export_id long, record_no long, exported_at timestamp_ntz, "
+    columns += ", ".join(f"{c} string" for c in history.COMPARED)
+    rest = [None] * (len(history.COMPARED) - 2)
+    rows = [(7, n, n, 1, at(n), text, text, *rest) for n, text in enumerate(["x", "x", "y", None], 1)]
+    found = history.record_changes(spark.createDataFrame(rows + rows, columns))
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    first_two = history.COMPARED[:2]
+    assert [(r.feed_row_id, r.change, r.changed) for r in sorted(found.collect(), key=lambda r: r.feed_row_id)] == [
+        (1, "new", []), (2, None, []), (3, "changed", first_two), (4, "changed", first_two)
+    ]
+
+
 def test_a_late_record_joins_two_sessions(spark, scratch_dir):
     target, state = f"{scratch_dir}/shipment_updates.parquet", f"{scratch_dir}/state"
 
